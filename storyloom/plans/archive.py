@@ -149,3 +149,75 @@ def archive_key_clashes(spark: SparkSession, tables_dir: str, as_of: str = Archi
     t = load(spark, tables_dir, "stories", "stories_archive")
     s = ArchiveSettings(as_of=as_of)
     return A.key_clashes(t["stories"], t["stories_archive"], s.as_of, s.interval_num, s.interval_type)
+
+
+# -- reference SQL (DuckDB) for the default settings: as_of 2026-01-01 12:00:00, 30 days ----
+
+_EXPIRED_CTE = """expired AS (
+    SELECT * FROM stories WHERE date_updated < TIMESTAMP '2025-12-02 00:00:00'
+), expired_users AS (
+    SELECT u.user_id, u.story_id FROM user_stories u
+    WHERE u.story_id IN (SELECT story_id FROM expired)
+)"""
+
+_STORY_COLS = (
+    "story_id, url, title, author, snippet, source_id, active, date_created, date_updated, "
+    "up_votes, down_votes, rating, rand_mod, position"
+)
+
+EXPIRED_STORIES_SQL = f"WITH {_EXPIRED_CTE} SELECT {_STORY_COLS} FROM expired"
+
+EXPIRED_USER_STORIES_SQL = f"WITH {_EXPIRED_CTE} SELECT user_id, story_id FROM expired_users"
+
+ARCHIVE_COPY_STORIES_SQL = f"""WITH {_EXPIRED_CTE}
+SELECT {_STORY_COLS} FROM stories_archive
+UNION ALL
+SELECT {_STORY_COLS} FROM expired e
+WHERE NOT EXISTS (SELECT 1 FROM stories_archive a WHERE a.story_id = e.story_id)"""
+
+ARCHIVE_COPY_USER_STORIES_SQL = f"""WITH {_EXPIRED_CTE}
+SELECT user_id, story_id FROM user_stories_archive
+UNION ALL
+SELECT DISTINCT user_id, story_id FROM expired_users e
+WHERE NOT EXISTS (
+    SELECT 1 FROM user_stories_archive a WHERE a.user_id = e.user_id AND a.story_id = e.story_id
+)"""
+
+ARCHIVE_PURGE_STORIES_SQL = f"""SELECT {_STORY_COLS} FROM stories
+WHERE date_updated IS NULL OR date_updated >= TIMESTAMP '2025-12-02 00:00:00'"""
+
+ARCHIVE_PURGE_USER_STORIES_SQL = f"""WITH {_EXPIRED_CTE}
+SELECT user_id, story_id FROM user_stories
+WHERE story_id NOT IN (SELECT story_id FROM expired)"""
+
+ARCHIVE_LOG_SQL = f"""WITH {_EXPIRED_CTE},
+added_stories AS (
+    SELECT count(*) AS n FROM expired e
+    WHERE NOT EXISTS (SELECT 1 FROM stories_archive a WHERE a.story_id = e.story_id)
+), added_users AS (
+    SELECT count(*) AS n FROM (
+        SELECT DISTINCT user_id, story_id FROM expired_users e
+        WHERE NOT EXISTS (
+            SELECT 1 FROM user_stories_archive a
+            WHERE a.user_id = e.user_id AND a.story_id = e.story_id
+        )
+    )
+)
+SELECT 'stories' AS table_name, (SELECT count(*) FROM expired) AS records_found,
+       (SELECT n FROM added_stories) AS records_archived,
+       (SELECT count(*) FROM expired) AS records_deleted
+UNION ALL
+SELECT 'user_stories', (SELECT count(*) FROM expired_users), (SELECT n FROM added_users),
+       (SELECT count(*) FROM expired_users)"""
+
+ARCHIVE_KEY_CLASHES_SQL = """SELECT s.story_id,
+    (s.url IS NOT DISTINCT FROM a.url AND s.title IS NOT DISTINCT FROM a.title
+     AND s.author IS NOT DISTINCT FROM a.author AND s.snippet IS NOT DISTINCT FROM a.snippet
+     AND s.source_id IS NOT DISTINCT FROM a.source_id AND s.active IS NOT DISTINCT FROM a.active
+     AND s.date_created IS NOT DISTINCT FROM a.date_created
+     AND s.date_updated IS NOT DISTINCT FROM a.date_updated
+     AND s.up_votes IS NOT DISTINCT FROM a.up_votes AND s.down_votes IS NOT DISTINCT FROM a.down_votes
+     AND s.rating IS NOT DISTINCT FROM a.rating AND s.rand_mod IS NOT DISTINCT FROM a.rand_mod
+     AND s.position IS NOT DISTINCT FROM a.position) AS same,
+    coalesce(s.date_updated < TIMESTAMP '2025-12-02 00:00:00', false) AS live_expired
+FROM stories s JOIN stories_archive a ON a.story_id = s.story_id"""

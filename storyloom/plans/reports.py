@@ -144,3 +144,70 @@ def orphan_user_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.unionByName(arch).groupBy("user_id", "story_id").agg(
         F.bool_or("l").alias("in_live"), F.bool_or("a").alias("in_archive")
     )
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------------------
+
+SITE_HOST_SQL = """SELECT source_id, base_url,
+    regexp_replace(regexp_replace(base_url, '^(http://|https://)', ''), '/$', '') AS site_host
+FROM news_sources"""
+
+DUPLICATE_SOURCES_SQL = """WITH h AS (
+    SELECT source_id, upper(active) = 'Y' AS on_,
+        lower(split_part(regexp_replace(regexp_replace(base_url, '^(http://|https://)', ''), '/$', ''), '/', 1)) AS host
+    FROM news_sources WHERE base_url IS NOT NULL
+)
+SELECT host, list_sort(list(source_id)) AS source_ids,
+       list_sort(coalesce(list(source_id) FILTER (WHERE on_), [])) AS active_ids
+FROM h GROUP BY host HAVING count(*) >= 2"""
+
+DUPLICATE_STORY_URLS_SQL = """SELECT source_id, url, count(*) AS n_rows,
+       list_sort(list(story_id)) AS story_ids, min(date_created) AS first_created
+FROM stories GROUP BY source_id, url HAVING count(*) >= 2"""
+
+LINK_KEY_COLLISIONS_SQL = """WITH u AS (
+    SELECT DISTINCT source_id, url, regexp_extract(url, '[^/]*$') AS link_key FROM stories
+)
+SELECT source_id, link_key, count(*) AS n_urls, list_sort(list(url)) AS urls
+FROM u GROUP BY source_id, link_key HAVING count(*) >= 2"""
+
+DAILY_STORY_COUNTS_SQL = """WITH a AS (
+    SELECT source_id, date_created, active FROM stories
+    UNION ALL
+    SELECT source_id, date_created, active FROM stories_archive
+    WHERE story_id NOT IN (SELECT story_id FROM stories)
+)
+SELECT source_id, CAST(date_created AS DATE) AS day, count(*) AS stories,
+       count(*) FILTER (WHERE active) AS live
+FROM a GROUP BY source_id, CAST(date_created AS DATE)"""
+
+USER_STORY_COUNTS_SQL = """WITH j AS (
+    SELECT u.user_id,
+        u.story_id IN (SELECT story_id FROM stories) AS is_live,
+        u.story_id IN (SELECT story_id FROM stories_archive) AS is_arch
+    FROM user_stories u
+)
+SELECT user_id, count(*) AS total, count(*) FILTER (WHERE is_live) AS live,
+       count(*) FILTER (WHERE NOT is_live AND is_arch) AS archived,
+       count(*) FILTER (WHERE NOT is_live AND NOT is_arch) AS dangling
+FROM j GROUP BY user_id"""
+
+SOURCE_HEALTH_SQL = """SELECT scan_record_id, count(*) AS runs,
+    count(*) FILTER (WHERE stories_found > 0 AND errors = '') AS n_success,
+    count(*) FILTER (WHERE stories_found > 0 AND errors <> '') AS n_unknown,
+    count(*) FILTER (WHERE NOT (stories_found > 0)) AS n_error,
+    max(last_logged) AS last_logged, avg(scan_time_ms) AS mean_scan_time_ms,
+    CAST(sum(stories_found) AS BIGINT) AS found_total, CAST(sum(new_stories) AS BIGINT) AS new_total,
+    CAST(sum(dead_links) AS BIGINT) AS dead_total
+FROM (SELECT DISTINCT * FROM scan_log) GROUP BY scan_record_id"""
+
+ORPHAN_USER_STORIES_SQL = """WITH ids AS (
+    SELECT story_id FROM stories UNION SELECT story_id FROM stories_archive
+), pairs AS (
+    SELECT user_id, story_id, true AS l, false AS a FROM user_stories
+    UNION ALL
+    SELECT user_id, story_id, false, true FROM user_stories_archive
+)
+SELECT user_id, story_id, bool_or(l) AS in_live, bool_or(a) AS in_archive
+FROM pairs WHERE story_id NOT IN (SELECT story_id FROM ids)
+GROUP BY user_id, story_id"""

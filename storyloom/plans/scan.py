@@ -553,3 +553,47 @@ def scan_retry_dead_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_short_run(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Stories a trial scan appends when it parses at most ``n`` new links per entry."""
     return _run(spark, tables_dir, link_limit=n).new_stories
+
+
+# -- reference SQL (DuckDB) for the default settings: as_of 2026-01-01 12:00:00, k 1000 -------
+
+_QUEUE_RESET_CTE = """q AS (
+    SELECT scan_record_id, source_id, daily_scan_frequency,
+        CASE WHEN CAST(last_scanned AS DATE) < DATE '2026-01-01' THEN 0 ELSE scanned_today_count END
+            AS scanned_today_count,
+        last_scan_result, last_scanned
+    FROM scan_queue
+), eligible AS (
+    SELECT q.*, s.name, s.base_url, s.home_url
+    FROM q JOIN news_sources s ON s.source_id = q.source_id
+    WHERE upper(s.active) = 'Y' AND q.scanned_today_count < q.daily_scan_frequency
+)"""
+
+QUOTA_RESET_SQL = f"WITH {_QUEUE_RESET_CTE} SELECT * FROM q"
+
+SOURCE_FILTER_SQL = f"WITH {_QUEUE_RESET_CTE} SELECT * FROM eligible"
+
+DUE_SOURCES_SQL = f"""WITH {_QUEUE_RESET_CTE}
+SELECT *, CAST(row_number() OVER (ORDER BY last_scanned ASC NULLS FIRST, scan_record_id) AS INTEGER)
+    AS queue_order
+FROM eligible ORDER BY last_scanned ASC NULLS FIRST, scan_record_id LIMIT 1000"""
+
+RECENT_LINKS_SQL = """SELECT DISTINCT source_id, regexp_extract(url, '[^/]*$') AS link_key
+FROM stories WHERE date_created > TIMESTAMP '2025-12-07 00:00:00'"""
+
+PAGE_LOOKUP_SQL = """WITH c AS (
+    SELECT DISTINCT page_id, html, regexp_replace(split_part(url, '#', 1), '/$', '') AS fk
+    FROM crawl_pages
+), best AS (SELECT fk, max(page_id) AS page_id FROM c GROUP BY fk)
+SELECT s.source_id, s.home_url, b.page_id, c.html,
+    CASE WHEN b.page_id IS NULL THEN 'page not found: ' || coalesce(s.home_url, '') END AS error
+FROM news_sources s
+LEFT JOIN best b ON b.fk = regexp_replace(split_part(s.home_url, '#', 1), '/$', '')
+LEFT JOIN c ON c.page_id = b.page_id"""
+
+RUN_LOG_RECORDS_SQL = f"""WITH {_QUEUE_RESET_CTE}, d AS (
+    SELECT scan_record_id FROM eligible ORDER BY last_scanned ASC NULLS FIRST, scan_record_id LIMIT 1000
+)
+SELECT count(*) AS records_scanned,
+    coalesce(string_agg(CAST(scan_record_id AS VARCHAR), ',' ORDER BY rn), '') AS records
+FROM (SELECT scan_record_id, row_number() OVER () AS rn FROM d)"""

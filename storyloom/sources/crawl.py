@@ -19,7 +19,7 @@ def read_crawl(spark: SparkSession, path: str) -> DataFrame:
 
 def _reason() -> F.Column:
     url_ok = F.lower(F.col("url")).startswith("http://") | F.lower(F.col("url")).startswith("https://")
-    html_ok = F.col("html").isNotNull() & (F.length(F.trim(F.col("html"))) > 0)
+    html_ok = F.col("html").isNotNull() & F.col("html").rlike(r"\S")
     return (
         F.when(F.col("page_id").isNull(), F.lit("missing page_id"))
         .when(~F.coalesce(url_ok, F.lit(False)), F.lit("url is not http(s)"))
@@ -80,3 +80,15 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "stories") -> D
             "date_updated", "up_votes", "down_votes", "rating", "rand_mod", "position",
         )
     return df
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------------------
+
+CRAWL_INGEST_SQL = """SELECT DISTINCT page_id, url, fetched_at, status, html,
+    regexp_replace(split_part(url, '#', 1), '/$', '') AS fetch_key
+FROM crawl_pages
+WHERE (lower(url) LIKE 'http://%' OR lower(url) LIKE 'https://%')
+  AND html IS NOT NULL AND regexp_matches(html, '\\S')"""
+
+TABLE_SCAN_SQL = """SELECT story_id, source_id, url, title, author, snippet, active, date_created,
+    date_updated, up_votes, down_votes, rating, rand_mod, position FROM stories"""

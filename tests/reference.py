@@ -1,0 +1,45 @@
+"""Helpers that run reference SQL in DuckDB over a folder of tables and compare results."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = (
+    "news_sources", "scan_queue", "tag_defs", "source_tags", "crawl_pages", "stories",
+    "stories_archive", "user_stories", "user_stories_archive", "scan_log",
+)
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def rows_of_spark(df) -> Counter:
+    return Counter(tuple(norm(x) for x in r) for r in df.collect())
+
+
+def rows_of_sql(con, sql: str) -> Counter:
+    return Counter(tuple(norm(x) for x in r) for r in con.sql(sql).fetchall())

@@ -1,0 +1,67 @@
+"""Every query that has reference SQL returns the same rows as DuckDB running that SQL, on
+the generated tables and on a small copy full of NULLs, repeated rows and repeated keys."""
+
+import os
+
+import pytest
+
+from storyloom.plans import archive, extract, rank, reports, scan
+from storyloom.sources import crawl
+from tests.conftest import data_root
+from tests.reference import duck, rows_of_spark, rows_of_sql
+
+CASES = {
+    "table_scan": (crawl.table_scan, crawl.TABLE_SCAN_SQL),
+    "crawl_ingest": (crawl.crawl_ingest, crawl.CRAWL_INGEST_SQL),
+    "page_lookup": (scan.page_lookup, scan.PAGE_LOOKUP_SQL),
+    "source_rules": (extract.source_rules, extract.SOURCE_RULES_SQL),
+    "rule_audit": (extract.rule_audit, extract.RULE_AUDIT_SQL),
+    "site_host": (reports.site_host, reports.SITE_HOST_SQL),
+    "quota_reset": (scan.quota_reset, scan.QUOTA_RESET_SQL),
+    "source_filter": (scan.source_filter, scan.SOURCE_FILTER_SQL),
+    "due_sources": (scan.due_sources, scan.DUE_SOURCES_SQL),
+    "recent_links": (scan.recent_links, scan.RECENT_LINKS_SQL),
+    "vote_rating": (rank.vote_rating, rank.VOTE_RATING_SQL),
+    "rank_jitter": (rank.rank_jitter, rank.RANK_JITTER_SQL),
+    "story_position": (rank.story_position, rank.STORY_POSITION_SQL),
+    "story_position_alt": (rank.story_position_alt, rank.STORY_POSITION_ALT_SQL),
+    "rerank_stories": (rank.rerank_stories, rank.RERANK_STORIES_SQL),
+    "front_page": (rank.front_page, rank.FRONT_PAGE_SQL),
+    "source_front_page": (rank.source_front_page, rank.SOURCE_FRONT_PAGE_SQL),
+    "expired_stories": (archive.expired_stories, archive.EXPIRED_STORIES_SQL),
+    "expired_user_stories": (archive.expired_user_stories, archive.EXPIRED_USER_STORIES_SQL),
+    "archive_copy_stories": (archive.archive_copy_stories, archive.ARCHIVE_COPY_STORIES_SQL),
+    "archive_copy_user_stories": (archive.archive_copy_user_stories, archive.ARCHIVE_COPY_USER_STORIES_SQL),
+    "archive_purge_stories": (archive.archive_purge_stories, archive.ARCHIVE_PURGE_STORIES_SQL),
+    "archive_purge_user_stories": (archive.archive_purge_user_stories, archive.ARCHIVE_PURGE_USER_STORIES_SQL),
+    "archive_log": (archive.archive_log, archive.ARCHIVE_LOG_SQL),
+    "archive_key_clashes": (archive.archive_key_clashes, archive.ARCHIVE_KEY_CLASHES_SQL),
+    "duplicate_sources": (reports.duplicate_sources, reports.DUPLICATE_SOURCES_SQL),
+    "duplicate_story_urls": (reports.duplicate_story_urls, reports.DUPLICATE_STORY_URLS_SQL),
+    "link_key_collisions": (reports.link_key_collisions, reports.LINK_KEY_COLLISIONS_SQL),
+    "daily_story_counts": (reports.daily_story_counts, reports.DAILY_STORY_COUNTS_SQL),
+    "user_story_counts": (reports.user_story_counts, reports.USER_STORY_COUNTS_SQL),
+    "source_health": (reports.source_health, reports.SOURCE_HEALTH_SQL),
+    "orphan_user_stories": (reports.orphan_user_stories, reports.ORPHAN_USER_STORIES_SQL),
+}
+
+
+def _dirs():
+    root = data_root()
+    return [os.path.join(root, "sf0.01"), os.path.join(root, "odd")]
+
+
+@pytest.mark.parametrize("tables_dir", _dirs(), ids=["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, tables_dir, name):
+    fn, sql = CASES[name]
+    got = rows_of_spark(fn(spark, tables_dir))
+    want = rows_of_sql(duck(tables_dir), sql)
+    assert got == want, f"{name}: only in spark {list((got - want).items())[:3]}, only in sql {list((want - got).items())[:3]}"
+
+
+def test_run_log_records_match(spark, mid_dir):
+    got = scan.run_log(spark, mid_dir).first()
+    want = duck(mid_dir).sql(scan.RUN_LOG_RECORDS_SQL).fetchall()[0]
+    assert (got.records_scanned, got.records) == tuple(want)
+    assert got.run_time_sec >= 0
