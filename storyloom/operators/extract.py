@@ -89,8 +89,9 @@ def source_rules_long(source_tags: DataFrame) -> DataFrame:
 def rules_by_source(source_tags: DataFrame, tag_defs: DataFrame) -> DataFrame:
     """``(source_id, rules)`` with ``rules`` a map from each of the twelve roles to its
     selector; a role whose id is NULL or unknown maps to an all-NULL selector."""
-    attrs = bounded_broadcast(selector_attrs(tag_defs), 1_000_000)
-    long = source_rules_long(source_tags).join(attrs, "parsing_tag_id", "left")
+    # Selector definitions are a small dimension table: the planner broadcasts them under its
+    # size threshold (from file statistics) and falls back to a shuffle join beyond it.
+    long = source_rules_long(source_tags).join(selector_attrs(tag_defs), "parsing_tag_id", "left")
     sel = F.struct(
         F.col("tag"), F.col("attrs"), F.col("value_kind")
     ).cast(SELECTOR_TYPE)

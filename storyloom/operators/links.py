@@ -20,7 +20,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup_pages(
-    requests: DataFrame, crawl_pages: DataFrame, url_col: str = "url", with_html: bool = True
+    requests: DataFrame,
+    crawl_pages: DataFrame,
+    url_col: str = "url",
+    with_html: bool = True,
+    keys_bound: int | None = None,
 ) -> DataFrame:
     """Attach to each request row the crawled page with the same fetch key: the highest
     ``page_id`` among pages whose URL, without fragment and one trailing slash, equals the
@@ -30,11 +34,15 @@ def lookup_pages(
     keys, then ``(page_id, html)`` for the chosen pages only. The requested keys are counted
     first; when they fit ``MAX_BROADCAST_KEYS`` they and the chosen pages (at most one per
     key) are broadcast, so the crawl is filtered where it is read and never shuffled whole.
-    Callers pass requests that are cheap to recompute or already materialised.
+    Callers pass requests that are cheap to recompute or already materialised, or a proven
+    ``keys_bound`` (such as the run's entry limit), which skips the count.
     """
     req = requests.withColumn("_fk", fetch_key(F.col(url_col)))
     keys = req.select("_fk").filter(F.col("_fk").isNotNull()).distinct()
-    small = keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
+    if keys_bound is not None and keys_bound <= MAX_BROADCAST_KEYS:
+        small = True
+    else:
+        small = keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
     keys_j = F.broadcast(keys) if small else keys
     index = crawl_pages.select("page_id", fetch_key(F.col("url")).alias("_fk")).join(
         keys_j, "_fk", "left_semi"

@@ -10,7 +10,6 @@ from storyloom.functions.dates import ts_literal
 from storyloom.functions.links import site_host
 from storyloom.operators.extract import source_rules_long
 from storyloom.schemas import ROLES, SCOPE_FALLBACK_ROLES, TAG_DEFS
-from storyloom.session import bounded_broadcast
 
 QUEUE_COLUMNS = [
     "scan_record_id",
@@ -21,8 +20,9 @@ QUEUE_COLUMNS = [
     "last_scanned",
 ]
 
-# Sources are a registry of sites; joins against it broadcast it when it is below this size.
-MAX_BROADCAST_REGISTRY = 1_000_000
+# The registry, rules and selector tables are small dimension tables. Joins against them are
+# left to the planner, which broadcasts them under spark.sql.autoBroadcastJoinThreshold (sized
+# from file statistics, re-checked at run time by adaptive execution) and shuffles otherwise.
 
 
 def is_active(active):
@@ -49,11 +49,8 @@ def source_filter(
     its daily quota (NULL on either side is not); with it, the entry must belong to that
     source, whatever its counts.
     """
-    srcs = bounded_broadcast(
-        news_sources.filter(is_active(F.col("active"))).select(
-            "source_id", "name", "base_url", "home_url"
-        ),
-        MAX_BROADCAST_REGISTRY,
+    srcs = news_sources.filter(is_active(F.col("active"))).select(
+        "source_id", "name", "base_url", "home_url"
     )
     if source_id is None:
         q = queue.filter(F.col("scanned_today_count") < F.col("daily_scan_frequency"))
@@ -82,8 +79,7 @@ def source_rules(
     roles = scan_queue.sparkSession.createDataFrame([(r, i) for i, r in enumerate(ROLES)], "role string, role_order int")
     entries = scan_queue.select("scan_record_id", "source_id").crossJoin(F.broadcast(roles))
     long = source_rules_long(source_tags)
-    defs = bounded_broadcast(tag_defs, MAX_BROADCAST_REGISTRY)
-    out = entries.join(long, ["source_id", "role"], "left").join(defs, "parsing_tag_id", "left")
+    out = entries.join(long, ["source_id", "role"], "left").join(tag_defs, "parsing_tag_id", "left")
     return out.select(
         "scan_record_id",
         "source_id",
@@ -107,9 +103,7 @@ def rule_audit(
         (F.col("home_url").isNotNull() & (F.col("home_url") != "")).alias("_home"),
     )
     ids = tag_defs.select("parsing_tag_id", F.lit(True).alias("_def"))
-    long = source_rules_long(source_tags).join(
-        bounded_broadcast(ids, MAX_BROADCAST_REGISTRY), "parsing_tag_id", "left"
-    )
+    long = source_rules_long(source_tags).join(ids, "parsing_tag_id", "left")
     checked = [r for r in ROLES if r not in SCOPE_FALLBACK_ROLES]
     missing = long.filter(F.col("role").isin(checked) & F.col("_def").isNull())
     per_source = (
@@ -121,7 +115,6 @@ def rule_audit(
         )
         .select("source_id", F.lit(True).alias("_rules"), "_missing")
     )
-    all_roles = F.array_sort(F.array(*[F.lit(r) for r in checked]))
     return (
         scan_queue.select("scan_record_id", "source_id")
         .join(srcs, "source_id", "left")

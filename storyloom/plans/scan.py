@@ -33,10 +33,7 @@ from storyloom.operators.ranking import rerank
 from storyloom.operators.stories import finish_story_fields
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.settings import RankSettings, ScanSettings
-from storyloom.session import broadcast_if, materialize, reliable_or_cached
-
-MAX_BROADCAST_LINKS = 2_000_000
-
+from storyloom.session import materialize, reliable_or_cached
 
 def source_absolute_links(home_pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Parse found home pages under their source's rules and complete the links.
@@ -90,7 +87,9 @@ class ScanRun:
     @cached_property
     def home_pages(self) -> DataFrame:
         """``(source_id, base_url, home_url, page_id, html)`` of the due sources."""
-        return L.lookup_pages(self.due_source_ids, self.t["crawl_pages"], "home_url")
+        return L.lookup_pages(
+            self.due_source_ids, self.t["crawl_pages"], "home_url", keys_bound=self.s.scan_record_limit
+        )
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -141,30 +140,37 @@ class ScanRun:
     # -- article pages --------------------------------------------------------------------
 
     @cached_property
-    def link_pages(self) -> DataFrame:
-        """Each limited link with the ``page_id`` of its crawled page (NULL when missing).
-        Computed once; errors, statistics and stories share it."""
-        out, self.n_link_pages = materialize(
-            L.lookup_pages(self.limited_links, self.t["crawl_pages"], "url", with_html=False)
+    def link_outcomes(self) -> DataFrame:
+        """Each limited link with the outcome of fetching it: ``page_id`` (NULL when the crawl
+        has no page for it) and, for found pages, the story fields parsed under the source's
+        rules: ``(scan_record_id, queue_order, source_id, link_pos, link_url, page_id, url,
+        title, author, snippet, active)``, where ``link_url`` is the link as requested and
+        ``url`` its stored, folded form.
+
+        Page text is read only for the chosen pages and meets the links in a join on
+        ``page_id``, so parsing is spread by page, not by source. Computed once: statistics,
+        errors and stories all read it.
+        """
+        looked = L.lookup_pages(
+            self.limited_links, self.t["crawl_pages"], "url", keys_bound=self.n_links
         )
-        return out
-
-    @cached_property
-    def parsed_pages(self) -> DataFrame:
-        """Each distinct ``(source_id, page_id)`` parsed once under the source's rules:
-        ``(source_id, page_id, title, author, body)``. Page text is read only for these pages
-        and spread by ``page_id``."""
-        pairs = self.link_pages.filter(F.col("page_id").isNotNull()).select("source_id", "page_id").distinct()
-        wanted = broadcast_if(pairs.select("page_id").distinct(), self.n_link_pages, MAX_BROADCAST_LINKS)
-        html = (
-            self.t["crawl_pages"].select("page_id", "html")
-            .join(wanted, "page_id", "left_semi")
-            .dropDuplicates(["page_id"])
+        empty = F.create_map().cast(self.rules.schema["rules"].dataType)
+        todo = looked.join(F.broadcast(self.rules), "source_id", "left").withColumn(
+            "rules", F.coalesce("rules", empty)
+        )
+        parsed = run_parser(
+            todo.select("scan_record_id", "queue_order", "source_id", "link_pos", "url", "page_id", "html", "rules"),
+            "article",
+        ).drop("parse_error")
+        fields = finish_story_fields(
+            parsed.withColumn("link_url", F.col("url")), self.s.snippet_char_limit, self.s.ascii_only
+        )
+        out, _ = materialize(
+            fields.select(
+                "scan_record_id", "queue_order", "source_id", "link_pos", "link_url", "page_id",
+                "url", "title", "author", "snippet", "active",
+            )
         )
-        todo = pairs.join(html, "page_id", "inner").join(F.broadcast(self.rules), "source_id", "left")
-        todo = todo.withColumn("rules", F.coalesce("rules", F.create_map().cast(self.rules.schema["rules"].dataType)))
-        parsed = run_parser(todo.select("source_id", "page_id", "html", "rules"), "article")
-        out, _ = materialize(parsed.select("source_id", "page_id", "title", "author", "body"))
         return out
 
     @cached_property
@@ -172,9 +178,7 @@ class ScanRun:
         """One row per limited link whose page was found, with its story fields:
         ``(scan_record_id, queue_order, source_id, link_pos, url, title, author, snippet,
         active)``; ``url`` is folded like the other stored text."""
-        found = self.link_pages.filter(F.col("page_id").isNotNull())
-        rows = found.join(self.parsed_pages, ["source_id", "page_id"], "inner").drop("page_id")
-        return finish_story_fields(rows, self.s.snippet_char_limit, self.s.ascii_only)
+        return self.link_outcomes.filter(F.col("page_id").isNotNull()).drop("page_id", "link_url")
 
     # -- statistics -------------------------------------------------------------------------
 
@@ -207,8 +211,8 @@ class ScanRun:
         home = self.home_pages.select(
             "source_id", F.col("page_id").isNull().alias("home_missing"), "home_url"
         )
-        missing = self.link_pages.filter(F.col("page_id").isNull()).groupBy("scan_record_id").agg(
-            F.array_sort(F.collect_list(F.struct("link_pos", "url"))).alias("_miss")
+        missing = self.link_outcomes.filter(F.col("page_id").isNull()).groupBy("scan_record_id").agg(
+            F.array_sort(F.collect_list(F.struct("link_pos", F.col("link_url").alias("url")))).alias("_miss")
         )
         link_msgs = F.array_join(
             F.transform(
@@ -346,9 +350,9 @@ def run_scan(tables: dict[str, DataFrame], out_dir: str, settings: ScanSettings
       rerun rewrites the same tables);
     * ``scan_log`` and ``run_log``: the run's appended rows, in partition ``run_id``.
 
-    The parsed home pages, the page lookups and the parsed articles are checkpointed to the
-    shared checkpoint folder, so the writes that share them neither parse twice nor depend on
-    executors that may be gone.
+    The parsed home pages and the parsed links are checkpointed to the shared checkpoint
+    folder, so the writes that share them neither parse twice nor depend on executors that may
+    be gone.
     """
     from storyloom.sources.tables import append_run_rows, write_table
 

@@ -51,15 +51,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut long lineages by writing there; they never choose a machine-local folder on a
-    cluster. The setting must be present.
+    Jobs cut long lineages by writing there. A local session without the setting gets a
+    temporary folder of its own, recorded in the setting; a cluster session never does, as a
+    machine-local folder would not survive the loss of an executor. Without the setting on a
+    cluster this raises, or returns None when ``required`` is False.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared checkpoint folder")
+        if not spark.sparkContext.master.startswith("local"):
+            if required:
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            return None
+        path = tempfile.mkdtemp(prefix="storyloom-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -75,24 +82,30 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reliable_or_cached(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably when a shared checkpoint folder is configured, otherwise
-    cache it (a lost cached partition is recomputed from its lineage)."""
-    return materialize(df)[0]
-
-
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``df`` once and return it with its row count.
 
-    Used for the outputs of the Python parsers, which several results share. With a shared
-    checkpoint folder the rows are written there and the lineage is cut; without one (a local
-    session) they are cached, and a lost partition is recomputed from its lineage.
+    Used for the outputs of the Python parsers, which several results share. The rows are
+    written to the shared checkpoint folder, which cuts the lineage: later joins of results
+    derived from the same rows then read them as independent inputs instead of re-deriving
+    them, and the rows survive the loss of the executors that computed them. The input is
+    persisted while the checkpoint is written so it is computed once. A cluster session
+    without a checkpoint folder falls back to a cache.
     """
-    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        out = reliable_checkpoint(df)
-    else:
+    spark = df.sparkSession
+    if checkpoint_root(spark, required=False) is None:
         out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return out, out.count()
+        return out, out.count()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    n = out.count()
+    cached.unpersist()
+    return out, n
+
+
+def reliable_or_cached(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once (see :func:`materialize`)."""
+    return materialize(df)[0]
 
 
 def broadcast_if(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:

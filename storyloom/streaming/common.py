@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from storyloom.session import checkpoint_root
+
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one streaming run's checkpoint and output.
@@ -16,13 +17,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     without that setting gets a temporary folder of its own, which is then recorded as the
     session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="storyloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
