@@ -94,13 +94,19 @@ def user_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("user_id", "total", "live", "archived", (F.col("total") - F.col("live") - F.col("archived")).alias("dangling"))
 
 
-def approx_source_readers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per source, joined user rows (exact) and approximate distinct readers (HyperLogLog++,
-    relative standard deviation ``rsd``), aggregated partially on every partition."""
+def approx_source_readers(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per source, joined user rows (exact) and approximate distinct readers.
+
+    Readers come from a DataSketches HLL sketch with ``2**lg_k`` buckets (relative standard
+    error about 0.8% at the default), built partially on every partition and merged, so a hot
+    source never gathers its user ids in one task. The sketch keeps small sets exactly, so
+    small counts are exact.
+    """
     t = load(spark, tables_dir, "stories", "user_stories")
     j = t["user_stories"].join(t["stories"].select("story_id", "source_id"), "story_id", "inner")
     return j.groupBy("source_id").agg(
-        F.count("*").alias("joined_rows"), F.approx_count_distinct("user_id", rsd).alias("readers")
+        F.count("*").alias("joined_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("readers"),
     )
 
 
