@@ -76,8 +76,9 @@ def source_rules(
 ) -> DataFrame:
     """One row per queue entry and role with the selector definition attached, as stored;
     all selector fields NULL when the source has no rules row or the id is unknown."""
-    roles = scan_queue.sparkSession.createDataFrame([(r, i) for i, r in enumerate(ROLES)], "role string, role_order int")
-    entries = scan_queue.select("scan_record_id", "source_id").crossJoin(F.broadcast(roles))
+    entries = scan_queue.select(
+        "scan_record_id", "source_id", F.explode(F.array(*[F.lit(r) for r in ROLES])).alias("role")
+    )
     long = source_rules_long(source_tags)
     out = entries.join(long, ["source_id", "role"], "left").join(tag_defs, "parsing_tag_id", "left")
     return out.select(

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from storyloom.functions.dates import ts_literal
 from storyloom.functions.text import ascii_fold, is_live, snippet
 from storyloom.schemas import STORY_COLUMNS, STORIES
+from storyloom.session import bounded_broadcast
+
+# Upsert keys shipped to every task that reads the stories table.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def finish_story_fields(
@@ -44,14 +48,12 @@ def story_conform(parsed: DataFrame) -> DataFrame:
     ).withColumn("source_id", F.col("source_id").cast("long"))
 
 
-def max_story_id(stories: DataFrame, stories_archive: DataFrame) -> DataFrame:
-    """One row ``(max_id)``: the highest story id in the live and archive tables, 0 if none.
-    A global aggregate with map-side partial maxima, so it never moves rows."""
-    live = stories.agg(F.max("story_id").alias("m"))
-    arch = stories_archive.agg(F.max("story_id").alias("m"))
-    return live.crossJoin(arch.withColumnRenamed("m", "a")).select(
-        F.coalesce(F.greatest("m", "a"), F.lit(0)).cast("long").alias("max_id")
-    )
+def max_story_id(stories: DataFrame, stories_archive: DataFrame) -> int:
+    """The highest story id in the live and archive tables, 0 if none. Two global aggregates
+    with map-side partial maxima; only the two numbers reach the driver."""
+    live = stories.agg(F.max("story_id")).first()[0]
+    arch = stories_archive.agg(F.max("story_id")).first()[0]
+    return max(live or 0, arch or 0)
 
 
 def assign_story_ids(
@@ -73,11 +75,10 @@ def assign_story_ids(
     base = max_story_id(stories, stories_archive)
     return (
         new_rows.join(F.broadcast(blocks), "scan_record_id", "left")
-        .crossJoin(F.broadcast(base))
         .withColumn(
-            "story_id", F.col("max_id") + F.col("block_start") + F.col("link_pos").cast("long") + 1
+            "story_id", F.lit(base) + F.col("block_start") + F.col("link_pos").cast("long") + 1
         )
-        .drop("block_start", "max_id")
+        .drop("block_start")
     )
 
 
@@ -134,7 +135,9 @@ def story_upsert(
         F.col("active").alias("_active"),
         F.lit(True).alias("_hit"),
     )
-    joined = stories.join(keys, ["source_id", "url"], "left")
+    # The parsed keys are bounded by the run's links; broadcast them when they are few, so the
+    # stories table is updated where it is read instead of being shuffled.
+    joined = stories.join(bounded_broadcast(keys, MAX_BROADCAST_KEYS), ["source_id", "url"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     now = ts_literal(as_of)
     updated_all = joined.withColumns(
@@ -148,6 +151,5 @@ def story_upsert(
         }
     )
     state = updated_all.select(*STORY_COLUMNS, "_updated")
-    stored_keys = stories.select("source_id", "url").distinct()
-    inserts = last.join(stored_keys, ["source_id", "url"], "left_anti")
+    inserts = last.join(stories.select("source_id", "url"), ["source_id", "url"], "left_anti")
     return state.drop("_updated"), state.filter("_updated").drop("_updated"), inserts

@@ -54,26 +54,28 @@ class ArchiveRun:
 
     def log(self) -> DataFrame:
         """Two rows, ``stories`` then ``user_stories``: rows found expired, added to the
-        archive and deleted from the live table. Each count is a global aggregate."""
-        found = self.expired.agg(F.count("*").alias("n"))
-        added = self.stories_archive_copy[1].agg(F.count("*").alias("a"))
-        ufound = self.expired_users.agg(F.count("*").alias("n"))
-        uadded = self.user_archive_copy[1].agg(F.count("*").alias("a"))
-        s = found.crossJoin(added).select(
-            F.lit("stories").alias("table_name"),
-            F.col("n").alias("records_found"),
-            F.col("a").alias("records_archived"),
-            F.col("n").alias("records_deleted"),
-            F.lit(0).alias("_o"),
+        archive and deleted from the live table. One aggregation over tagged rows, seeded with
+        a zero row per table so an empty run still logs both."""
+        spark = self.t["stories"].sparkSession
+
+        def tagged(df: DataFrame, table: str, found: int, added: int) -> DataFrame:
+            return df.select(
+                F.lit(table).alias("table_name"), F.lit(found).alias("f"), F.lit(added).alias("a")
+            )
+
+        seed = spark.createDataFrame([("stories", 0, 0), ("user_stories", 0, 0)], "table_name string, f int, a int")
+        rows = (
+            seed.unionByName(tagged(self.expired, "stories", 1, 0))
+            .unionByName(tagged(self.stories_archive_copy[1], "stories", 0, 1))
+            .unionByName(tagged(self.expired_users, "user_stories", 1, 0))
+            .unionByName(tagged(self.user_archive_copy[1], "user_stories", 0, 1))
         )
-        u = ufound.crossJoin(uadded).select(
-            F.lit("user_stories").alias("table_name"),
-            F.col("n").alias("records_found"),
-            F.col("a").alias("records_archived"),
-            F.col("n").alias("records_deleted"),
-            F.lit(1).alias("_o"),
+        g = rows.groupBy("table_name").agg(
+            F.sum("f").cast("long").alias("records_found"), F.sum("a").cast("long").alias("records_archived")
         )
-        return s.unionByName(u).orderBy("_o").drop("_o")
+        return g.select(
+            "table_name", "records_found", "records_archived", F.col("records_found").alias("records_deleted")
+        ).orderBy("table_name")
 
 
 def run_archive(
