@@ -443,11 +443,13 @@ def link_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source, how many of its home page's cleaned links have a crawled page."""
-    a = L.absolute_links(_all_sources_home_links(spark, tables_dir)).withColumn(
-        "url", strip_one_slash(F.col("link"))
+    a, n = materialize(
+        L.absolute_links(_all_sources_home_links(spark, tables_dir))
+        .withColumn("url", strip_one_slash(F.col("link")))
+        .select("source_id", "link_pos", "url")
     )
     crawl = load(spark, tables_dir, "crawl_pages")["crawl_pages"]
-    looked = L.lookup_pages(a.select("source_id", "link_pos", "url"), crawl, "url").drop("html")
+    looked = L.lookup_pages(a, crawl, "url", with_html=False, keys_bound=n)
     return looked.groupBy("source_id").agg(
         F.count("*").alias("links"), F.count("page_id").alias("found")
     ).select(

@@ -97,7 +97,9 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
         out = df.persist(StorageLevel.MEMORY_AND_DISK)
         return out, out.count()
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
+    out = cached.checkpoint(eager=False)
+    # One job computes the rows into the cache and counts them; the checkpoint is written
+    # from the cache as that job finishes.
     n = out.count()
     cached.unpersist()
     return out, n
