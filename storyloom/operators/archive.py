@@ -27,10 +27,15 @@ def expired_user_stories(user_stories: DataFrame, expired: DataFrame) -> DataFra
     )
 
 
-def archive_copy(archive: DataFrame, rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+def archive_copy(
+    archive: DataFrame, rows: DataFrame, key: list[str], key_unique: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Copy ``rows`` into ``archive`` unless their key is already there; the archive's row
-    wins a clash. Rows are first made distinct on the key. Returns ``(next_state, added)``."""
-    added = rows.dropDuplicates(key).join(archive.select(*key), key, "left_anti")
+    wins a clash. Rows are first made distinct on the key, unless ``key_unique`` says the
+    source table already guarantees it (which saves a shuffle of whole rows). Returns
+    ``(next_state, added)``."""
+    once = rows if key_unique else rows.dropDuplicates(key)
+    added = once.join(archive.select(*key), key, "left_anti")
     return archive.unionByName(added.select(archive.columns)), added
 
 

@@ -143,7 +143,9 @@ def fetch_requests(
     """Request rows for an outside crawler: each due entry's home page with the headers the
     scraper sends. ``Host`` is the source's own host; ``Referer`` is drawn per entry from
     ``referers`` by a seeded hash. ``headers`` is the full header map."""
-    base = F.create_map(*[F.lit(x) for kv in http_headers for x in kv]) if http_headers else None
+    # The scraper overwrites Host and Referer in its base headers; drop them here likewise.
+    kept = [(k, v) for k, v in http_headers if k not in ("Host", "Referer")]
+    base = F.create_map(*[F.lit(x) for kv in kept for x in kv]) if kept else None
     host = site_host(F.col("base_url"))
     if referers:
         idx = F.pmod(F.xxhash64(F.col("scan_record_id"), F.lit(seed)), F.lit(len(referers))) + 1

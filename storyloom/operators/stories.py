@@ -151,5 +151,7 @@ def story_upsert(
         }
     )
     state = updated_all.select(*STORY_COLUMNS, "_updated")
-    inserts = last.join(stories.select("source_id", "url"), ["source_id", "url"], "left_anti")
+    # Pairs already stored are those the update matched: a set no larger than the parsed keys.
+    matched = state.filter("_updated").select("source_id", "url").distinct()
+    inserts = last.join(matched, ["source_id", "url"], "left_anti")
     return state.drop("_updated"), state.filter("_updated").drop("_updated"), inserts

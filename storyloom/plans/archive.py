@@ -38,7 +38,8 @@ class ArchiveRun:
 
     @property
     def stories_archive_copy(self) -> tuple[DataFrame, DataFrame]:
-        return A.archive_copy(self.t["stories_archive"], self.expired, ["story_id"])
+        # story_id is the stories table's key, unique by the table's contract.
+        return A.archive_copy(self.t["stories_archive"], self.expired, ["story_id"], key_unique=True)
 
     @property
     def user_archive_copy(self) -> tuple[DataFrame, DataFrame]:

@@ -81,8 +81,9 @@ def daily_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, rows pointing at live stories, archived stories and no story."""
     t = load(spark, tables_dir, "stories", "stories_archive", "user_stories")
-    live = t["stories"].select("story_id", F.lit(1).alias("_l")).distinct()
-    arch = t["stories_archive"].select("story_id", F.lit(1).alias("_a")).distinct()
+    # story_id is the key of both story tables, so no distinct is needed before the joins.
+    live = t["stories"].select("story_id", F.lit(1).alias("_l"))
+    arch = t["stories_archive"].select("story_id", F.lit(1).alias("_a"))
     j = t["user_stories"].join(live, "story_id", "left").join(arch, "story_id", "left")
     is_live = F.col("_l").isNotNull()
     is_arch = ~is_live & F.col("_a").isNotNull()

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyloom.functions.dates import ts_literal
+from storyloom.functions.links import link_key as key_of_link
 from storyloom.functions.links import strip_one_slash
 from storyloom.functions.text import ascii_fold
 from storyloom.operators import links as L
@@ -33,7 +34,7 @@ from storyloom.operators.ranking import rerank
 from storyloom.operators.stories import finish_story_fields
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.settings import RankSettings, ScanSettings
-from storyloom.session import materialize, reliable_or_cached
+from storyloom.session import broadcast_if, materialize, reliable_or_cached
 
 def source_absolute_links(home_pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Parse found home pages under their source's rules and complete the links.
@@ -119,8 +120,18 @@ class ScanRun:
 
     @cached_property
     def recent(self) -> DataFrame:
-        due_ids = self.due_source_ids.select("source_id")
-        hist = self.t["stories"].join(due_ids, "source_id", "left_semi")
+        """History keys that can block one of this run's links.
+
+        The history is first cut down to the ``(source_id, link_key)`` pairs the run's links
+        carry: those pairs are at most the run's link count, known from the home-page parse,
+        and are broadcast when they fit, so the stories table is filtered where it is read and
+        only matching rows are made distinct.
+        """
+        cand = self.source_links.select("source_id", "link_key").distinct()
+        cand = broadcast_if(cand, self.n_links, L.MAX_BROADCAST_KEYS)
+        hist = self.t["stories"].withColumn("link_key", key_of_link(F.col("url"))).join(
+            cand, ["source_id", "link_key"], "left_semi"
+        )
         return L.recent_links(hist, self.s.as_of, self.s.stored_links_age, self.s.retry_dead_links)
 
     @cached_property
