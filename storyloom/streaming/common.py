@@ -24,8 +24,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stream_glob(path: str) -> str:
-    """Source path for a file stream. A folder is streamed as is; a table stored as a single
-    file is named through a one-file glob, so the stream lists that file like a folder's."""
-    if os.path.isdir(path):
+    """Source path for a file stream over a table stored as one file or as a folder of files.
+
+    The last character is written as a one-character glob: a globbed path names the matching
+    file, or the files inside the matching folder, on any Hadoop filesystem, without a check
+    of what the path is.
+    """
+    if any(c in path for c in "*?[{"):
         return path
+    path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"

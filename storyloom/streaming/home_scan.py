@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +30,11 @@ OUTPUT_COLUMNS = [
 
 
 def _appended_so_far(spark: SparkSession, out_path: str) -> DataFrame | None:
-    if not os.path.isdir(out_path) or not any(n.startswith("epoch=") for n in os.listdir(out_path)):
+    """Stories appended by earlier batches, or None before the first batch wrote any."""
+    try:
+        return spark.read.parquet(out_path).select(STORY_COLUMNS)
+    except AnalysisException:
         return None
-    return spark.read.parquet(out_path).select(STORY_COLUMNS)
 
 
 def _batch_scanner(static: dict[str, DataFrame], out_path: str, settings: ScanSettings):
