@@ -153,6 +153,59 @@ def orphan_user_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def crawl_freshness(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01 12:00:00") -> DataFrame:
+    """Per registered source, how fresh its part of the crawl is: crawled pages of its host,
+    those fetched in the 24 hours up to ``as_of``, the latest fetch, and the latest fetch of its
+    home page. A scan can only be as fresh as these pages.
+
+    Reads only ``(page_id, url, fetched_at)`` of the crawl; repeated deliveries count once.
+    The grouping is a partial aggregation, so a hot site's pages are counted where they are
+    read.
+    """
+    from storyloom.functions.dates import ts_literal
+    from storyloom.functions.links import fetch_key, url_host
+
+    t = load(spark, tables_dir, "news_sources", "crawl_pages")
+    pages = (
+        t["crawl_pages"].select("page_id", "url", "fetched_at").dropDuplicates(["page_id"])
+        .withColumn("host", url_host(F.col("url")))
+        .withColumn("_fk", fetch_key(F.col("url")))
+    )
+    srcs = t["news_sources"].select(
+        "source_id", source_host(F.col("base_url")).alias("host"), fetch_key(F.col("home_url")).alias("home_fk")
+    ).filter(F.col("host").isNotNull())
+    now = ts_literal(as_of)
+    recent = (F.col("fetched_at") > F.timestamp_add("DAY", F.lit(-1), now)) & (F.col("fetched_at") <= now)
+    j = pages.join(srcs, "host", "inner")
+    return j.groupBy("source_id").agg(
+        F.count("*").alias("pages"),
+        F.count_if(recent).alias("pages_24h"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(F.col("_fk") == F.col("home_fk"), F.col("fetched_at"))).alias("home_fetched_at"),
+    )
+
+
+def link_error_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per queue entry and host, how many link-level scan errors the scan log holds.
+
+    Each logged error message (the ``' >> '``-separated parts of ``errors``; site-level
+    failures, which start with ``'>>'``, are left out) is attributed to the host of the first
+    URL in it, NULL when it has none. Links that keep failing on a foreign host (a CDN, a
+    mail address glued to the site) point at selector rules that pick up the wrong anchors.
+    Identical log rows count once.
+    """
+    log = load(spark, tables_dir, "scan_log")["scan_log"].distinct()
+    msgs = log.select("scan_record_id", F.explode(F.split(F.col("errors"), " >> ")).alias("msg")).filter(
+        (F.col("msg") != "") & ~F.col("msg").startswith(">>")
+    )
+    host = F.when(
+        F.col("msg").rlike("https?://"),
+        F.lower(F.regexp_extract(F.col("msg"), r"https?://([^/?#\s]*)", 1)),
+    )
+    return msgs.groupBy("scan_record_id", host.alias("host")).agg(F.count("*").alias("n_errors"))
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
 SITE_HOST_SQL = """SELECT source_id, base_url,
@@ -218,3 +271,31 @@ ORPHAN_USER_STORIES_SQL = """WITH ids AS (
 SELECT user_id, story_id, bool_or(l) AS in_live, bool_or(a) AS in_archive
 FROM pairs WHERE story_id NOT IN (SELECT story_id FROM ids)
 GROUP BY user_id, story_id"""
+
+CRAWL_FRESHNESS_SQL = """WITH p AS (
+    SELECT DISTINCT page_id, url, fetched_at FROM crawl_pages
+), ph AS (
+    SELECT *, CASE WHEN url LIKE '%://%' THEN lower(regexp_extract(url, '://([^/?#]*)', 1)) END AS host,
+        regexp_replace(split_part(url, '#', 1), '/$', '') AS fk
+    FROM p
+), s AS (
+    SELECT source_id, regexp_replace(split_part(home_url, '#', 1), '/$', '') AS home_fk,
+        lower(split_part(regexp_replace(regexp_replace(base_url, '^(http://|https://)', ''), '/$', ''), '/', 1)) AS host
+    FROM news_sources WHERE base_url IS NOT NULL
+)
+SELECT s.source_id, count(*) AS pages,
+    count(*) FILTER (WHERE fetched_at > TIMESTAMP '2025-12-31 12:00:00' AND fetched_at <= TIMESTAMP '2026-01-01 12:00:00')
+        AS pages_24h,
+    max(fetched_at) AS last_fetched_at,
+    max(CASE WHEN ph.fk = s.home_fk THEN fetched_at END) AS home_fetched_at
+FROM ph JOIN s ON s.host = ph.host
+GROUP BY s.source_id"""
+
+LINK_ERROR_HOSTS_SQL = """WITH l AS (SELECT DISTINCT * FROM scan_log),
+m AS (SELECT scan_record_id, unnest(string_split(errors, ' >> ')) AS msg FROM l)
+SELECT scan_record_id,
+    CASE WHEN regexp_matches(msg, 'https?://')
+         THEN lower(regexp_extract(msg, 'https?://([^/?#\\s]*)', 1)) END AS host,
+    count(*) AS n_errors
+FROM m WHERE msg <> '' AND NOT starts_with(msg, '>>')
+GROUP BY ALL"""

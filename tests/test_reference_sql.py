@@ -43,6 +43,8 @@ CASES = {
     "user_story_counts": (reports.user_story_counts, reports.USER_STORY_COUNTS_SQL),
     "source_health": (reports.source_health, reports.SOURCE_HEALTH_SQL),
     "orphan_user_stories": (reports.orphan_user_stories, reports.ORPHAN_USER_STORIES_SQL),
+    "crawl_freshness": (reports.crawl_freshness, reports.CRAWL_FRESHNESS_SQL),
+    "link_error_hosts": (reports.link_error_hosts, reports.LINK_ERROR_HOSTS_SQL),
 }
 
 
