@@ -35,7 +35,6 @@ SELECTOR_TYPE = StructType(
         StructField("value_kind", StringType()),
     ]
 )
-RULES_TYPE = MapType(StringType(), SELECTOR_TYPE)
 
 # Sources whose rules are shipped to every task when pages are paired with them.
 MAX_BROADCAST_SOURCES = 20_000

@@ -316,25 +316,22 @@ class ScanRun:
         inserted = self._with_ids(S.new_story_rows(inserts, self.s.as_of)).drop("apply_order")
         return state, updated, inserted
 
-    @cached_property
-    def stories_next(self) -> DataFrame:
-        """Next state of the stories table after saving and the closing rerank. The rerank
-        runs only when the run scanned an entry."""
-        if self.s.upsert:
-            state, _, inserted = self.upserted
-            saved = S.story_append(state, inserted)
-        else:
-            saved = S.story_append(self.t["stories"], self.appended)
-        any_entry = self.due.limit(1).count() > 0
-        return rerank(saved, self._rank_settings()) if any_entry else saved
-
     @cached_property
     def stories_before_rerank(self) -> DataFrame:
+        """Next state of the stories table after saving: appended rows, or upserted ones."""
         if self.s.upsert:
             state, _, inserted = self.upserted
             return S.story_append(state, inserted)
         return S.story_append(self.t["stories"], self.appended)
 
+    @cached_property
+    def stories_next(self) -> DataFrame:
+        """Next state of the stories table after saving and the closing rerank. The rerank
+        runs only when the run scanned an entry."""
+        any_entry = self.due.limit(1).count() > 0
+        saved = self.stories_before_rerank
+        return rerank(saved, self._rank_settings()) if any_entry else saved
+
     @cached_property
     def new_stories(self) -> DataFrame:
         """The stories this run stored, in their final state after the rerank, with the entry

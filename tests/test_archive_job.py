@@ -1,7 +1,6 @@
 """The archive job: write order, conservation of keys and an idempotent rerun."""
 
 import os
-import shutil
 
 from storyloom.plans.archive import ARCHIVE_TABLES, run_archive
 from storyloom.sources.tables import read_table

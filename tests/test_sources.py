@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from storyloom.operators.queue import fetch_requests
 from storyloom.schemas import STORIES
