@@ -113,3 +113,32 @@ def reliable_or_cached(df: DataFrame) -> DataFrame:
 def broadcast_if(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when its known row count is within ``max_rows``."""
     return F.broadcast(df) if n_rows <= max_rows else df
+
+
+def cluster_settings(input_bytes: int, executor_cores_total: int) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of tables on a cluster with
+    ``executor_cores_total`` cores.
+
+    * Adaptive execution re-plans joins from run-time sizes, splits skewed join partitions and
+      merges small ones toward 256 MB. Shuffles carry a fraction of the input (keys, parsed
+      fields, page text only for chosen pages), so they start at one partition per GB of
+      input, at least three per core and at most 100,000.
+    * File splits of 256 MB keep scan tasks few and large.
+    * Arrow batches of 1,000 rows bound the memory of the HTML step, whose rows carry whole
+      pages.
+    * Streams keep their deduplication and aggregation state in RocksDB, off the JVM heap.
+    """
+    partitions = min(max(3 * executor_cores_total, input_bytes // (1 << 30), 8), 100_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
