@@ -53,11 +53,13 @@ def ingest_crawl(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str,
     """Read raw crawl files, write the clean pages and the quarantined rows under ``out_dir``."""
     import os
 
+    from storyloom.sources.tables import write_once
+
     clean, quarantine = validate_crawl(read_crawl(spark, raw_path))
     clean_path = os.path.join(out_dir, "crawl_pages_clean.parquet")
     q_path = os.path.join(out_dir, "crawl_pages_quarantine.parquet")
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(q_path)
+    write_once(clean, clean_path)
+    write_once(quarantine, q_path)
     return {"clean": clean_path, "quarantine": q_path}
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storyloom.schemas import TABLES
@@ -46,31 +47,50 @@ def read_jdbc(
     return df.select([df[cols[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as table ``name`` under ``root`` with the declared column order and types."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop filesystem (listing only, no job)."""
+    try:
+        spark.read.format("text").load(path).limit(0)
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    A job's outputs are functions of its inputs, so a rerun after a stop keeps the outputs
+    the first attempt completed (marked by ``_SUCCESS``) and writes the rest. Nothing is ever
+    deleted or overwritten: a folder left half-written by a crash makes the write fail, and
+    the caller reruns into a new folder. Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path.rstrip("/") + "/_SUCCESS"):
+        return False
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} holds an incomplete earlier write; rerun into a new folder")
+    df.write.mode("errorifexists").parquet(path)
+    return True
+
+
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as table ``name`` under ``root`` with the declared column order and types,
+    once (see :func:`write_once`)."""
     schema = TABLES[name]
     path = table_path(root, name)
-    df.select([df[f.name].cast(f.dataType) for f in schema.fields]).write.mode(mode).parquet(path)
+    write_once(df.select([df[f.name].cast(f.dataType) for f in schema.fields]), path)
     return path
 
 
 def append_run_rows(df: DataFrame, root: str, name: str, run_id: str) -> str:
-    """Append a run's rows to a log table, idempotently per run.
+    """Append a run's rows to a log table, once per run.
 
-    Rows land in the ``run_id=<run_id>`` partition and replace only that partition, so a job
-    that is restarted after a failure rewrites its own rows instead of adding them twice.
+    Rows land in the ``run_id=<run_id>`` folder of the table, which readers see as a
+    partition column. A job restarted after a failure finds its completed rows and does not
+    add them again.
     """
-    from pyspark.sql import functions as F
-
     schema = TABLES[name]
     path = table_path(root, name)
-    out = df.select([df[f.name].cast(f.dataType) for f in schema.fields]).withColumn(
-        "run_id", F.lit(run_id)
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    out = df.select([df[f.name].cast(f.dataType) for f in schema.fields])
+    write_once(out, f"{path}/run_id={run_id}")
     return path

@@ -3,8 +3,8 @@
 Each micro-batch is a scan run restricted to the due entries whose home page arrived in it:
 links are extracted, deduplicated against the stored stories plus everything earlier batches
 appended, looked up in the crawl table, parsed and appended. A batch writes to its own folder,
-which a replayed batch overwrites, so a restart from the checkpoint neither loses nor repeats
-stories. Story ids continue above every id stored or appended so far.
+which a replayed batch finds complete and keeps, so a restart from the checkpoint neither loses
+nor repeats stories. Story ids continue above every id stored or appended so far.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.plans.scan import ScanRun
 from storyloom.schemas import CRAWL_PAGES, STORY_COLUMNS
 from storyloom.settings import ScanSettings
-from storyloom.sources.tables import table_path
+from storyloom.sources.tables import table_path, write_once
 from storyloom.streaming.common import stream_glob, work_dir
 
 OUTPUT_COLUMNS = [
@@ -53,7 +53,8 @@ def _batch_scanner(static: dict[str, DataFrame], out_path: str, settings: ScanSe
         homes = homes.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn", "_fk")
         run.__dict__["home_pages"] = homes
         out = run.new_stories.select(OUTPUT_COLUMNS)
-        out.write.mode("overwrite").parquet(os.path.join(out_path, f"epoch={epoch}"))
+        # A replayed batch finds its completed folder and leaves it as it is.
+        write_once(out, os.path.join(out_path, f"epoch={epoch}"))
 
     return process
 

@@ -4,7 +4,7 @@ kept up to date as scan log rows arrive, late and repeated ones included.
 Repeated deliveries are dropped in the state store on a SHA-256 digest of the whole row, so
 state holds 32 bytes per distinct row rather than the row. Counts are a stateful aggregation
 in update mode; each micro-batch's changed rows are written to that batch's own folder, which
-a replayed batch overwrites, so a restart never double-counts. The table's current state is
+a replayed batch finds complete and keeps, so a restart never double-counts. The table's current state is
 the latest written row of each key. No watermark drops late rows: the state is kept, in a
 RocksDB store when the session is configured with one.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyloom.schemas import SCAN_LOG
-from storyloom.sources.tables import table_path
+from storyloom.sources.tables import table_path, write_once
 from storyloom.streaming.common import stream_glob, work_dir
 
 KEY = ["scan_record_id", "day"]
@@ -37,8 +37,8 @@ def health_updates(log_stream: DataFrame) -> DataFrame:
 
 def _writer(out_path: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        target = os.path.join(out_path, f"epoch={epoch}")
-        batch.write.mode("overwrite").parquet(target)
+        # A replayed batch finds its completed folder and leaves it as it is.
+        write_once(batch, os.path.join(out_path, f"epoch={epoch}"))
 
     return write
 

@@ -63,3 +63,23 @@ def test_fetch_requests_headers(spark):
     assert by[2].host is None and "Host" not in by[2].headers
     none = fetch_requests(due, (), ()).collect()
     assert all(r.referer is None and "Referer" not in r.headers for r in none)
+
+
+def test_write_once_keeps_completed_output_and_refuses_partial(spark, scratch):
+    from storyloom.sources.tables import write_once
+
+    df = spark.range(5)
+    target = os.path.join(scratch, "t")
+    assert write_once(df, target) is True
+    assert write_once(spark.range(7), target) is False
+    assert spark.read.parquet(target).count() == 5
+    # A folder left behind by a crash, without the completion marker.
+    partial = os.path.join(scratch, "partial")
+    os.makedirs(partial)
+    open(os.path.join(partial, "part-00000.parquet"), "wb").close()
+    try:
+        write_once(df, partial)
+        raised = False
+    except FileExistsError:
+        raised = True
+    assert raised
