@@ -6,10 +6,11 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
+import uuid
 import zipfile
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _lock = threading.Lock()
@@ -86,23 +87,21 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``df`` once and return it with its row count.
 
     Used for the outputs of the Python parsers, which several results share. The rows are
-    written to the shared checkpoint folder, which cuts the lineage: later joins of results
-    derived from the same rows then read them as independent inputs instead of re-deriving
-    them, and the rows survive the loss of the executors that computed them. The input is
-    persisted while the checkpoint is written so it is computed once. A cluster session
-    without a checkpoint folder falls back to a cache.
+    written once as a Parquet table in a new folder under the shared checkpoint folder and
+    read back, which cuts the lineage: later joins of results derived from the same rows read
+    them as independent inputs instead of re-deriving them, and the rows survive the loss of
+    the executors that computed them. The count is observed during that single write. A
+    cluster session without a checkpoint folder falls back to a cache.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark, required=False) is None:
+    root = checkpoint_root(spark, required=False)
+    if root is None:
         out = df.persist(StorageLevel.MEMORY_AND_DISK)
         return out, out.count()
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=False)
-    # One job computes the rows into the cache and counts them; the checkpoint is written
-    # from the cache as that job finishes.
-    n = out.count()
-    cached.unpersist()
-    return out, n
+    obs = Observation("materialized")
+    path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), int(obs.get["rows"])
 
 
 def reliable_or_cached(df: DataFrame) -> DataFrame:

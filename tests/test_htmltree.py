@@ -1,4 +1,5 @@
-"""Golden cases for matching, removal and value rules of the HTML extraction."""
+"""Golden cases for matching, removal and value rules of the HTML extraction. Every page here
+is made up for the tests; some are deliberately broken or truncated."""
 
 from storyloom.operators import htmltree as ht
 from storyloom.operators.extract import parse_article, parse_home, parse_scope
