@@ -182,3 +182,60 @@ def scan(tables_dir, as_of=dt.datetime(2026, 1, 1, 12), update=False, retry=Fals
             parsed.append((rid, pos, sid, fold(url), t, a, sn, act))
         stats[rid] = (found, n_new, dead, errors)
     return stats, parsed
+
+
+def home_links(tables_dir):
+    """``(source_id, link_pos, href)`` of every registered source with rules and a crawled
+    home page."""
+    rules = rules_by_source(tables_dir)
+    best, html = crawl_index(tables_dir)
+    out = []
+    for s in read(tables_dir, "news_sources"):
+        page = best.get(fetch_key(s["home_url"]))
+        if s["source_id"] not in rules or page is None:
+            continue
+        for pos, h in enumerate(parse_home(html[page], rules[s["source_id"]])):
+            out.append((s["source_id"], pos, h))
+    return out
+
+
+def absolute(href, base):
+    if href.startswith("www."):
+        return "http://" + href
+    if href.startswith("http"):
+        return href
+    return None if base is None else base + href
+
+
+def absolute_links(tables_dir):
+    base = {s["source_id"]: s["base_url"] for s in read(tables_dir, "news_sources")}
+    return [(sid, pos, absolute(h, base[sid])) for sid, pos, h in home_links(tables_dir) if h is not None]
+
+
+def new_links(tables_dir, as_of=dt.datetime(2026, 1, 1, 12), limit=None):
+    """``(scan_record_id, source_id, link_pos, url)`` after deduplication (and a limit)."""
+    rules = rules_by_source(tables_dir)
+    best, html = crawl_index(tables_dir)
+    cutoff = dt.datetime.combine(as_of.date(), dt.time()) - dt.timedelta(days=25)
+    history = {}
+    for s in read(tables_dir, "stories"):
+        if s["date_created"] > cutoff:
+            history.setdefault(s["source_id"], set()).add(link_key(s["url"]))
+    out = []
+    for e in due_entries(tables_dir, as_of):
+        sid = e["source_id"]
+        home = best.get(fetch_key(e["home_url"]))
+        if home is None or sid not in rules:
+            continue
+        kept = []
+        for pos, h in enumerate(parse_home(html[home], rules[sid])):
+            if h is None:
+                continue
+            link = absolute(h, e["base_url"])
+            if link is None:
+                continue
+            url = link[:-1] if link.endswith("/") else link
+            if link_key(url) not in history.get(sid, set()):
+                kept.append((e["scan_record_id"], sid, pos, url))
+        out += kept if limit is None else kept[:limit]
+    return out
