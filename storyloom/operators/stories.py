@@ -49,11 +49,11 @@ def story_conform(parsed: DataFrame) -> DataFrame:
 
 
 def max_story_id(stories: DataFrame, stories_archive: DataFrame) -> int:
-    """The highest story id in the live and archive tables, 0 if none. Two global aggregates
-    with map-side partial maxima; only the two numbers reach the driver."""
-    live = stories.agg(F.max("story_id")).first()[0]
-    arch = stories_archive.agg(F.max("story_id")).first()[0]
-    return max(live or 0, arch or 0)
+    """The highest story id in the live and archive tables, 0 if none. One global aggregate
+    with map-side partial maxima over the id column only; one number reaches the driver."""
+    ids = stories.select("story_id").unionByName(stories_archive.select("story_id"))
+    top = ids.agg(F.max("story_id")).first()[0]
+    return top or 0
 
 
 def assign_story_ids(
