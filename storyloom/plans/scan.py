@@ -328,8 +328,8 @@ class ScanRun:
     def stories_next(self) -> DataFrame:
         """Next state of the stories table after saving and the closing rerank. The rerank
         runs only when the run scanned an entry."""
-        any_entry = self.due.limit(1).count() > 0
         saved = self.stories_before_rerank
+        any_entry = self.due.limit(1).count() > 0
         return rerank(saved, self._rank_settings()) if any_entry else saved
 
     @cached_property
@@ -354,25 +354,30 @@ class ScanRun:
 def run_scan(tables: dict[str, DataFrame], out_dir: str, settings: ScanSettings = ScanSettings(), run_id: str | None = None) -> dict:
     """Run a scan and write its results under ``out_dir``:
 
-    * ``stories`` and ``scan_queue``: next full states (written once, from the same inputs a
-      rerun rewrites the same tables);
-    * ``scan_log`` and ``run_log``: the run's appended rows, in partition ``run_id``.
+    * ``stories``: next full state after saving and the closing rerank; not written when the
+      run scanned no entry (the table is then unchanged and not reranked);
+    * ``scan_queue``: next full state (quota reset, scanned entries advanced);
+    * ``scan_log`` and ``run_log``: the run's appended rows, in partition ``run_id``; the run
+      log row is written even for an empty run.
 
-    The parsed home pages and the parsed links are checkpointed to the shared checkpoint
-    folder, so the writes that share them neither parse twice nor depend on executors that may
-    be gone.
+    Outputs are written once: a rerun after a stop keeps what the first attempt completed and
+    writes the rest, and being functions of the same inputs, they agree. The parsed home pages
+    and parsed links are written to the shared checkpoint folder, so the outputs that share
+    them neither parse twice nor depend on executors that may be gone.
     """
     from storyloom.sources.tables import append_run_rows, write_table
 
     started = time.time()
     run = ScanRun(tables, settings)
     run_id = run_id or settings.as_of.replace(" ", "T").replace(":", "")
-    write_table(run.stories_next, out_dir, "stories")
+    scanned = run.due.limit(1).count() > 0
+    if scanned:
+        write_table(run.stories_next, out_dir, "stories")
     write_table(run.queue_next, out_dir, "scan_queue")
     elapsed = time.time() - started
     append_run_rows(run.scan_log_rows(elapsed * 1000.0), out_dir, "scan_log", run_id)
     append_run_rows(run.run_log_row(time.time() - started), out_dir, "run_log", run_id)
-    return {"run_id": run_id, "seconds": time.time() - started}
+    return {"run_id": run_id, "stories_written": scanned, "seconds": time.time() - started}
 
 
 # -- queries -----------------------------------------------------------------------------------

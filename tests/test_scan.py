@@ -135,3 +135,14 @@ def test_results_do_not_depend_on_partitioning(spark, mid_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_empty_run_writes_queue_and_run_log_only(spark, mid_dir, scratch):
+    tables = load(spark, mid_dir, *SCAN_TABLES)
+    info = scan.run_scan(tables, scratch, ScanSettings(source_id=987654321))
+    assert info["stories_written"] is False
+    assert not os.path.exists(os.path.join(scratch, "stories.parquet"))
+    assert spark.read.parquet(os.path.join(scratch, "scan_queue.parquet")).count() == tables["scan_queue"].count()
+    rl = spark.read.parquet(os.path.join(scratch, "run_log.parquet")).collect()
+    assert len(rl) == 1 and rl[0].records_scanned == 0 and rl[0].records == ""
+    assert spark.read.parquet(os.path.join(scratch, "scan_log.parquet")).count() == 0
