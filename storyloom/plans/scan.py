@@ -616,3 +616,11 @@ RUN_LOG_RECORDS_SQL = f"""WITH {_QUEUE_RESET_CTE}, d AS (
 SELECT count(*) AS records_scanned,
     coalesce(string_agg(CAST(scan_record_id AS VARCHAR), ',' ORDER BY rn), '') AS records
 FROM (SELECT scan_record_id, row_number() OVER () AS rn FROM d)"""
+
+
+def run_quota_reset(spark: SparkSession, tables_dir: str, out_dir: str, as_of: str = ScanSettings.as_of) -> str:
+    """Write the scan queue's next state after the daily quota reset under ``out_dir``."""
+    from storyloom.sources.tables import write_table
+
+    queue = load(spark, tables_dir, "scan_queue")["scan_queue"]
+    return write_table(Q.quota_reset(queue, as_of), out_dir, "scan_queue")

@@ -83,3 +83,14 @@ def test_write_once_keeps_completed_output_and_refuses_partial(spark, scratch):
     except FileExistsError:
         raised = True
     assert raised
+
+
+def test_quota_reset_and_rerank_jobs_write_next_states(spark, mid_dir, scratch):
+    from storyloom.plans.rank import run_rerank
+    from storyloom.plans.scan import quota_reset, run_quota_reset
+
+    run_quota_reset(spark, mid_dir, scratch)
+    got = sorted(map(tuple, read_table(spark, scratch, "scan_queue").collect()))
+    assert got == sorted(map(tuple, quota_reset(spark, mid_dir).collect()))
+    run_rerank(spark, mid_dir, scratch)
+    assert read_table(spark, scratch, "stories").count() == read_table(spark, mid_dir, "stories").count()
