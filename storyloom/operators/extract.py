@@ -231,7 +231,7 @@ def run_parser(df: DataFrame, mode: str) -> DataFrame:
 # Spark side: pairing pages with their sources' rules.
 
 
-def distinct_pages(crawl_pages: DataFrame) -> DataFrame:
+def pages_to_parse(crawl_pages: DataFrame) -> DataFrame:
     """Crawl rows spread over the cluster for parsing.
 
     Rows with the same ``page_id`` are copies, so they are removed after parsing, on the
@@ -259,7 +259,7 @@ def page_source_pairs(
 ) -> DataFrame:
     """Each crawled page paired with every source whose host it carries and that has rules:
     ``(page_id, source_id, url, html, rules)``; copies of a page are not yet removed."""
-    pages = distinct_pages(crawl_pages).withColumn("host", url_host(F.col("url")))
+    pages = pages_to_parse(crawl_pages).withColumn("host", url_host(F.col("url")))
     srcs = bounded_broadcast(
         sources_with_rules(news_sources, source_tags, tag_defs).filter(F.col("host").isNotNull()),
         MAX_BROADCAST_SOURCES,
