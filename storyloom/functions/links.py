@@ -1,7 +1,7 @@
 """Column functions for links and URLs.
 
-These reproduce the scraper's string rules, which are prefix tests and plain concatenation,
-not URL resolution: two URLs that a browser would treat as equal can differ here.
+Link rules are prefix tests and plain concatenation, not URL resolution: two URLs that a
+browser would treat as equal can differ here.
 """
 
 from __future__ import annotations

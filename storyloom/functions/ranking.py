@@ -46,7 +46,7 @@ def rank_jitter(story_id: Column, seed: int = 42, ceiling: int = 50) -> Column:
     return F.pmod(head, F.lit(ceiling)) + 1
 
 
-# MySQL's TIMEDIFF saturates at 838:59:59, so ages beyond it are clamped.
+# Longest age span a score uses, 838:59:59 in seconds; older and newer ages are clamped to it.
 AGE_CLAMP_SECONDS = 838 * 3600 + 59 * 60 + 59
 
 

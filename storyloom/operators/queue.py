@@ -141,9 +141,9 @@ def fetch_requests(
     seed: int = 42,
 ) -> DataFrame:
     """Request rows for an outside crawler: each due entry's home page with the headers the
-    scraper sends. ``Host`` is the source's own host; ``Referer`` is drawn per entry from
+    request carries. ``Host`` is the source's own host; ``Referer`` is drawn per entry from
     ``referers`` by a seeded hash. ``headers`` is the full header map."""
-    # The scraper overwrites Host and Referer in its base headers; drop them here likewise.
+    # Host and Referer are set per request and replace base headers of the same name.
     kept = [(k, v) for k, v in http_headers if k not in ("Host", "Referer")]
     base = F.create_map(*[F.lit(x) for kv in kept for x in kv]) if kept else None
     host = site_host(F.col("base_url"))

@@ -37,10 +37,10 @@ def scores(stories: DataFrame, s: RankSettings = RankSettings()) -> DataFrame:
 def rerank(stories: DataFrame, s: RankSettings = RankSettings(), formula: str = "ceil") -> DataFrame:
     """Recompute ``rand_mod``, ``rating`` and ``position`` of every row, dead stories too.
 
-    The position sees the new random term and rating, as the scraper's single-table update
-    applies its assignments left to right. ``formula='alt'`` uses the alternative score that
-    adds the random term before weighting. Other columns, ``date_updated`` included, are
-    unchanged.
+    The scores are assigned in order, random term, then rating, then position, so the
+    position uses the new random term and rating. ``formula='alt'`` uses the alternative
+    score that adds the random term before weighting. Other columns, ``date_updated``
+    included, are unchanged.
     """
     cols = stories.columns
     scored = scores(stories, s)

@@ -17,7 +17,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 def finish_story_fields(
     fields: DataFrame, snippet_limit: int = 200, ascii_only: bool = True
 ) -> DataFrame:
-    """Turn parsed ``title, author, body`` into stored story fields, in the scraper's order:
+    """Turn parsed ``title, author, body`` into stored story fields, in this order:
     snippet from the body, then liveness and the empty-author rule, and last the ASCII fold
     of url, title, author and snippet. ``body`` is replaced by ``snippet``."""
     out = (

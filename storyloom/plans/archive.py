@@ -38,7 +38,7 @@ class ArchiveRun:
 
     @property
     def stories_archive_copy(self) -> tuple[DataFrame, DataFrame]:
-        # story_id is the stories table's key, unique by the table's contract.
+        # story_id is the stories table's key, so expired rows are already unique on it.
         return A.archive_copy(self.t["stories_archive"], self.expired, ["story_id"], key_unique=True)
 
     @property

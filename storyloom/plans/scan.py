@@ -1,8 +1,7 @@
 """The scan job: from queue, rules, crawl and story history to new stories, the queue's next
 state and the run's logs, for all due sources at once.
 
-The scraper walks sources and links one at a time; here the whole run is one DataFrame graph.
-Its shape at scale:
+The whole run, every due source and every link, is one DataFrame graph. Its shape at scale:
 
 * the run's entries are a top-``k`` of the queue, so everything keyed by entry is bounded by
   ``k`` and may be broadcast;

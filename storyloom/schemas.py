@@ -2,7 +2,7 @@
 
 Every table is read under one of these explicit schemas, never an inferred one, so a file
 written with a different column type fails loudly instead of changing results downstream.
-Timestamps are ``timestamp_ntz``: the scraper stores wall-clock times without a zone.
+Timestamps are ``timestamp_ntz``: the tables store wall-clock times without a zone.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def _struct(*fields: tuple[str, object]) -> StructType:
 
 S, L, TS = StringType(), LongType(), TimestampNTZType()
 
-# The twelve selector roles of a source, in the order the scraper applies them.
+# The twelve selector roles of a source, in the order extraction applies them.
 ROLES = (
     "main_page_container",
     "first_headline_container",

@@ -1,6 +1,6 @@
-"""Run settings of the scraper's jobs.
+"""Run settings of the scan, rank and archive jobs.
 
-One frozen value object replaces the scraper's settings file. ``as_of`` stands in for every
+One frozen value object holds a run's options. ``as_of`` stands in for every
 "now" and "today" of a run and ``seed`` for its random draws, so a run is repeatable: the same
 inputs and settings give the same tables. Production callers pass the run's start time.
 """
@@ -34,7 +34,7 @@ class ScanSettings:
     # Headers sent with every home-page request, and the referers drawn from.
     http_headers: tuple[tuple[str, str], ...] = ()
     referers: tuple[str, ...] = ("https://ref-a.example/", "https://ref-b.example/")
-    # Fold stored text to ASCII, as the scraper's database layer does.
+    # Fold stored text to ASCII: every character above code 127 becomes one space.
     ascii_only: bool = True
 
     def with_(self, **changes) -> "ScanSettings":

@@ -1,5 +1,5 @@
-"""A sequential, one-entry-at-a-time version of the scan and extraction jobs, written the way
-the scraper runs them: loop over entries, then over links. It shares only the per-page HTML
+"""A sequential, one-entry-at-a-time version of the scan and extraction jobs, written as a
+plain loop over entries, then over links. It shares only the per-page HTML
 helper with the library, so it checks the Spark jobs' joins, deduplication, ordering,
 statistics and saving rules on small tables."""
 
