@@ -38,6 +38,8 @@ SELECTOR_TYPE = StructType(
 
 # Sources whose rules are shipped to every task when pages are paired with them.
 MAX_BROADCAST_SOURCES = 20_000
+# Repeated page ids shipped to every scan task of the crawl to split off their copies.
+MAX_BROADCAST_REPEATS = 5_000_000
 
 
 def _filled(c: Column) -> Column:
@@ -232,15 +234,28 @@ def run_parser(df: DataFrame, mode: str) -> DataFrame:
 
 
 def pages_to_parse(crawl_pages: DataFrame) -> DataFrame:
-    """Crawl rows spread over the cluster for parsing.
-
-    Rows with the same ``page_id`` are copies, so they are removed after parsing, on the
-    small parsed rows, rather than by shuffling page HTML. A crawl that arrives as very few
-    file splits is spread by ``page_id`` so parsing uses every core.
+    """Crawl rows, one per ``page_id``, spread over the cluster for parsing.
+
+    Rows with the same ``page_id`` are copies. Repeated ids are found by a count over the id
+    column alone; pages with a single row pass through where they were read, and only the
+    rows of repeated ids are collapsed, copies merging on the map side before the shuffle.
+    Page text is thus not shuffled for unique pages, and parsed rows need no deduplication.
+    When the repeated ids are too many to broadcast, all rows are collapsed in one pass. A
+    crawl that arrives as very few file splits is spread by ``page_id`` so parsing uses every
+    core.
     """
     spark = crawl_pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     pages = crawl_pages.select("page_id", "url", "html")
+    repeated = crawl_pages.groupBy("page_id").count().filter(F.col("count") > 1).select("page_id")
+    n_repeated = repeated.limit(MAX_BROADCAST_REPEATS + 1).count()
+    if n_repeated > MAX_BROADCAST_REPEATS:
+        pages = pages.dropDuplicates(["page_id"])
+    elif n_repeated > 0:
+        rep = F.broadcast(repeated)
+        once = pages.join(rep, "page_id", "left_anti")
+        collapsed = pages.join(rep, "page_id", "left_semi").dropDuplicates(["page_id"])
+        pages = once.unionByName(collapsed)
+    cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores, "page_id")
     return pages
@@ -257,8 +272,8 @@ def sources_with_rules(news_sources: DataFrame, source_tags: DataFrame, tag_defs
 def page_source_pairs(
     crawl_pages: DataFrame, news_sources: DataFrame, source_tags: DataFrame, tag_defs: DataFrame
 ) -> DataFrame:
-    """Each crawled page paired with every source whose host it carries and that has rules:
-    ``(page_id, source_id, url, html, rules)``; copies of a page are not yet removed."""
+    """Each crawled page, once, paired with every source whose host it carries and that has
+    rules: ``(page_id, source_id, url, html, rules)``, unique on ``(page_id, source_id)``."""
     pages = pages_to_parse(crawl_pages).withColumn("host", url_host(F.col("url")))
     srcs = bounded_broadcast(
         sources_with_rules(news_sources, source_tags, tag_defs).filter(F.col("host").isNotNull()),
@@ -276,6 +291,4 @@ def article_fields(
     it carries: ``(page_id, source_id, url, title, author, body)``, untrimmed and unfolded."""
     pairs = page_source_pairs(crawl_pages, news_sources, source_tags, tag_defs)
     parsed = run_parser(pairs, "article")
-    return parsed.dropDuplicates(["page_id", "source_id"]).select(
-        "page_id", "source_id", "url", "title", "author", "body"
-    )
+    return parsed.select("page_id", "source_id", "url", "title", "author", "body")
