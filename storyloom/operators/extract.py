@@ -233,28 +233,36 @@ def run_parser(df: DataFrame, mode: str) -> DataFrame:
 # Spark side: pairing pages with their sources' rules.
 
 
+def collapse_copies(rows: DataFrame, key: str = "page_id") -> DataFrame:
+    """One row per ``key`` from rows whose repeats of a key are copies of one row.
+
+    Repeated keys are found by a count over the key column alone. Rows of keys seen once
+    pass through where they were read; only rows of repeated keys are collapsed, copies
+    merging on the map side before the shuffle. So wide columns such as page text move only
+    for repeated keys. When the repeated keys are too many to broadcast, all rows are
+    collapsed in one pass.
+    """
+    repeated = rows.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    n_repeated = repeated.limit(MAX_BROADCAST_REPEATS + 1).count()
+    if n_repeated > MAX_BROADCAST_REPEATS:
+        return rows.dropDuplicates([key])
+    if n_repeated == 0:
+        return rows
+    rep = F.broadcast(repeated)
+    once = rows.join(rep, key, "left_anti")
+    collapsed = rows.join(rep, key, "left_semi").dropDuplicates([key])
+    return once.unionByName(collapsed)
+
+
 def pages_to_parse(crawl_pages: DataFrame) -> DataFrame:
     """Crawl rows, one per ``page_id``, spread over the cluster for parsing.
 
-    Rows with the same ``page_id`` are copies. Repeated ids are found by a count over the id
-    column alone; pages with a single row pass through where they were read, and only the
-    rows of repeated ids are collapsed, copies merging on the map side before the shuffle.
-    Page text is thus not shuffled for unique pages, and parsed rows need no deduplication.
-    When the repeated ids are too many to broadcast, all rows are collapsed in one pass. A
-    crawl that arrives as very few file splits is spread by ``page_id`` so parsing uses every
-    core.
+    Copies are collapsed before parsing (see :func:`collapse_copies`), so parsed rows need no
+    deduplication. A crawl that arrives as very few file splits is spread by ``page_id`` so
+    parsing uses every core.
     """
     spark = crawl_pages.sparkSession
-    pages = crawl_pages.select("page_id", "url", "html")
-    repeated = crawl_pages.groupBy("page_id").count().filter(F.col("count") > 1).select("page_id")
-    n_repeated = repeated.limit(MAX_BROADCAST_REPEATS + 1).count()
-    if n_repeated > MAX_BROADCAST_REPEATS:
-        pages = pages.dropDuplicates(["page_id"])
-    elif n_repeated > 0:
-        rep = F.broadcast(repeated)
-        once = pages.join(rep, "page_id", "left_anti")
-        collapsed = pages.join(rep, "page_id", "left_semi").dropDuplicates(["page_id"])
-        pages = once.unionByName(collapsed)
+    pages = collapse_copies(crawl_pages.select("page_id", "url", "html"))
     cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores, "page_id")

@@ -35,13 +35,14 @@ def validate_crawl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     is kept but not judged. Clean rows get their ``fetch_key`` and are unique per ``page_id``;
     quarantined rows carry a ``reason``.
     """
+    from storyloom.operators.extract import collapse_copies
+
     tagged = raw.withColumn("reason", _reason())
-    # Rows sharing a page_id are copies of one delivery, so one shuffle on page_id removes
-    # repeats; page text moves once, in the same pass that writes the clean table.
+    # Rows sharing a page_id are copies of one delivery: only repeated ids are collapsed, so
+    # the text of pages delivered once is written where it was read, without a shuffle.
+    usable = tagged.filter(F.col("reason").isNull()).drop("reason")
     clean = (
-        tagged.filter(F.col("reason").isNull())
-        .drop("reason")
-        .dropDuplicates(["page_id"])
+        collapse_copies(usable, "page_id")
         .withColumn("fetch_key", fetch_key(F.col("url")))
         .select(CLEAN_COLUMNS)
     )

@@ -94,3 +94,15 @@ def test_quota_reset_and_rerank_jobs_write_next_states(spark, mid_dir, scratch):
     assert got == sorted(map(tuple, quota_reset(spark, mid_dir).collect()))
     run_rerank(spark, mid_dir, scratch)
     assert read_table(spark, scratch, "stories").count() == read_table(spark, mid_dir, "stories").count()
+
+
+def test_collapse_copies_keeps_one_row_per_key_with_a_hot_group(spark):
+    from storyloom.operators.extract import collapse_copies
+
+    # Made-up pages: key 0 is delivered 500 times (a third of all rows), a few others twice.
+    rows = [(0, "hot")] * 500 + [(k, f"p{k}") for k in range(1, 901)] + [(k, f"p{k}") for k in range(1, 101)]
+    df = spark.createDataFrame(rows, "page_id long, html string").repartition(7)
+    out = collapse_copies(df)
+    got = sorted(map(tuple, out.collect()))
+    assert got == [(0, "hot")] + [(k, f"p{k}") for k in range(1, 901)]
+    assert sorted(map(tuple, collapse_copies(spark.createDataFrame([(1, "a")], "page_id long, html string")).collect())) == [(1, "a")]
