@@ -52,7 +52,13 @@ def archive_purge_user_stories(user_stories: DataFrame, expired: DataFrame) -> D
     )
 
 
-def key_clashes(stories: DataFrame, stories_archive: DataFrame, as_of: str, interval_num: int = 30, interval_type: str = "DAY") -> DataFrame:
+def key_clashes(
+    stories: DataFrame,
+    stories_archive: DataFrame,
+    as_of: str,
+    interval_num: int = 30,
+    interval_type: str = "DAY",
+) -> DataFrame:
     """Stories present both live and archived: whether all columns are equal (NULL equal to
     NULL) and whether the live row is expired."""
     a = stories_archive.select([F.col(c).alias(f"a_{c}") for c in STORY_COLUMNS])

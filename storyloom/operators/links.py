@@ -85,7 +85,8 @@ def home_links(home_pages: DataFrame) -> DataFrame:
     """
     parsed = run_parser(home_pages, "home")
     keep = [c for c in parsed.columns if c not in ("links", "parse_error")]
-    return parsed.select(*keep, F.posexplode(F.coalesce("links", F.array(F.lit(None).cast("string")))).alias("link_pos", "href"))
+    links = F.coalesce("links", F.array(F.lit(None).cast("string")))
+    return parsed.select(*keep, F.posexplode(links).alias("link_pos", "href"))
 
 
 def absolute_links(links: DataFrame) -> DataFrame:

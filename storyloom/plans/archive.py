@@ -80,7 +80,11 @@ class ArchiveRun:
 
 
 def run_archive(
-    spark: SparkSession, tables_dir: str, out_dir: str, settings: ArchiveSettings = ArchiveSettings(), run_id: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    settings: ArchiveSettings = ArchiveSettings(),
+    run_id: str | None = None,
 ) -> dict:
     """Run the archive job from ``tables_dir`` into ``out_dir``.
 

@@ -92,7 +92,8 @@ def user_story_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(is_live).alias("live"),
         F.count_if(is_arch).alias("archived"),
     )
-    return g.select("user_id", "total", "live", "archived", (F.col("total") - F.col("live") - F.col("archived")).alias("dangling"))
+    dangling = F.col("total") - F.col("live") - F.col("archived")
+    return g.select("user_id", "total", "live", "archived", dangling.alias("dangling"))
 
 
 def approx_source_readers(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
@@ -146,8 +147,13 @@ def orphan_user_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct user rows, live or archived, whose story exists in neither story table."""
     t = load(spark, tables_dir, "stories", "stories_archive", "user_stories", "user_stories_archive")
     ids = t["stories"].select("story_id").unionByName(t["stories_archive"].select("story_id"))
-    live = t["user_stories"].join(ids, "story_id", "left_anti").select("user_id", "story_id", F.lit(True).alias("l"), F.lit(False).alias("a"))
-    arch = t["user_stories_archive"].join(ids, "story_id", "left_anti").select("user_id", "story_id", F.lit(False).alias("l"), F.lit(True).alias("a"))
+    def orphans(rows: DataFrame, live: bool) -> DataFrame:
+        return rows.join(ids, "story_id", "left_anti").select(
+            "user_id", "story_id", F.lit(live).alias("l"), F.lit(not live).alias("a")
+        )
+
+    live = orphans(t["user_stories"], True)
+    arch = orphans(t["user_stories_archive"], False)
     return live.unionByName(arch).groupBy("user_id", "story_id").agg(
         F.bool_or("l").alias("in_live"), F.bool_or("a").alias("in_archive")
     )

@@ -7,8 +7,9 @@ The whole run, every due source and every link, is one DataFrame graph. Its shap
   ``k`` and may be broadcast;
 * home pages and article pages are looked up in the crawl by key, reading page text only for
   the pages chosen;
-* each distinct ``(source, page)`` is parsed once in Python workers, spread by page, never by
-  source, so a hot site does not land in one task;
+* each link's page is parsed in Python workers, the rows meeting their page text in a join
+  on ``page_id``, so parsing is spread by page, never by source, and a hot site does not land
+  in one task;
 * history deduplication is an anti-join on ``(source_id, link_key)``, which spreads a hot
   source's history over many tasks.
 """
@@ -35,6 +36,7 @@ from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.settings import RankSettings, ScanSettings
 from storyloom.session import broadcast_if, materialize, reliable_or_cached
 
+
 def source_absolute_links(home_pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Parse found home pages under their source's rules and complete the links.
 
@@ -350,7 +352,12 @@ class ScanRun:
         return upd.select(*cols, "inserted").unionByName(ins.select(*cols, "inserted"))
 
 
-def run_scan(tables: dict[str, DataFrame], out_dir: str, settings: ScanSettings = ScanSettings(), run_id: str | None = None) -> dict:
+def run_scan(
+    tables: dict[str, DataFrame],
+    out_dir: str,
+    settings: ScanSettings = ScanSettings(),
+    run_id: str | None = None,
+) -> dict:
     """Run a scan and write its results under ``out_dir``:
 
     * ``stories``: next full state after saving and the closing rerank; not written when the
@@ -470,7 +477,13 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def recent_links(spark: SparkSession, tables_dir: str, as_of: str = ScanSettings.as_of, stored_links_age: int = 25, retry_dead_links: bool = False) -> DataFrame:
+def recent_links(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = ScanSettings.as_of,
+    stored_links_age: int = 25,
+    retry_dead_links: bool = False,
+) -> DataFrame:
     """Link keys of each source's recent stories."""
     st = load(spark, tables_dir, "stories")["stories"]
     return L.recent_links(st, as_of, stored_links_age, retry_dead_links)

@@ -14,11 +14,12 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from storyloom.functions.links import fetch_key
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.plans.scan import ScanRun
-from storyloom.schemas import CRAWL_PAGES, STORY_COLUMNS
+from storyloom.schemas import CRAWL_PAGES, STORIES, STORY_COLUMNS
 from storyloom.settings import ScanSettings
 from storyloom.sources.tables import table_path, write_once
 from storyloom.streaming.common import stream_glob, work_dir
@@ -83,6 +84,8 @@ def stream_home_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_path = os.path.join(base, "stories")
     q = start_home_scan(spark, table_path(tables_dir, "crawl_pages"), tables_dir, out_path, os.path.join(base, "ckpt"))
     q.awaitTermination()
-    if _appended_so_far(spark, out_path) is None:
-        return spark.createDataFrame([], ScanRun(load(spark, tables_dir, *SCAN_TABLES)).new_stories.schema).select(OUTPUT_COLUMNS)
+    appended = _appended_so_far(spark, out_path)
+    if appended is None:
+        empty = StructType([StructField("scan_record_id", LongType())] + list(STORIES.fields))
+        return spark.createDataFrame([], empty).select(*OUTPUT_COLUMNS).withColumn("epoch", F.lit(None).cast("long"))
     return spark.read.parquet(out_path).select(*OUTPUT_COLUMNS, "epoch")
