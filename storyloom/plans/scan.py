@@ -138,12 +138,17 @@ class ScanRun:
     @cached_property
     def new_links(self) -> DataFrame:
         """``(scan_record_id, queue_order, source_id, link_pos, url)`` after deduplication.
-        With ``update_stories`` nothing is dropped and ``url`` is the unstripped link."""
+        With ``update_stories`` nothing is dropped and ``url`` is the unstripped link.
+        Computed once, as the statistics, the page lookups and the stories all start from it
+        and the history it is checked against is the largest input of the run."""
         if self.s.update_stories:
             out = self.entry_links.withColumn("url", F.col("link"))
         else:
             out = L.new_links(self.entry_links, self.recent)
-        return out.select("scan_record_id", "queue_order", "source_id", "link_pos", "url")
+        rows, self.n_new = materialize(
+            out.select("scan_record_id", "queue_order", "source_id", "link_pos", "url")
+        )
+        return rows
 
     @cached_property
     def limited_links(self) -> DataFrame:
@@ -164,7 +169,7 @@ class ScanRun:
         errors and stories all read it.
         """
         looked = L.lookup_pages(
-            self.limited_links, self.t["crawl_pages"], "url", keys_bound=self.n_links
+            self.limited_links, self.t["crawl_pages"], "url", keys_bound=self.n_new
         )
         empty = F.create_map().cast(self.rules.schema["rules"].dataType)
         todo = looked.join(F.broadcast(self.rules), "source_id", "left").withColumn(
