@@ -1,4 +1,4 @@
-"""Column functions for the run's reference time."""
+"""Column functions for the run's time (``as_of``) and cutoffs counted from it."""
 
 from __future__ import annotations
 

@@ -158,7 +158,8 @@ def archive_key_clashes(spark: SparkSession, tables_dir: str, as_of: str = Archi
     return A.key_clashes(t["stories"], t["stories_archive"], s.as_of, s.interval_num, s.interval_type)
 
 
-# -- reference SQL (DuckDB) for the default settings: as_of 2026-01-01 12:00:00, 30 days ----
+# -- the same results stated in DuckDB SQL, for the tests; default settings: as_of
+# 2026-01-01 12:00:00, 30 days.
 
 _EXPIRED_CTE = """expired AS (
     SELECT * FROM stories WHERE date_updated < TIMESTAMP '2025-12-02 00:00:00'

@@ -212,7 +212,7 @@ def link_error_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msgs.groupBy("scan_record_id", host.alias("host")).agg(F.count("*").alias("n_errors"))
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------------------
+# -- the same results stated in DuckDB SQL, for the tests -----------------------------------
 
 SITE_HOST_SQL = """SELECT source_id, base_url,
     regexp_replace(regexp_replace(base_url, '^(http://|https://)', ''), '/$', '') AS site_host

@@ -591,7 +591,8 @@ def scan_short_run(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     return _run(spark, tables_dir, link_limit=n).new_stories
 
 
-# -- reference SQL (DuckDB) for the default settings: as_of 2026-01-01 12:00:00, k 1000 -------
+# -- the same results stated in DuckDB SQL, for the tests; default settings: as_of
+# 2026-01-01 12:00:00, k 1000.
 
 _QUEUE_RESET_CTE = """q AS (
     SELECT scan_record_id, source_id, daily_scan_frequency,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-# Reference time used when a caller does not give one.
+# Run time used when a caller does not give one.
 DEFAULT_AS_OF = "2026-01-01 12:00:00"
 
 

@@ -85,7 +85,7 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "stories") -> D
     return df
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------------------
+# -- the same results stated in DuckDB SQL, for the tests -----------------------------------
 
 CRAWL_INGEST_SQL = """SELECT DISTINCT page_id, url, fetched_at, status, html,
     regexp_replace(split_part(url, '#', 1), '/$', '') AS fetch_key

@@ -1,4 +1,5 @@
-"""Helpers that run reference SQL in DuckDB over a folder of tables and compare results."""
+"""Helpers that run a query's SQL statement in DuckDB over a folder of tables and compare
+the rows with the Spark query's."""
 
 from __future__ import annotations
 

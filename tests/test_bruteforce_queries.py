@@ -1,4 +1,4 @@
-"""Queries without reference SQL against the sequential version, on the generated tables and
+"""Queries without an SQL statement of their result against the sequential version, on the generated tables and
 on the copy with NULLs, repeated rows and repeated keys."""
 
 import os

@@ -1,5 +1,6 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running that SQL, on
-the generated tables and on a small copy full of NULLs, repeated rows and repeated keys."""
+"""Every query that has an SQL statement of its result returns the same rows as DuckDB
+running that SQL, on the generated tables and on a small copy full of NULLs, repeated rows
+and repeated keys."""
 
 import os
 
@@ -8,7 +9,7 @@ import pytest
 from storyloom.plans import archive, extract, rank, reports, scan
 from storyloom.sources import crawl
 from tests.conftest import data_root
-from tests.reference import duck, rows_of_spark, rows_of_sql
+from tests.sqlcheck import duck, rows_of_spark, rows_of_sql
 
 CASES = {
     "table_scan": (crawl.table_scan, crawl.TABLE_SCAN_SQL),
@@ -55,7 +56,7 @@ def _dirs():
 
 @pytest.mark.parametrize("tables_dir", _dirs(), ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables_dir, name):
+def test_query_matches_its_sql(spark, tables_dir, name):
     fn, sql = CASES[name]
     got = rows_of_spark(fn(spark, tables_dir))
     want = rows_of_sql(duck(tables_dir), sql)
