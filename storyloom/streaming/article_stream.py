@@ -3,8 +3,11 @@
 The crawl is read as a file stream; sources and rules are static and joined to each
 micro-batch. Pages are parsed as they arrive and only the small parsed rows are deduplicated
 on ``(page_id, source_id)`` in the state store, so a page delivered twice is emitted once and
-page text is never shuffled. The Parquet sink and the checkpoint make the output exactly-once
-across restarts: a restarted query resumes from the last committed batch.
+page text is never shuffled. The state holds one key per page and source and has no
+watermark, because late deliveries must still be deduplicated; on a cluster it lives in the
+RocksDB state store (see ``storyloom.session.cluster_settings``). The Parquet sink and the
+checkpoint make the output exactly-once across restarts: a restarted query resumes from the
+last committed batch.
 """
 
 from __future__ import annotations
