@@ -34,7 +34,7 @@ from storyloom.operators.ranking import rerank
 from storyloom.operators.stories import finish_story_fields
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.settings import RankSettings, ScanSettings
-from storyloom.session import broadcast_if, materialize, reliable_or_cached
+from storyloom.session import broadcast_if, materialize
 
 
 def source_absolute_links(home_pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -540,7 +540,7 @@ def scan_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     computing the run's statistics."""
     run = _run(spark, tables_dir)
     start = time.time()
-    stats = reliable_or_cached(run.stats.join(run.errors, "scan_record_id"))
+    stats, _ = materialize(run.stats.join(run.errors, "scan_record_id"))
     elapsed_ms = (time.time() - start) * 1000.0
     return stats.select(
         "scan_record_id", "stories_found", "new_stories", "dead_links",

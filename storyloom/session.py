@@ -74,15 +74,6 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return path
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Unlike a cache, a reliable checkpoint survives the loss of the executors that computed it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``df`` once and return it with its row count.
 
@@ -104,11 +95,6 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.parquet(path), int(obs.get["rows"])
 
 
-def reliable_or_cached(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once (see :func:`materialize`)."""
-    return materialize(df)[0]
-
-
 def broadcast_if(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when its known row count is within ``max_rows``."""
     return F.broadcast(df) if n_rows <= max_rows else df
