@@ -8,6 +8,8 @@ shuffled except for pages that are parsed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from storyloom.functions.dates import day_cutoff
 from storyloom.functions.links import absolute_link, fetch_key, link_key, strip_one_slash
 from storyloom.operators.extract import run_parser
 
-# Requests whose keys are shipped to every scan task of the crawl.
+# Requested keys shipped to every scan task of the crawl in one lookup pass.
 MAX_BROADCAST_KEYS = 2_000_000
+# Lookup passes over the crawl before the joins fall back to shuffles.
+MAX_LOOKUP_PASSES = 4
 
 
 def lookup_pages(
@@ -30,33 +34,47 @@ def lookup_pages(
     ``page_id`` among pages whose URL, without fragment and one trailing slash, equals the
     requested URL's (case-sensitive). Adds ``page_id`` (and ``html``), NULL on a miss.
 
-    The crawl is read twice, narrowly: ``(page_id, url)`` to choose pages for the requested
-    keys, then ``(page_id, html)`` for the chosen pages only. The requested keys are counted
-    first; when they fit ``MAX_BROADCAST_KEYS`` they and the chosen pages (at most one per
-    key) are broadcast, so the crawl is filtered where it is read and never shuffled whole.
-    Callers pass requests that are cheap to recompute or already materialised, or a proven
-    ``keys_bound`` (such as the run's entry limit), which skips the count.
+    The crawl is read narrowly: ``(page_id, url)`` to choose pages for the requested keys,
+    then ``(page_id, html)`` for the chosen pages only, each filtered by broadcast keys where
+    it is read, so page text is never shuffled whole. The keys are counted first, unless the
+    caller gives a proven ``keys_bound`` (such as the run's link count). Keys beyond one
+    broadcast are split by hash into up to ``MAX_LOOKUP_PASSES`` buckets, one pass over the
+    crawl each; only beyond that do the joins fall back to shuffles.
     """
     req = requests.withColumn("_fk", fetch_key(F.col(url_col)))
     keys = req.select("_fk").filter(F.col("_fk").isNotNull()).distinct()
     if keys_bound is not None and keys_bound <= MAX_BROADCAST_KEYS:
-        small = True
+        n_buckets = 1
     else:
-        small = keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
-    keys_j = F.broadcast(keys) if small else keys
-    index = crawl_pages.select("page_id", fetch_key(F.col("url")).alias("_fk")).join(
-        keys_j, "_fk", "left_semi"
-    )
-    chosen = index.groupBy("_fk").agg(F.max("page_id").alias("page_id"))
-    chosen_j = F.broadcast(chosen) if small else chosen
-    out = req.join(chosen_j, "_fk", "left").drop("_fk")
+        n_keys = keys.count()
+        n_buckets = max(1, -(-n_keys // MAX_BROADCAST_KEYS))
+    index = crawl_pages.select("page_id", fetch_key(F.col("url")).alias("_fk"))
+    texts = crawl_pages.select("page_id", "html")
+    if n_buckets > MAX_LOOKUP_PASSES:
+        chosen = index.join(keys, "_fk", "left_semi").groupBy("_fk").agg(F.max("page_id").alias("page_id"))
+        out = req.join(chosen, "_fk", "left").drop("_fk")
+        if not with_html:
+            return out
+        html = texts.join(chosen.select("page_id"), "page_id", "left_semi").dropDuplicates(["page_id"])
+        return out.join(html, "page_id", "left")
+    chosen_parts, html_parts = [], []
+    bucket = F.pmod(F.xxhash64("_fk"), F.lit(n_buckets))
+    for b in range(n_buckets):
+        kb = keys if n_buckets == 1 else keys.filter(bucket == b)
+        # At most one page per key, so the chosen ids fit a broadcast as the keys do.
+        part = F.broadcast(
+            index.join(F.broadcast(kb), "_fk", "left_semi")
+            .groupBy("_fk")
+            .agg(F.max("page_id").alias("page_id"))
+        )
+        chosen_parts.append(part)
+        html_parts.append(texts.join(part.select("page_id"), "page_id", "left_semi"))
+    chosen = reduce(DataFrame.unionByName, chosen_parts)
+    chosen = F.broadcast(chosen) if n_buckets == 1 else chosen
+    out = req.join(chosen, "_fk", "left").drop("_fk")
     if not with_html:
         return out
-    html = (
-        crawl_pages.select("page_id", "html")
-        .join(chosen_j.select("page_id"), "page_id", "left_semi")
-        .dropDuplicates(["page_id"])
-    )
+    html = reduce(DataFrame.unionByName, html_parts).dropDuplicates(["page_id"])
     return out.join(html, "page_id", "left")
 
 

@@ -106,3 +106,21 @@ def test_collapse_copies_keeps_one_row_per_key_with_a_hot_group(spark):
     got = sorted(map(tuple, out.collect()))
     assert got == [(0, "hot")] + [(k, f"p{k}") for k in range(1, 901)]
     assert sorted(map(tuple, collapse_copies(spark.createDataFrame([(1, "a")], "page_id long, html string")).collect())) == [(1, "a")]
+
+
+def test_page_lookups_agree_across_broadcast_buckets_and_shuffles(spark, mid_dir, monkeypatch):
+    from storyloom.operators import links as L
+    from storyloom.plans import scan
+
+    def run():
+        return (
+            sorted(map(tuple, scan.page_lookup(spark, mid_dir).collect()), key=str),
+            sorted(map(tuple, scan.crawl_coverage(spark, mid_dir).collect())),
+        )
+
+    base = run()
+    monkeypatch.setattr(L, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(L, "MAX_LOOKUP_PASSES", 1000)
+    assert run() == base  # several lookup passes, one per bucket of keys
+    monkeypatch.setattr(L, "MAX_LOOKUP_PASSES", 1)
+    assert run() == base  # shuffle joins
