@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyloom.functions.links import link_key, site_host as _site_host, source_host
+from storyloom.functions.dates import ts_literal
+from storyloom.functions.links import fetch_key, link_key, source_host, url_host
+from storyloom.functions.links import site_host as _site_host
 from storyloom.operators.queue import is_active
 from storyloom.plans.common import load
 from storyloom.schemas import STORY_COLUMNS
@@ -169,9 +171,6 @@ def crawl_freshness(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-
     The grouping is a partial aggregation, so a hot site's pages are counted where they are
     read.
     """
-    from storyloom.functions.dates import ts_literal
-    from storyloom.functions.links import fetch_key, url_host
-
     t = load(spark, tables_dir, "news_sources", "crawl_pages")
     pages = (
         t["crawl_pages"].select("page_id", "url", "fetched_at").dropDuplicates(["page_id"])

@@ -3,11 +3,15 @@ deliveries and set unusable rows aside with a reason."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyloom.functions.links import fetch_key
+from storyloom.operators.extract import collapse_copies
 from storyloom.schemas import CRAWL_PAGES
+from storyloom.sources.tables import read_table, table_path, write_once
 
 CLEAN_COLUMNS = [f.name for f in CRAWL_PAGES.fields] + ["fetch_key"]
 
@@ -35,8 +39,6 @@ def validate_crawl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     is kept but not judged. Clean rows get their ``fetch_key`` and are unique per ``page_id``;
     quarantined rows carry a ``reason``.
     """
-    from storyloom.operators.extract import collapse_copies
-
     tagged = raw.withColumn("reason", _reason())
     # Rows sharing a page_id are copies of one delivery: only repeated ids are collapsed, so
     # the text of pages delivered once is written where it was read, without a shuffle.
@@ -52,10 +54,6 @@ def validate_crawl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_crawl(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, str]:
     """Read raw crawl files, write the clean pages and the quarantined rows under ``out_dir``."""
-    import os
-
-    from storyloom.sources.tables import write_once
-
     clean, quarantine = validate_crawl(read_crawl(spark, raw_path))
     clean_path = os.path.join(out_dir, "crawl_pages_clean.parquet")
     q_path = os.path.join(out_dir, "crawl_pages_quarantine.parquet")
@@ -66,16 +64,12 @@ def ingest_crawl(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str,
 
 def crawl_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean crawl pages of ``<tables_dir>/crawl_pages.parquet``."""
-    from storyloom.sources.tables import table_path
-
     clean, _ = validate_crawl(read_crawl(spark, table_path(tables_dir, "crawl_pages")))
     return clean
 
 
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "stories") -> DataFrame:
     """Any of the scraper's tables read as typed rows under its declared schema."""
-    from storyloom.sources.tables import read_table
-
     df = read_table(spark, tables_dir, name)
     if name in ("stories", "stories_archive"):
         return df.select(
