@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storyloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, pack_blocks, read_blocks
 from storyloom.llm.components import components
-from storyloom.llm.repeats import _bucket, _dealt, _mixed, _word_values, shared_names, word_bounds
+from storyloom.llm.repeats import bucket_of, dealt, mixed, word_values, shared_names, word_bounds
 from storyloom.session import materialize
 
 #: Distinct sets that are compared in one task; larger clusters are split and compared part by part.
@@ -31,13 +31,13 @@ class Sets:
     def __init__(self, block: Block, words: int):
         starts, ends = word_bounds(block)
         data = np.frombuffer(block.body, np.uint8)
-        word = _word_values(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+        word = word_values(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
         doc = np.searchsorted(block.ends, starts, side="right")
         count = np.bincount(doc, minlength=len(block.ids))
         value = word.copy()
         for i in range(1, words):
             # The last words of a text start no shingle, unless the whole text is shorter.
-            value = _mixed(value * np.uint64(0x9E3779B97F4A7C15))
+            value = mixed(value * np.uint64(0x9E3779B97F4A7C15))
             value[:-i] += np.where(doc[i:] == doc[:-i], word[i:], np.uint64(0))
         place = np.arange(len(doc)) - (np.cumsum(count) - count)[doc]
         whole = (place <= count[doc] - words) | ((count[doc] < words) & (place == 0))
@@ -81,11 +81,11 @@ def part_names(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         slot = first[sets.docs] + (sets.values % parts[sets.docs].astype(np.uint64)).astype(np.int64)
         held = np.bincount(slot, minlength=len(doc))
         content = np.zeros(len(doc), np.uint64)
-        np.add.at(content, slot, _mixed(sets.values))
+        np.add.at(content, slot, mixed(sets.values))
         weak = np.bincount(doc, weights=held < STRONG, minlength=len(parts))
         sent = (held >= STRONG) | (weak > spare)[doc]
         place = (np.arange(len(doc)) - first[doc]).astype(np.uint64) + (level[doc].astype(np.uint64) << np.uint64(40))
-        names.append(_mixed(_mixed(content + place * np.uint64(0x9E3779B97F4A7C15)))[sent])
+        names.append(mixed(mixed(content + place * np.uint64(0x9E3779B97F4A7C15)))[sent])
         docs.append(doc[sent])
     return np.concatenate(names), np.concatenate(docs)
 
@@ -153,7 +153,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, row in read_blocks(batch):
-                met = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(x, np.uint32) for x in batch.column(4)[row].as_py() or []]])
+                met = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(x, np.uint32) for x in batch.column(5)[row].as_py() or []]])
                 yield _described(block, Sets(block, words), met, percent)
 
     kinds = "doc_id long, n_shingles long, digest binary, names binary, shingles binary"
@@ -198,7 +198,7 @@ def _described(block: Block, sets: Sets, met: np.ndarray, percent: int) -> pa.Re
     again = names[order][1:] == names[order][:-1]
     chosen = np.isin(names.astype(np.uint32), met)
     chosen[order[1:][again]] = chosen[order[:-1][again]] = True
-    may_link = {d: names[chosen][i] for d, i in _dealt(docs[chosen])}
+    may_link = {d: names[chosen][i] for d, i in dealt(docs[chosen])}
     digests, sent, shingles, seen = [], [], [], set()
     for doc, number in enumerate(block.ids.tolist()):
         values = sets.of(doc)
@@ -229,7 +229,7 @@ def _clusters(named: DataFrame, buckets: int) -> DataFrame:
             first = docs[new][np.cumsum(new) - 1]
             pairs = np.unique(np.stack([docs, first], axis=1)[~new], axis=0)
             names, docs = names[new], docs[new]
-            parts = list(_dealt(_bucket(names, buckets)))
+            parts = list(dealt(bucket_of(names, buckets)))
             yield pa.RecordBatch.from_pydict(
                 {
                     "bucket": pa.array([b for b, _ in parts] + [0] * bool(len(pairs)), pa.int32()),

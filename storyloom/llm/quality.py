@@ -7,13 +7,15 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyloom.session import materialize
+
 #: Classes of ASCII characters other than letters; letters and all other characters are one more.
 WHITE_SPACE, SYMBOLS, DIGITS = r"[\x20\x09-\x0D]+", r"[#*$%&|<>]+", r"[0-9]+"
 _NOT_LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Common words compared for each language, and languages with a reference of their own; the
 #: rest are compared with all documents together.
-COMMON_WORDS = 16
+COMMON_WORDS = 8
 MOST_LANGUAGES = 100
 
 #: Words that the search for common words keeps count of; it can miss a word only if it makes up
@@ -100,7 +102,7 @@ def language_references(counted: DataFrame, lang_col: str) -> dict[str | None, t
     """
     lang = F.col(lang_col).cast("string").alias("lang")
     sums = F.array(*[F.sum(F.col("char_classes")[i]) for i in range(5)])
-    classes = counted.groupBy(lang).agg(F.sum("n_words").alias("n"), sums.alias("classes"))
+    classes, _ = materialize(counted.groupBy(lang).agg(F.sum("n_words").alias("n"), sums.alias("classes")))
     total = classes.agg(F.sum("n"), F.array(*[F.sum(F.col("classes")[i]) for i in range(5)])).first()
     largest = classes.where("lang is not null and n > 0").orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
     named = F.when(lang.isin([r.lang for r in largest]), lang).alias("lang")
@@ -134,15 +136,23 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         _literal(references[None][i], kind),
     )
     judged = with_repeated_words(counted).withColumn("n_dup_lines", duplicate_lines(F.col(text_col).cast("string")))
-    judged = judged.withColumns(
+    judged = judged.withColumn("_common", word_histogram(F.col("words"), pick(0, "string"))).withColumns(
         {
             "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
             "char_distance": js_distance(shares(F.col("char_classes")), pick(2, "double")),
-            "word_distance": js_distance(shares(word_histogram(F.col("words"), pick(0, "string"))), pick(1, "double")),
+            "word_distance": js_distance(shares(F.col("_common")), pick(1, "double")),
         }
     )
     far = (F.col("n_words") >= LEAST_WORDS) & ((F.col("char_distance") > MOST_CHAR_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("words", "char_classes")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("words", "char_classes", "_common")
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their own columns."""
+    # A filter would move below the columns that it reads and work them out again for each use.
+    kept = F.explode(F.filter(F.array("kept"), lambda x: x))
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    return judge_quality(docs.select("*", row), text_col, lang_col).select("row", kept).select("row.*")
 
 
 def _literal(values: list, kind: str) -> Column:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, expand, pack_blocks, read_blocks, squeeze
+from storyloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, apply_to_blocks, expand, pack_blocks, read_blocks, squeeze
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -48,13 +48,13 @@ Resolve = Callable[[np.ndarray, list[bytes], int], tuple[np.ndarray, np.ndarray,
 COMPARED_BYTES = 4 << 20
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX
     return x ^ (x >> np.uint64(32))
 
 
-def _byte_values() -> np.ndarray:
-    return _mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
+def byte_values() -> np.ndarray:
+    return mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
 
 
 def sliding_hash(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,7 +72,7 @@ def sliding_hash(values: np.ndarray, width: int) -> np.ndarray:
                 out = out[:n] * np.uint64(power) + part[done : done + n]
             done += size
         if size * 2 > width:
-            return _mixed(out[: len(values) - width + 1])
+            return mixed(out[: len(values) - width + 1])
         part = part[:-size] * np.uint64(power) + part[size:]
         power = power * power % 2**64
         size *= 2
@@ -94,15 +94,15 @@ def word_bounds(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.sort(np.concatenate([spaces, block.ends[full]]))
 
 
-def _word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = np.full(len(data), _ODD, np.uint64)
     powers[:1] = 1
     np.cumprod(powers, out=powers)
     back = np.full(len(data), pow(int(_ODD), -1, 2**64), np.uint64)
     back[:1] = 1
     np.cumprod(back, out=back)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * powers)])
-    return _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(byte_values()[data] * powers)])
+    return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
 def stretches(block: Block, of: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,10 +110,10 @@ def stretches(block: Block, of: Windows) -> tuple[np.ndarray, np.ndarray, np.nda
     data = np.frombuffer(block.body, np.uint8)
     if of.words:
         starts, ends = word_bounds(block)
-        values = _word_values(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+        values = word_values(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
     else:
         starts, ends = np.arange(len(data)), None
-        values = _byte_values()[data]
+        values = byte_values()[data]
     if len(values) < of.width:
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, none
@@ -123,10 +123,10 @@ def stretches(block: Block, of: Windows) -> tuple[np.ndarray, np.ndarray, np.nda
     same = (names[1:] == names[:-1]) & whole[1:] & whole[:-1]
     begin = np.flatnonzero(whole & ~np.concatenate([[False], same]))
     last = np.flatnonzero(whole & ~np.concatenate([same, [False]])) + of.width - 1
-    return _mixed(names[begin] * _ODD), doc[begin], starts[begin], last + 1 if ends is None else ends[last]
+    return mixed(names[begin] * _ODD), doc[begin], starts[begin], last + 1 if ends is None else ends[last]
 
 
-def _dealt(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def dealt(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket with the indexes of its members."""
     order = np.argsort(buckets, kind="stable")
     cuts = np.flatnonzero(np.diff(buckets[order])) + 1
@@ -134,7 +134,7 @@ def _dealt(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(buckets[part[0]]), part
 
 
-def _bucket(names: np.ndarray, n: int) -> np.ndarray:
+def bucket_of(names: np.ndarray, n: int) -> np.ndarray:
     return ((names >> np.uint64(32)) % np.uint64(n)).astype(np.int64)
 
 
@@ -149,7 +149,7 @@ def shared_names(blocks: DataFrame, names_of: Callable[[Block], np.ndarray], buc
         for batch in batches:
             for block, _ in read_blocks(batch):
                 names = names_of(block)
-                parts = list(_dealt(_bucket(names, buckets)))
+                parts = list(dealt(bucket_of(names, buckets)))
                 low = names.astype(np.uint32)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -168,7 +168,7 @@ def shared_names(blocks: DataFrame, names_of: Callable[[Block], np.ndarray], buc
         shared = np.zeros(len(names), bool)
         shared[order[1:][again]] = shared[order[:-1][again]] = True
         names, sender = names[shared], sender[shared]
-        parts = list(_dealt(sender))
+        parts = list(dealt(sender))
         number = table["block"].to_pylist()
         return pa.table(
             {
@@ -194,7 +194,7 @@ def find_repeats(blocks: DataFrame, of: Windows, resolve: Resolve) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, row in read_blocks(batch):
-                met = [np.frombuffer(x, np.uint32) for x in batch.column(4)[row].as_py() or []]
+                met = [np.frombuffer(x, np.uint32) for x in batch.column(5)[row].as_py() or []]
                 yield _contexts(block, np.concatenate([np.zeros(0, np.uint32), *met]), of, buckets)
 
     def meet(table: pa.Table) -> pa.Table:
@@ -226,7 +226,7 @@ def _contexts(block: Block, met: np.ndarray, of: Windows, buckets: int) -> pa.Re
             fresh.append(i)
     fresh_ = np.array(fresh, np.int64)
     rows: dict[str, list] = {k: [] for k in ("bucket", "block", "names", "ids", "starts", "sizes", "body", "spans")}
-    for bucket, part in _dealt(_bucket(names[fresh_], buckets)):
+    for bucket, part in dealt(bucket_of(names[fresh_], buckets)):
         at = fresh_[part]
         pieces = [body[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
         message = names[at], ids[doc[at]], starts[at].astype(np.int64), (ends - starts)[at].astype(np.int32)
@@ -260,7 +260,7 @@ def _resolved(table: pa.Table, resolve: Resolve, width: int) -> pa.Table:
             group = group[np.argsort(doc[group], kind="stable")]
             which, begin, end = resolve(doc[group], [texts[i] for i in group.tolist()], width)
             at = group[which]
-            _answer(answers, sender[at], start[at] + begin, start[at] + end)
+            answer(answers, sender[at], start[at] + begin, start[at] + end)
     return pa.table(
         {
             "block": pa.array(list(answers), pa.int64()),
@@ -269,9 +269,9 @@ def _resolved(table: pa.Table, resolve: Resolve, width: int) -> pa.Table:
     )
 
 
-def _answer(answers: dict[int, list[np.ndarray]], blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+def answer(answers: dict[int, list[np.ndarray]], blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
     spans = np.stack([starts, ends], axis=1)
-    for block, part in _dealt(blocks):
+    for block, part in dealt(blocks):
         answers.setdefault(block, []).append(spans[part].ravel())
 
 
@@ -304,7 +304,7 @@ def _compared(name: np.ndarray, doc: np.ndarray, texts: list[bytes], answers: di
         yield np.array(chosen)
     if copies:
         at = np.array(copies)
-        _answer(answers, sender[at], start[at], start[at] + np.array([len(texts[i]) for i in copies]))
+        answer(answers, sender[at], start[at], start[at] + np.array([len(texts[i]) for i in copies]))
 
 
 def covered_bytes(size: int, packed: list[bytes] | None) -> np.ndarray:
@@ -317,18 +317,14 @@ def covered_bytes(size: int, packed: list[bytes] | None) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def cut_repeats(docs: DataFrame, id_col: str, text_col: str, of: Windows, resolve: Resolve, cut: Callable, schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, id_col: str, text_col: str, of: Windows, resolve: Resolve, cut: Callable, schema: str, block_bytes: int = BLOCK_BYTES, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Apply ``cut(block, covered)`` to every block of ``docs``, where ``covered`` marks the bytes
     of windows that an earlier document has; it returns the columns of ``schema``."""
-    blocks = pack_blocks(docs, id_col, text_col, of.words, block_bytes)
-    found = find_repeats(blocks, of, resolve)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, row in read_blocks(batch):
-                yield cut(block, covered_bytes(len(block.body), batch.column(4)[row].as_py()))
-
-    return blocks.join(found, "block", "left").mapInArrow(finish, schema)
+    blocks = pack_blocks(docs, id_col, text_col, of.words, block_bytes, carry)
+    finish = lambda block, spans: cut(block, covered_bytes(len(block.body), spans))
+    return apply_to_blocks(blocks, find_repeats(blocks, of, resolve), finish, schema, docs, carry)
 
 
 def known_ids(ids: np.ndarray) -> pa.Array:

@@ -44,8 +44,11 @@ def earlier_matches(docs: np.ndarray, texts: list[bytes], length: int) -> tuple[
     return text[begin], within[begin], within[last] + length
 
 
-def _cut(block: Block, covered: np.ndarray) -> pa.RecordBatch:
+def _cut(block: Block, covered: np.ndarray, characters: bool) -> pa.RecordBatch:
     data = np.frombuffer(block.body, np.uint8)
+    if characters and len(data):
+        leads = np.flatnonzero(data & 0xC0 != 0x80)
+        covered = np.repeat(np.logical_and.reduceat(covered, leads), np.diff(leads, append=len(data)))
     first = np.zeros(len(data) + 1, bool)
     first[block.ends - block.sizes] = True
     first = first[:-1]
@@ -62,18 +65,19 @@ def _cut(block: Block, covered: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def remove_copied_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_copied_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, characters: bool = False, block_bytes: int = BLOCK_BYTES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a document with a smaller id.
 
     Texts are compared as UTF-8; overlapping matches count, and all are judged on the input.
     Returns a row per input row: ``doc_id``, ``n_bytes``, ``kept`` (the remaining bytes, which
-    may end inside a character) and ``removed`` (maximal spans as byte offsets). A NULL text is
+    may end inside a character, unless ``characters`` keeps those whole), ``removed`` (maximal
+    spans as byte offsets) and the columns of ``carry`` in the struct ``row``. A NULL text is
     empty; a document without an id counts as later than all others; documents of one id leave
     each other alone.
     """
     of = Windows(length, min(PIECE_BYTES, length), words=False)
     schema = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
-    return cut_repeats(docs, id_col, text_col, of, earlier_matches, _cut, schema, block_bytes)
+    return cut_repeats(docs, id_col, text_col, of, earlier_matches, lambda block, covered: _cut(block, covered, characters), schema, block_bytes, carry)
 
 
 def copied_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
