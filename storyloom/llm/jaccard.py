@@ -156,9 +156,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 met = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(x, np.uint32) for x in batch.column(5)[row].as_py() or []]])
                 yield _described(block, Sets(block, words), met, percent)
 
-    kinds = "doc_id long, n_shingles long, digest binary, names binary, shingles binary"
+    kinds = "doc_id long, n_shingles long, first long, digest binary, names binary, shingles binary"
     found = materialize(blocks.join(shared, "block", "left").mapInArrow(describe, kinds))[0]
-    leaders = found.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("leader"))
+    leaders = found.where("digest is not null").groupBy("digest").agg(F.min("first").alias("leader"))
     near = _clusters(found.where("names is not null").select("doc_id", "names"), buckets)
     clusters = near.groupBy("root").count().withColumn("parts", F.ceil((F.col("count") + 1) / COMPARED_SETS).cast("int"))
     placed = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()).join(clusters, "root")
@@ -185,7 +185,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = sets.select("*", bucket).groupBy("bucket").applyInArrow(compare, "a long, b long")
     linked = components(links)
     leaders = leaders.join(linked, leaders.leader == linked.node, "left").select("digest", F.coalesce("root", "leader").alias("component"))
-    return found.select("doc_id", "n_shingles", "digest").join(leaders, "digest", "left").select(
+    # Copies look up the first of their block, and only these their digest: no digest has many rows.
+    firsts = found.where("doc_id = first").select("first", "digest").distinct().join(leaders, "digest").select("first", "component")
+    return found.select("doc_id", "n_shingles", "first").join(firsts, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
@@ -199,19 +201,18 @@ def _described(block: Block, sets: Sets, met: np.ndarray, percent: int) -> pa.Re
     chosen = np.isin(names.astype(np.uint32), met)
     chosen[order[1:][again]] = chosen[order[:-1][again]] = True
     may_link = {d: names[chosen][i] for d, i in dealt(docs[chosen])}
-    digests, sent, shingles, seen = [], [], [], set()
+    digests, sent, shingles, firsts, leader = [], [], [], [], {}
     for doc, number in enumerate(block.ids.tolist()):
         values = sets.of(doc)
         digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) and number != NO_ID else None
-        first = digest is not None and doc in may_link and digest not in seen
-        if first:
-            seen.add(digest)
+        first = digest is not None and doc in may_link and digest not in leader
+        firsts.append(leader.setdefault(digest, number) if digest else None)
         digests.append(digest)
         sent.append(may_link[doc].tobytes() if first else None)
         shingles.append(values.tobytes() if first else None)
     ids = pa.array(block.ids, pa.int64(), mask=block.ids == NO_ID)
     binary = [pa.array(x, pa.binary()) for x in (digests, sent, shingles)]
-    return pa.RecordBatch.from_arrays([ids, pa.array(sets.sizes.astype(np.int64)), *binary], ["doc_id", "n_shingles", "digest", "names", "shingles"])
+    return pa.RecordBatch.from_arrays([ids, pa.array(sets.sizes.astype(np.int64)), pa.array(firsts, pa.int64()), *binary], ["doc_id", "n_shingles", "first", "digest", "names", "shingles"])
 
 
 def _clusters(named: DataFrame, buckets: int) -> DataFrame:
