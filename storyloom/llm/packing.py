@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from storyloom.llm.bpe import SPLIT
 from storyloom.session import ship_package
 
 #: Context sizes to which documents are routed; all are powers of two.
@@ -24,37 +25,43 @@ TIERS = (128, 256, 512, 1024)
 WAITING = 2_000
 
 #: Text parts whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 
 
 class Encoder:
-    """Encodes texts with a tokenizer, each distinct part once.
+    """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Byte-level tokenizers split at a space before other text, so what stands between two such
-    places is encoded alike in every text.
+    Such tokenizers split texts into words first, always at a space before other text; what
+    stands between two such places is looked up whole.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.split = regex.compile(SPLIT)
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.words.clear()
         parts = []
         for text in texts:
             found = regex.split(r"(?<!\s) | (?!\s)", text) if regex.search(r"\s \s", text) else text.split(" ")
             parts.append([found[0], *[" " + p for p in found[1:]]])
-        new = list({p for found in parts for p in found if p not in self.known})
+        fresh = {p: self.split.findall(p) for found in parts for p in found if p not in self.known}
+        new = list({w for words in fresh.values() for w in words if w not in self.words})
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for part, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(ids.ids, "<u4").tobytes()
+            for word, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.words[word] = np.array(ids.ids, "<u4").tobytes()
+        for part, words in fresh.items():
+            self.known[part] = b"".join([self.words[w] for w in words])
         return [b"".join([self.known[p] for p in found]) for found in parts]
 
 
