@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from storyloom.session import materialize
 #: Distinct sets that are compared in one task; larger clusters are split and compared part by part.
 COMPARED_SETS = 2_048
 
-#: Parts with fewer shingles than this can agree by chance.
-STRONG = 3
+#: One spare part is added for so many shingles in which similar sets may differ.
+SPARE = 4
 
 #: Documents in a leaf of a signature tree, and 64-bit words of a signature.
 LEAF, SIGNATURE = 16, 16
@@ -62,19 +63,31 @@ def levels(most: int, percent: int) -> np.ndarray:
     return np.array([*starts, starts[-1] * 100 // percent + 1, starts[-1] * 10_000 // percent**2 + 3])
 
 
-def part_names(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of parts of each set, and their documents: similar sets have at least one in common.
+class Parts(NamedTuple):
+    """Parts of the sets of a block, each with its document and one of the two levels it is named for."""
 
-    Two sets of ``percent`` similarity differ in a limited number of shingles. Dealt by hash into
-    more parts than that, some parts must be equal. There are so many that one of these has
-    ``STRONG`` shingles or more, unless both sets have many weak parts; then these count too.
+    names: np.ndarray
+    docs: np.ndarray
+    side: np.ndarray
+    strong: np.ndarray
+    #: For each level and document, how many of its parts a similar set has at least.
+    needed: np.ndarray
+
+
+def named_parts(sets: Sets, percent: int) -> Parts:
+    """Parts of each set by hash, named so that equal parts of sets of similar size have one name.
+
+    Two sets of ``percent`` similarity differ in a limited number of shingles, each of which
+    changes one part. As every set has more parts than that, some parts must be equal: one more
+    than the ``spare`` ones. The fullest of these has ``spare`` others below it in both sets, so
+    it is among the ``strong`` parts of both. Empty parts count as equal without being named.
     """
     starts = levels(int(sets.sizes.max(initial=0)), percent)
     own = np.searchsorted(starts, sets.sizes, side="right") - 1
-    names, docs = [], []
-    for level in (own, own + 1):
+    found = []
+    for side, level in enumerate((own, own + 1)):
         differ = 2 * (starts[level + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = np.where(differ > 0, differ // 12 + 1, 0)
+        spare = np.where(differ > 0, differ // SPARE + 1, 0)
         parts = np.where(sets.sizes > 0, differ + 1 + spare, 0)
         first = np.cumsum(parts) - parts
         doc = np.repeat(np.arange(len(parts)), parts)
@@ -82,12 +95,15 @@ def part_names(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         held = np.bincount(slot, minlength=len(doc))
         content = np.zeros(len(doc), np.uint64)
         np.add.at(content, slot, mixed(sets.values))
-        weak = np.bincount(doc, weights=held < STRONG, minlength=len(parts))
-        sent = (held >= STRONG) | (weak > spare)[doc]
+        strong = np.zeros(len(doc), bool)
+        strong[np.lexsort((held, doc))] = np.arange(len(doc)) - first[doc] >= spare[doc]
+        sent = (held > 0) | strong
         place = (np.arange(len(doc)) - first[doc]).astype(np.uint64) + (level[doc].astype(np.uint64) << np.uint64(40))
-        names.append(mixed(mixed(content + place * np.uint64(0x9E3779B97F4A7C15)))[sent])
-        docs.append(doc[sent])
-    return np.concatenate(names), np.concatenate(docs)
+        names = mixed(mixed(content + place * np.uint64(0x9E3779B97F4A7C15)))
+        needed = spare + 1 - np.bincount(doc[~sent], minlength=len(parts))
+        found.append((names[sent], doc[sent], np.full(int(sent.sum()), side), strong[sent], needed))
+    *columns, needed = zip(*found, strict=True)
+    return Parts(*[np.concatenate(c) for c in columns], np.stack(needed))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -148,7 +164,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     lower = docs.select(F.col(id_col).alias("id"), F.translate(F.col(text_col).cast("string"), upper, upper.lower()).alias("text"))
     blocks = pack_blocks(lower, "id", "text", words=True, block_bytes=block_bytes)
-    shared = shared_names(blocks, lambda b: np.unique(part_names(Sets(b, words), percent)[0]), buckets)
+    shared = shared_names(blocks, lambda b: np.unique(named_parts(Sets(b, words), percent).names), buckets)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,11 +211,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _described(block: Block, sets: Sets, met: np.ndarray, percent: int) -> pa.RecordBatch:
     """Every document's size and digest; of those that may have links, one of each distinct set
     with its shingles and the names by which it may find others."""
-    names, docs = part_names(sets, percent)
+    names, docs, side, strong, needed = named_parts(sets, percent)
     order = np.argsort(names, kind="stable")
     again = names[order][1:] == names[order][:-1]
     chosen = np.isin(names.astype(np.uint32), met)
     chosen[order[1:][again]] = chosen[order[:-1][again]] = True
+    # A set with fewer parts met elsewhere than any similar set would share has no links.
+    count = np.zeros(needed.shape, np.int64)
+    np.add.at(count, (side[chosen], docs[chosen]), 1)
+    chosen &= strong & (count >= needed)[side, docs]
     may_link = {d: names[chosen][i] for d, i in dealt(docs[chosen])}
     digests, sent, shingles, firsts, leader = [], [], [], [], {}
     for doc, number in enumerate(block.ids.tolist()):

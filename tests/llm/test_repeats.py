@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import numpy as np
 import pytest
 
-from storyloom.llm.jaccard import similar_documents
+from storyloom.llm.jaccard import named_parts, similar_documents
 from storyloom.llm.lines import remove_similar_lines, within_edits
 from storyloom.llm.passages import remove_copied_passages
 from storyloom.llm.substrings import remove_copied_substrings
@@ -134,3 +137,27 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for apply in (remove_copied_substrings, remove_copied_passages, remove_similar_lines, similar_documents):
         assert apply(empty).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_enough_parts(percent):
+    """Sets at the edge of similarity have a strong part in common, and as many as each needs."""
+    draw = np.random.default_rng(5)
+    for size in [*range(1, 40), 100, 333, 2_000]:
+        values = np.unique(draw.integers(0, 2**63, 3 * size).astype(np.uint64))
+        draw.shuffle(values)
+        differ = 2 * size * (100 - percent) // (100 + percent)
+        out = differ // 2
+        pair = [np.sort(values[:size]), np.sort(values[out : size + differ - out])]
+        shared = len(np.intersect1d(*pair))
+        if 100 * shared < percent * (len(pair[0]) + len(pair[1]) - shared):
+            continue
+        sizes = np.array([len(p) for p in pair])
+        parts = named_parts(SimpleNamespace(values=np.concatenate(pair), docs=np.repeat([0, 1], sizes), sizes=sizes), percent)
+        names = [parts.names[(parts.docs == d)] for d in (0, 1)]
+        strong = [parts.names[(parts.docs == d) & parts.strong] for d in (0, 1)]
+        assert len(np.intersect1d(*strong))
+        for d in (0, 1):
+            met = np.isin(names[d], names[1 - d])
+            counts = np.bincount(parts.side[parts.docs == d][met], minlength=2)
+            assert (counts >= parts.needed[:, d]).any()
