@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
-import numpy as np
 import numpy as np
 import pytest
 
