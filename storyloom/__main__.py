@@ -1,8 +1,8 @@
 """Command line: run one job over a folder of tables.
 
-    python -m storyloom scan    --tables IN --out OUT [--as-of TS] [--source-id ID]
+    python -m storyloom scan    --tables IN --out OUT [--as-of TS] [--run-id ID] [--source-id ID]
         [--update-stories] [--retry-dead-links] [--link-limit N] [--limit K]
-    python -m storyloom archive --tables IN --out OUT [--as-of TS] [--days N]
+    python -m storyloom archive --tables IN --out OUT [--as-of TS] [--run-id ID] [--days N]
     python -m storyloom rerank  --tables IN --out OUT [--as-of TS] [--seed S]
     python -m storyloom ingest  --raw RAW_CRAWL_FILES --out OUT
 
@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> dict:
         j.add_argument("--out", required=True, help="folder for the outputs of this run")
         j.add_argument("--as-of", default=None, help="run time, 'YYYY-MM-DD HH:MM:SS' (default: now)")
         j.add_argument("--seed", type=int, default=42)
+        if name != "rerank":
+            j.add_argument("--run-id", default=None, help="name of this run; give the same one to resume it after a stop")
     scan = sub.choices["scan"]
     scan.add_argument("--source-id", type=int, default=None)
     scan.add_argument("--update-stories", action="store_true")
@@ -66,12 +68,12 @@ def main(argv: list[str] | None = None) -> dict:
             retry_dead_links=args.retry_dead_links,
             link_limit=args.link_limit,
         )
-        return run_scan(load(spark, args.tables, *SCAN_TABLES), args.out, settings)
+        return run_scan(load(spark, args.tables, *SCAN_TABLES), args.out, settings, args.run_id)
     if args.job == "archive":
         from storyloom.plans.archive import run_archive
         from storyloom.settings import ArchiveSettings
 
-        return run_archive(spark, args.tables, args.out, ArchiveSettings(as_of=as_of, interval_num=args.days))
+        return run_archive(spark, args.tables, args.out, ArchiveSettings(as_of=as_of, interval_num=args.days), args.run_id)
     from storyloom.plans.rank import run_rerank
     from storyloom.settings import RankSettings
 

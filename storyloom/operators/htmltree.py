@@ -89,6 +89,13 @@ class _Builder(HTMLParser):
     def handle_pi(self, data):
         self._add_text(data, OTHER)
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            # The standard parser gives up at a declaration it does not know; it is a comment.
+            return self.parse_bogus_comment(i)
+
     def unknown_decl(self, data):
         self._add_text(data, OTHER)
 
@@ -181,6 +188,8 @@ def scope(doc: Element, sel: Selector) -> tuple[Element, int]:
     kept = outermost(doc, sel)
     root = Element(None, {}, None)
     root.children = list(kept)
+    for el in kept:
+        el.parent = root
     return root, len(kept)
 
 
@@ -206,7 +215,7 @@ def string_of(el: Element) -> str | None:
             return None
         child = node.children[0]
         if isinstance(child, Text):
-            return child.value if child.kind != OTHER else None
+            return child.value if child.kind == TEXT else None
         node = child
 
 

@@ -8,6 +8,8 @@ a rerun absorbs (the copy skips keys already archived), rather than losing rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from storyloom.operators import archive as A
 from storyloom.plans.common import load
 from storyloom.schemas import STORY_COLUMNS
 from storyloom.settings import ArchiveSettings
+from storyloom.sources.runs import begin_run, complete_run
 from storyloom.sources.tables import append_run_rows, write_table
 
 ARCHIVE_TABLES = ("stories", "stories_archive", "user_stories", "user_stories_archive")
@@ -90,16 +93,23 @@ def run_archive(
     """Run the archive job from ``tables_dir`` into ``out_dir``.
 
     Order of writes: both archive tables, then both pruned live tables, then the log rows.
-    The log counts are computed before anything is written, from the inputs.
+    The log counts are computed before anything is written, from the inputs. The tables' new
+    states become current together when the run completes; a rerun after a stop, under the same
+    ``run_id``, keeps the first attempt's time and tables. A complete run is left as it is, and
+    the result says ``already_complete``.
     """
-    run = ArchiveRun(load(spark, tables_dir, *ARCHIVE_TABLES), settings)
-    run_id = run_id or settings.as_of.replace(" ", "T").replace(":", "")
+    run_id = run_id or "archive-" + settings.as_of.replace(" ", "T").replace(":", "")
+    as_of = begin_run(spark, out_dir, run_id, settings.as_of)
+    if as_of is None:
+        return {"run_id": run_id, "already_complete": True, "log": []}
+    run = ArchiveRun(load(spark, tables_dir, *ARCHIVE_TABLES), replace(settings, as_of=as_of))
     log_rows = run.log().collect()  # two rows
-    write_table(run.stories_archive_copy[0], out_dir, "stories_archive")
-    write_table(run.user_archive_copy[0], out_dir, "user_stories_archive")
-    write_table(run.stories_purged, out_dir, "stories")
-    write_table(run.user_stories_purged, out_dir, "user_stories")
+    write_table(run.stories_archive_copy[0], out_dir, "stories_archive", run_id)
+    write_table(run.user_archive_copy[0], out_dir, "user_stories_archive", run_id)
+    write_table(run.stories_purged, out_dir, "stories", run_id)
+    write_table(run.user_stories_purged, out_dir, "user_stories", run_id)
     append_run_rows(spark.createDataFrame(log_rows, run.log().schema), out_dir, "archive_log", run_id)
+    complete_run(spark, out_dir, run_id)
     return {"run_id": run_id, "log": [r.asDict() for r in log_rows]}
 
 

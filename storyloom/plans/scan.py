@@ -35,6 +35,7 @@ from storyloom.operators.stories import finish_story_fields
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.settings import RankSettings, ScanSettings
 from storyloom.session import broadcast_if, materialize
+from storyloom.sources.runs import begin_run, complete_run
 from storyloom.sources.tables import append_run_rows, write_table
 
 
@@ -372,21 +373,28 @@ def run_scan(
     * ``scan_log`` and ``run_log``: the run's appended rows, in partition ``run_id``; the run
       log row is written even for an empty run.
 
-    Outputs are written once: a rerun after a stop keeps what the first attempt completed and
-    writes the rest, and being functions of the same inputs, they agree. The parsed home pages
+    The states become current together when the run completes. A rerun after a stop, under the
+    same ``run_id``, keeps what the first attempt completed and its ``as_of``, and writes the
+    rest; being functions of the same inputs, they agree. A complete run is left as it is, and
+    the result says ``already_complete``. The parsed home pages
     and parsed links are written to the shared checkpoint folder, so the outputs that share
     them neither parse twice nor depend on executors that may be gone.
     """
     started = time.time()
-    run = ScanRun(tables, settings)
-    run_id = run_id or settings.as_of.replace(" ", "T").replace(":", "")
+    spark = tables["stories"].sparkSession
+    run_id = run_id or "scan-" + settings.as_of.replace(" ", "T").replace(":", "")
+    as_of = begin_run(spark, out_dir, run_id, settings.as_of)
+    if as_of is None:
+        return {"run_id": run_id, "already_complete": True, "stories_written": False}
+    run = ScanRun(tables, settings.with_(as_of=as_of))
     scanned = run.due.limit(1).count() > 0
     if scanned:
-        write_table(run.stories_next, out_dir, "stories")
-    write_table(run.queue_next, out_dir, "scan_queue")
+        write_table(run.stories_next, out_dir, "stories", run_id)
+    write_table(run.queue_next, out_dir, "scan_queue", run_id)
     elapsed = time.time() - started
     append_run_rows(run.scan_log_rows(elapsed * 1000.0), out_dir, "scan_log", run_id)
     append_run_rows(run.run_log_row(time.time() - started), out_dir, "run_log", run_id)
+    complete_run(spark, out_dir, run_id)
     return {"run_id": run_id, "stories_written": scanned, "seconds": time.time() - started}
 
 

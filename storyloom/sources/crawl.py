@@ -57,8 +57,9 @@ def ingest_crawl(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str,
     clean, quarantine = validate_crawl(read_crawl(spark, raw_path))
     clean_path = os.path.join(out_dir, "crawl_pages_clean.parquet")
     q_path = os.path.join(out_dir, "crawl_pages_quarantine.parquet")
-    write_once(clean, clean_path)
-    write_once(quarantine, q_path)
+    written = [write_once(clean, clean_path), write_once(quarantine, q_path)]
+    if not any(written):
+        raise FileExistsError(f"{out_dir} already holds an ingested crawl; ingest into a new folder")
     return {"clean": clean_path, "quarantine": q_path}
 
 

@@ -2,19 +2,20 @@
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of part files). Reads always
 apply the declared schema from :mod:`storyloom.schemas`, so Parquet column pruning and filter
-pushdown work and no type is guessed. Writes go to a new location chosen by the caller: plain
-Parquet cannot be updated in place, so every job returns a table's next state and the caller
-writes it elsewhere.
+pushdown work and no type is guessed. Plain Parquet cannot be updated in place, so jobs write a
+table's next state beside it (see :mod:`storyloom.sources.runs`), and reads find the latest.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storyloom.schemas import TABLES
+from storyloom.sources.runs import complete_run, current_state, write_state
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,9 +23,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    """Read the current state of table ``name`` under ``root`` with its declared schema: what the
+    last complete run wrote, or else ``<root>/<name>.parquet``."""
+    path = current_state(spark, root, name) or table_path(root, name)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_jdbc(
@@ -73,12 +75,15 @@ def write_once(df: DataFrame, path: str) -> bool:
     return True
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as table ``name`` under ``root`` with the declared column order and types,
-    once (see :func:`write_once`)."""
-    schema = TABLES[name]
-    path = table_path(root, name)
-    write_once(df.select([df[f.name].cast(f.dataType) for f in schema.fields]), path)
+def write_table(df: DataFrame, root: str, name: str, run_id: str | None = None) -> str:
+    """Write ``df`` as the next state of table ``name`` under ``root``, with the declared column
+    order and types. It becomes current when run ``run_id`` completes; without one, at once."""
+    out = df.select([df[f.name].cast(f.dataType) for f in TABLES[name].fields])
+    if run_id is not None:
+        return write_state(out, root, run_id, name)
+    run_id = f"{name}-{uuid.uuid4().hex[:12]}"
+    path = write_state(out, root, run_id, name)
+    complete_run(df.sparkSession, root, run_id)
     return path
 
 
@@ -86,11 +91,14 @@ def append_run_rows(df: DataFrame, root: str, name: str, run_id: str) -> str:
     """Append a run's rows to a log table, once per run.
 
     Rows land in the ``run_id=<run_id>`` folder of the table, which readers see as a
-    partition column. A job restarted after a failure finds its completed rows and does not
-    add them again.
+    partition column. They are few and go to one file, which appears whole or not at all, so
+    a job restarted after a stop finds its rows or adds them.
     """
     schema = TABLES[name]
     path = table_path(root, name)
-    out = df.select([df[f.name].cast(f.dataType) for f in schema.fields])
-    write_once(out, f"{path}/run_id={run_id}")
+    folder = f"{path}/run_id={run_id}"
+    spark = df.sparkSession
+    if not path_exists(spark, folder) or spark.read.schema(schema).parquet(folder).isEmpty():
+        out = df.select([df[f.name].cast(f.dataType) for f in schema.fields])
+        out.repartition(1).write.mode("append").parquet(folder)
     return path

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storyloom.session import checkpoint_root
+from storyloom.sources.runs import commits, write_state
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -20,8 +22,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
+def write_batch(rows: DataFrame, out_path: str, epoch: int) -> None:
+    """Write a micro-batch's rows once. Each attempt has its own folder; the first that is
+    complete counts, and a replayed batch keeps it."""
+    write_state(rows.withColumn("epoch", F.lit(epoch).cast("long")), out_path, f"epoch-{epoch}", "rows")
 
 
+def read_batches(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """The rows of all complete micro-batches with their ``epoch``, or None before the first."""
+    paths = [os.path.join(out_path, r["value"]) for r in commits(spark, out_path) if r["name"] == "rows"]
+    return spark.read.parquet(*paths) if paths else None
+
 
 def stream_glob(path: str) -> str:
     """Source path for a file stream over a table stored as one file or as a folder of files.

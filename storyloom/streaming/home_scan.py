@@ -1,28 +1,27 @@
-"""Continuous scanning: as home pages arrive in the crawl stream, scan their sources.
+"""Continuous scanning: scan the due sources again whenever crawled pages arrive.
 
-Each micro-batch is a scan run restricted to the due entries whose home page arrived in it:
-links are extracted, deduplicated against the stored stories plus everything earlier batches
-appended, looked up in the crawl table, parsed and appended. A batch writes to its own folder,
-which a replayed batch finds complete and keeps, so a restart from the checkpoint neither loses
-nor repeats stories. Story ids continue above every id stored or appended so far.
+Each micro-batch is a scan run over the crawl as it stands then: links of the due entries' latest
+home pages are extracted, deduplicated against the stored stories plus everything earlier batches
+appended, looked up, parsed and appended. A link whose page has not arrived yet is not stored, so
+a later batch finds it again. A batch's stories are written and recorded once, so a restart from
+the checkpoint neither loses nor repeats stories. Story ids continue above every id so far.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from storyloom.functions.links import fetch_key
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.plans.scan import ScanRun
 from storyloom.schemas import CRAWL_PAGES, STORIES, STORY_COLUMNS
 from storyloom.settings import ScanSettings
-from storyloom.sources.tables import table_path, write_once
-from storyloom.streaming.common import stream_glob, work_dir
+from storyloom.sources.tables import table_path
+from storyloom.streaming.common import read_batches, stream_glob, work_dir, write_batch
 
 OUTPUT_COLUMNS = [
     "story_id", "scan_record_id", "source_id", "url", "title", "author", "snippet", "active",
@@ -32,30 +31,21 @@ OUTPUT_COLUMNS = [
 
 def _appended_so_far(spark: SparkSession, out_path: str) -> DataFrame | None:
     """Stories appended by earlier batches, or None before the first batch wrote any."""
-    try:
-        return spark.read.parquet(out_path).select(STORY_COLUMNS)
-    except AnalysisException:
-        return None
+    written = read_batches(spark, out_path)
+    return None if written is None else written.select(STORY_COLUMNS)
 
 
-def _batch_scanner(static: dict[str, DataFrame], out_path: str, settings: ScanSettings):
+def _batch_scanner(tables_dir: str, crawl_path: str, out_path: str, settings: ScanSettings, clock: Callable[[], str] | None):
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        tables = dict(static)
-        prev = _appended_so_far(spark, out_path)
-        if prev is not None:
-            tables["stories"] = static["stories"].unionByName(prev)
-        run = ScanRun(tables, settings)
-        arrived = batch.select("page_id", "url", "html").withColumn("_fk", fetch_key(F.col("url")))
-        homes = run.due_source_ids.withColumn("_fk", fetch_key(F.col("home_url"))).join(
-            arrived.select("_fk", "page_id", "html"), "_fk", "inner"
-        )
-        latest = Window.partitionBy("source_id").orderBy(F.col("page_id").desc())
-        homes = homes.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn", "_fk")
-        run.__dict__["home_pages"] = homes
-        out = run.new_stories.select(OUTPUT_COLUMNS)
-        # A replayed batch finds its completed folder and leaves it as it is.
-        write_once(out, os.path.join(out_path, f"epoch={epoch}"))
+        # Tables are listed again for each batch: the crawl grows, and other jobs may have run.
+        tables = load(spark, tables_dir, *[t for t in SCAN_TABLES if t != "crawl_pages"])
+        tables["crawl_pages"] = spark.read.schema(CRAWL_PAGES).parquet(stream_glob(crawl_path))
+        appended = _appended_so_far(spark, out_path)
+        if appended is not None:
+            tables["stories"] = tables["stories"].unionByName(appended)
+        run = ScanRun(tables, settings.with_(as_of=clock()) if clock else settings)
+        write_batch(run.new_stories.select(OUTPUT_COLUMNS), out_path, epoch)
 
     return process
 
@@ -68,12 +58,15 @@ def start_home_scan(
     checkpoint_path: str,
     settings: ScanSettings = ScanSettings(),
     available_now: bool = True,
+    clock: Callable[[], str] | None = None,
 ):
-    static = load(spark, tables_dir, *SCAN_TABLES)
+    """Start the stream. ``clock`` gives each batch's time as 'YYYY-MM-DD HH:MM:SS'; without it,
+    all batches run as of ``settings.as_of``, which suits replays."""
     stream = spark.readStream.schema(CRAWL_PAGES).option("maxFilesPerTrigger", 64).parquet(stream_glob(crawl_path))
-    w = stream.writeStream.foreachBatch(_batch_scanner(static, out_path, settings)).option(
-        "checkpointLocation", checkpoint_path
-    )
+    # Arrivals only start a batch, so their text is not read.
+    w = stream.select("page_id").writeStream.foreachBatch(
+        _batch_scanner(tables_dir, crawl_path, out_path, settings, clock)
+    ).option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -84,8 +77,8 @@ def stream_home_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_path = os.path.join(base, "stories")
     q = start_home_scan(spark, table_path(tables_dir, "crawl_pages"), tables_dir, out_path, os.path.join(base, "ckpt"))
     q.awaitTermination()
-    appended = _appended_so_far(spark, out_path)
+    appended = read_batches(spark, out_path)
     if appended is None:
         empty = StructType([StructField("scan_record_id", LongType())] + list(STORIES.fields))
         return spark.createDataFrame([], empty).select(*OUTPUT_COLUMNS).withColumn("epoch", F.lit(None).cast("long"))
-    return spark.read.parquet(out_path).select(*OUTPUT_COLUMNS, "epoch")
+    return appended.select(*OUTPUT_COLUMNS, "epoch")

@@ -3,8 +3,7 @@ kept up to date as scan log rows arrive, late and repeated ones included.
 
 Repeated deliveries are dropped in the state store on a SHA-256 digest of the whole row, so
 state holds 32 bytes per distinct row rather than the row. Counts are a stateful aggregation
-in update mode; each micro-batch's changed rows are written to that batch's own folder, which
-a replayed batch finds complete and keeps, so a restart never double-counts. The table's current state is
+in update mode; each micro-batch's changed rows are written and recorded once, so a restart never double-counts. The table's current state is
 the latest written row of each key. No watermark drops late rows: the state is kept, in a
 RocksDB store when the session is configured with one.
 """
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyloom.schemas import SCAN_LOG
-from storyloom.sources.tables import table_path, write_once
-from storyloom.streaming.common import stream_glob, work_dir
+from storyloom.sources.tables import table_path
+from storyloom.streaming.common import read_batches, stream_glob, work_dir, write_batch
 
 KEY = ["scan_record_id", "day"]
 
@@ -37,8 +36,7 @@ def health_updates(log_stream: DataFrame) -> DataFrame:
 
 def _writer(out_path: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        # A replayed batch finds its completed folder and leaves it as it is.
-        write_once(batch, os.path.join(out_path, f"epoch={epoch}"))
+        write_batch(batch, out_path, epoch)
 
     return write
 
@@ -57,7 +55,9 @@ def start_scan_health(spark: SparkSession, log_path: str, out_path: str, checkpo
 
 def current_health(spark: SparkSession, out_path: str) -> DataFrame:
     """The result table: for each key, its row from the latest micro-batch that changed it."""
-    updates = spark.read.parquet(out_path)
+    updates = read_batches(spark, out_path)
+    if updates is None:
+        return spark.createDataFrame([], "scan_record_id long, day date, runs long, failed long, errors_seen long")
     w = Window.partitionBy(*KEY).orderBy(F.col("epoch").desc())
     return (
         updates.withColumn("_rn", F.row_number().over(w))

@@ -3,13 +3,14 @@
 import os
 
 from storyloom.__main__ import main
+from storyloom.sources.tables import read_table
 
 
 def test_scan_and_archive_from_the_command_line(spark, small_dir, scratch):
     out = os.path.join(scratch, "scan")
     info = main(["scan", "--tables", small_dir, "--out", out, "--as-of", "2026-01-01 12:00:00"])
     assert info["stories_written"] is True
-    assert os.path.exists(os.path.join(out, "stories.parquet", "_SUCCESS"))
+    assert read_table(spark, out, "stories").count() >= read_table(spark, small_dir, "stories").count()
     assert spark.read.parquet(os.path.join(out, "run_log.parquet")).count() == 1
     arch = os.path.join(scratch, "archive")
     log = main(["archive", "--tables", small_dir, "--out", arch, "--as-of", "2026-01-01 12:00:00"])

@@ -120,3 +120,21 @@ def test_null_and_broken_html():
     assert parse_article(None, rules) == [None, None, None]
     broken = parse_article("<h1 <<>> </p></p><p>b", rules)
     assert len(broken) == 3 and all(v is None or isinstance(v, str) for v in broken)
+
+
+def _read(page, scope_sel, *selectors):
+    root, _ = ht.scope(ht.parse(page), ht.Selector(*scope_sel))
+    return [ht.take_value(root, ht.Selector(*s)) for s in selectors]
+
+
+def test_removal_carries_over_inside_a_scope():
+    any_text = (None, None, "text")
+    assert _read("<p>one</p><p>two</p>", ("p", None, None), any_text, any_text) == ["one", "two"]
+
+
+def test_string_of_a_script_is_null():
+    assert _read("<div><script>var a</script></div>", (None, None, None), ("div", None, "string")) == [None]
+
+
+def test_unknown_declaration_is_a_comment():
+    assert _read("<![bogus[x]]><h1>T</h1>", (None, None, None), ("h1", None, "text")) == ["T"]

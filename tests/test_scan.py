@@ -11,6 +11,8 @@ from storyloom.plans import extract, scan
 from storyloom.plans.common import SCAN_TABLES, load
 from storyloom.plans.scan import ScanRun
 from storyloom.settings import ScanSettings
+from storyloom.sources.runs import current_state
+from storyloom.sources.tables import read_table
 from tests import bruteforce as BF
 from tests.conftest import data_root
 
@@ -106,8 +108,8 @@ def test_second_scan_finds_no_stored_ascii_link_again(spark, mid_dir):
 def test_run_scan_writes_every_output(spark, mid_dir, scratch):
     tables = load(spark, mid_dir, *SCAN_TABLES)
     info = scan.run_scan(tables, scratch)
-    st = spark.read.parquet(os.path.join(scratch, "stories.parquet"))
-    q = spark.read.parquet(os.path.join(scratch, "scan_queue.parquet"))
+    st = read_table(spark, scratch, "stories")
+    q = read_table(spark, scratch, "scan_queue")
     log = spark.read.parquet(os.path.join(scratch, "scan_log.parquet"))
     rl = spark.read.parquet(os.path.join(scratch, "run_log.parquet"))
     n_due = scan.due_sources(spark, mid_dir).count()
@@ -115,7 +117,7 @@ def test_run_scan_writes_every_output(spark, mid_dir, scratch):
     assert log.count() == n_due and rl.count() == 1
     assert st.count() == tables["stories"].count() + scan.scan_due_sources(spark, mid_dir).count()
     # A rerun with the same run id rewrites its log rows instead of adding to them.
-    scan.run_scan(tables, scratch, run_id=info["run_id"])
+    assert scan.run_scan(tables, scratch, run_id=info["run_id"])["already_complete"]
     assert spark.read.parquet(os.path.join(scratch, "scan_log.parquet")).count() == n_due
 
 
@@ -141,8 +143,8 @@ def test_empty_run_writes_queue_and_run_log_only(spark, mid_dir, scratch):
     tables = load(spark, mid_dir, *SCAN_TABLES)
     info = scan.run_scan(tables, scratch, ScanSettings(source_id=987654321))
     assert info["stories_written"] is False
-    assert not os.path.exists(os.path.join(scratch, "stories.parquet"))
-    assert spark.read.parquet(os.path.join(scratch, "scan_queue.parquet")).count() == tables["scan_queue"].count()
+    assert current_state(spark, scratch, "stories") is None
+    assert read_table(spark, scratch, "scan_queue").count() == tables["scan_queue"].count()
     rl = spark.read.parquet(os.path.join(scratch, "run_log.parquet")).collect()
     assert len(rl) == 1 and rl[0].records_scanned == 0 and rl[0].records == ""
     assert spark.read.parquet(os.path.join(scratch, "scan_log.parquet")).count() == 0

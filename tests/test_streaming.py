@@ -6,10 +6,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from storyloom.plans import extract
+from storyloom.functions.links import fetch_key
+from storyloom.plans import extract, scan
 from storyloom.plans.common import load
 from storyloom.sources.tables import read_table
 from storyloom.streaming import article_stream, home_scan, scan_health
+from storyloom.streaming.common import read_batches, write_batch
 
 
 def _split_into_files(spark, df, folder, key, n):
@@ -64,3 +66,28 @@ def test_home_scan_appends_each_link_once(spark, mid_dir):
     stories = load(spark, mid_dir, "stories")["stories"]
     top = stories.agg(F.max("story_id")).first()[0]
     assert all(i > top for i in ids)
+
+
+def test_home_scan_finds_articles_that_arrive_after_their_links(spark, mid_dir, scratch):
+    arrivals, out, ckpt = (os.path.join(scratch, d) for d in ("arrivals", "out", "ckpt"))
+    crawl = read_table(spark, mid_dir, "crawl_pages")
+    homes = read_table(spark, mid_dir, "news_sources").select(fetch_key(F.col("home_url")).alias("key"))
+    keyed = crawl.withColumn("key", fetch_key(F.col("url")))
+    for how in ("left_semi", "left_anti"):
+        keyed.join(homes, "key", how).select(crawl.columns).write.mode("append").parquet(arrivals)
+        home_scan.start_home_scan(spark, arrivals, mid_dir, out, ckpt).awaitTermination()
+    columns = ["scan_record_id", "source_id", "url", "title", "author", "snippet", "active"]
+    got = Counter(tuple(r) for r in read_batches(spark, out).select(columns).collect())
+    want = Counter(tuple(r) for r in scan.scan_due_sources(spark, mid_dir).select(columns).collect())
+    assert want and got == want
+
+
+def test_a_batch_stopped_while_writing_is_written_again(spark, scratch):
+    """Files of an unfinished attempt, made up here, stay unread; a replay keeps the first result."""
+    stopped = os.path.join(scratch, "runs", "epoch-0", "rows-stopped.parquet")
+    os.makedirs(stopped)
+    open(os.path.join(stopped, "part-00000.parquet"), "wb").close()
+    write_batch(spark.range(3), scratch, 0)
+    write_batch(spark.range(7), scratch, 0)
+    write_batch(spark.range(1), scratch, 1)
+    assert sorted(tuple(r) for r in read_batches(spark, scratch).collect()) == [(0, 0), (0, 1), (1, 0), (2, 0)]
