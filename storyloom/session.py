@@ -9,7 +9,6 @@ import threading
 import uuid
 import zipfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,20 +51,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
+def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineages by writing there. A local session without the setting gets a
     temporary folder of its own, recorded in the setting; a cluster session never does, as a
     machine-local folder would not survive the loss of an executor. Without the setting on a
-    cluster this raises, or returns None when ``required`` is False.
+    cluster this raises.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
-            if required:
-                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-            return None
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="storyloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
@@ -81,14 +78,10 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     written once as a Parquet table in a new folder under the shared checkpoint folder and
     read back, which cuts the lineage: later joins of results derived from the same rows read
     them as independent inputs instead of re-deriving them, and the rows survive the loss of
-    the executors that computed them. The count is observed during that single write. A
-    cluster session without a checkpoint folder falls back to a cache.
+    the executors that computed them. The count is observed during that single write.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark, required=False)
-    if root is None:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return out, out.count()
+    root = checkpoint_root(spark)
     obs = Observation("materialized")
     path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
