@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storyloom.functions.dates import day_cutoff
 from storyloom.functions.links import absolute_link, fetch_key, link_key, strip_one_slash
 from storyloom.operators.extract import run_parser
+from storyloom.session import broadcast_if
 
 # Requested keys shipped to every scan task of the crawl in one lookup pass.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -78,6 +79,17 @@ def lookup_pages(
     return out.join(html, "page_id", "left")
 
 
+def page_texts(found: DataFrame, crawl_pages: DataFrame, rows_bound: int) -> DataFrame:
+    """Attach ``html`` to rows whose ``page_id`` is known already, such as those of a
+    :func:`lookup_pages` without text. ``rows_bound`` is the most rows ``found`` can have: up to
+    ``MAX_BROADCAST_KEYS`` their ids are broadcast, so that only chosen text is shuffled."""
+    ids = found.select("page_id").filter(F.col("page_id").isNotNull()).distinct()
+    chosen = crawl_pages.select("page_id", "html").join(
+        broadcast_if(ids, rows_bound, MAX_BROADCAST_KEYS), "page_id", "left_semi"
+    )
+    return found.join(chosen.dropDuplicates(["page_id"]), "page_id", "left")
+
+
 def page_lookup(news_sources: DataFrame, crawl_pages: DataFrame) -> DataFrame:
     """Each source's home page: ``(source_id, home_url, page_id, html, error)`` with
     ``error = 'page not found: <home_url>'`` when the crawl has no such page."""

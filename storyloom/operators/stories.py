@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storyloom.functions.dates import ts_literal
 from storyloom.functions.text import ascii_fold, is_live, snippet
 from storyloom.schemas import STORY_COLUMNS, STORIES
-from storyloom.session import bounded_broadcast
+from storyloom.session import bounded_broadcast, materialize
 
 # Upsert keys shipped to every task that reads the stories table.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -126,32 +126,17 @@ def story_upsert(
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
-    keys = last.select(
-        "source_id",
-        "url",
-        F.col("title").alias("_title"),
-        F.col("author").alias("_author"),
-        F.col("snippet").alias("_snippet"),
-        F.col("active").alias("_active"),
-        F.lit(True).alias("_hit"),
+    pair = ["source_id", "url"]
+    parsed_fields = ["title", "author", "snippet", "active"]
+    # The pairs are bounded by the run's links; broadcast without their text when they are few,
+    # so that stories are sorted out where they are read. The few that match are kept aside once.
+    pairs = bounded_broadcast(last.select(pair), MAX_BROADCAST_KEYS)
+    stored, _ = materialize(stories.join(pairs, pair, "left_semi").drop(*parsed_fields, "date_updated"))
+    updated = (
+        stored.join(last.select(*pair, *parsed_fields), pair)
+        .withColumn("date_updated", ts_literal(as_of))
+        .select(STORY_COLUMNS)
     )
-    # The parsed keys are bounded by the run's links; broadcast them when they are few, so the
-    # stories table is updated where it is read instead of being shuffled.
-    joined = stories.join(bounded_broadcast(keys, MAX_BROADCAST_KEYS), ["source_id", "url"], "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    now = ts_literal(as_of)
-    updated_all = joined.withColumns(
-        {
-            "title": F.when(hit, F.col("_title")).otherwise(F.col("title")),
-            "author": F.when(hit, F.col("_author")).otherwise(F.col("author")),
-            "snippet": F.when(hit, F.col("_snippet")).otherwise(F.col("snippet")),
-            "active": F.when(hit, F.col("_active")).otherwise(F.col("active")),
-            "date_updated": F.when(hit, now).otherwise(F.col("date_updated")),
-            "_updated": hit,
-        }
-    )
-    state = updated_all.select(*STORY_COLUMNS, "_updated")
-    # Pairs already stored are those the update matched: a set no larger than the parsed keys.
-    matched = state.filter("_updated").select("source_id", "url").distinct()
-    inserts = last.join(matched, ["source_id", "url"], "left_anti")
-    return state.drop("_updated"), state.filter("_updated").drop("_updated"), inserts
+    untouched = stories.join(pairs, pair, "left_anti").select(STORY_COLUMNS)
+    inserts = last.join(stored.select(pair).distinct(), pair, "left_anti")
+    return untouched.unionByName(updated), updated, inserts

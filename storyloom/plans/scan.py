@@ -159,59 +159,84 @@ class ScanRun:
     # -- article pages --------------------------------------------------------------------
 
     @cached_property
-    def link_outcomes(self) -> DataFrame:
-        """Each limited link with the outcome of fetching it: ``page_id`` (NULL when the crawl
-        has no page for it) and, for found pages, the story fields parsed under the source's
-        rules: ``(scan_record_id, queue_order, source_id, link_pos, link_url, page_id, url,
-        title, author, snippet, active)``, where ``link_url`` is the link as requested and
-        ``url`` its stored, folded form.
+    def link_pages(self) -> DataFrame:
+        """Each limited link with the id of its crawled page, NULL when the crawl has none:
+        ``(scan_record_id, queue_order, source_id, link_pos, url, page_id)``. Reads no page
+        text. Computed once: errors, requests and the article parse start from it."""
+        links = self.limited_links
+        looked = L.lookup_pages(links, self.t["crawl_pages"], "url", with_html=False, keys_bound=self.n_new)
+        out, _ = materialize(
+            looked.select("scan_record_id", "queue_order", "source_id", "link_pos", "url", "page_id")
+        )
+        return out
+
+    @cached_property
+    def article_outcomes(self) -> DataFrame:
+        """One row per limited link whose page was found, with its story fields parsed under the
+        source's rules: ``(scan_record_id, queue_order, source_id, link_pos, link_url, url, title,
+        author, snippet, active, parse_error)``. ``link_url`` is the link as requested, ``url``
+        its stored form, folded like the other text.
 
         Page text is read only for the chosen pages and meets the links in a join on
-        ``page_id``, so parsing is spread by page, not by source. Computed once: statistics,
-        errors and stories all read it.
+        ``page_id``, so parsing is spread by page, not by source. Computed once: statistics
+        and stories both read it.
         """
-        looked = L.lookup_pages(
-            self.limited_links, self.t["crawl_pages"], "url", keys_bound=self.n_new
-        )
+        found = self.link_pages.filter(F.col("page_id").isNotNull())
+        with_text = L.page_texts(found, self.t["crawl_pages"], self.n_new)
         empty = F.create_map().cast(self.rules.schema["rules"].dataType)
-        todo = looked.join(F.broadcast(self.rules), "source_id", "left").withColumn(
+        todo = with_text.join(F.broadcast(self.rules), "source_id", "left").withColumn(
             "rules", F.coalesce("rules", empty)
         )
         parsed = run_parser(
-            todo.select("scan_record_id", "queue_order", "source_id", "link_pos", "url", "page_id", "html", "rules"),
+            todo.select("scan_record_id", "queue_order", "source_id", "link_pos", "url", "html", "rules"),
             "article",
-        ).drop("parse_error")
-        fields = finish_story_fields(
-            parsed.withColumn("link_url", F.col("url")), self.s.snippet_char_limit, self.s.ascii_only
-        )
+        ).withColumn("link_url", F.col("url"))
+        fields = finish_story_fields(parsed, self.s.snippet_char_limit, self.s.ascii_only)
         out, _ = materialize(
             fields.select(
-                "scan_record_id", "queue_order", "source_id", "link_pos", "link_url", "page_id",
-                "url", "title", "author", "snippet", "active",
+                "scan_record_id", "queue_order", "source_id", "link_pos", "link_url", "url", "title",
+                "author", "snippet", "active", "parse_error",
             )
         )
         return out
 
     @cached_property
     def parsed_links(self) -> DataFrame:
-        """One row per limited link whose page was found, with its story fields:
-        ``(scan_record_id, queue_order, source_id, link_pos, url, title, author, snippet,
-        active)``; ``url`` is folded like the other stored text."""
-        return self.link_outcomes.filter(F.col("page_id").isNotNull()).drop("page_id", "link_url")
+        """The links that become stories: those whose page could be parsed, dead ones included."""
+        return self.article_outcomes.filter(F.col("parse_error").isNull()).drop("link_url", "parse_error")
+
+    @cached_property
+    def article_requests(self) -> DataFrame:
+        """What an outside crawler is still to fetch: each entry's distinct links without a
+        crawled page, with the headers of the entry's own home-page request:
+        ``(scan_record_id, link_pos, url, host, referer, headers)``."""
+        entries = Q.fetch_requests(self.due, self.s.http_headers, self.s.referers, self.s.seed).drop("url")
+        missing = (
+            self.link_pages.filter(F.col("page_id").isNull())
+            .groupBy("scan_record_id", "url")
+            .agg(F.min("link_pos").cast("int").alias("link_pos"))
+        )
+        return missing.join(F.broadcast(entries), "scan_record_id").select(
+            "scan_record_id", "link_pos", "url", "host", "referer", "headers"
+        )
 
     # -- statistics -------------------------------------------------------------------------
 
+    @cached_property
+    def found_per_source(self) -> DataFrame:
+        """``(source_id, stories_found)`` of the sources whose home page has links."""
+        return self.absolute_links.groupBy("source_id").agg(F.count("*").alias("stories_found"))
+
     @cached_property
     def stats(self) -> DataFrame:
         """``(scan_record_id, stories_found, new_stories, dead_links)``, zeros included."""
-        found = self.absolute_links.groupBy("source_id").agg(F.count("*").alias("stories_found"))
         new = self.new_links.groupBy("scan_record_id").agg(F.count("*").alias("new_stories"))
         dead = self.parsed_links.groupBy("scan_record_id").agg(
             F.count_if(~F.col("active")).alias("dead_links")
         )
         return (
             self.due_small.select("scan_record_id", "source_id", "queue_order")
-            .join(found, "source_id", "left")
+            .join(self.found_per_source, "source_id", "left")
             .join(new, "scan_record_id", "left")
             .join(dead, "scan_record_id", "left")
             .select(
@@ -223,26 +248,38 @@ class ScanRun:
             )
         )
 
+    @cached_property
+    def missing_links(self) -> DataFrame:
+        """``(scan_record_id, link_pos, message)`` of the links without a crawled page."""
+        message = F.concat(F.lit(" >> page not found: "), F.col("url")).alias("message")
+        return self.link_pages.filter(F.col("page_id").isNull()).select("scan_record_id", "link_pos", message)
+
     @cached_property
     def errors(self) -> DataFrame:
+        """``(scan_record_id, errors)`` as far as fetching goes; no article is parsed for it."""
+        return self._errors(self.missing_links)
+
+    @cached_property
+    def logged_errors(self) -> DataFrame:
+        """``errors`` with the articles that the parser could not read, as the job logs them."""
+        message = F.concat(F.lit(" >> "), F.col("parse_error"), F.lit(": "), F.col("link_url")).alias("message")
+        unread = self.article_outcomes.filter(F.col("parse_error").isNotNull())
+        return self._errors(self.missing_links.unionByName(unread.select("scan_record_id", "link_pos", message)))
+
+    def _errors(self, failed_links: DataFrame) -> DataFrame:
         """``(scan_record_id, errors)``: the site-level message when the home page is missing,
         else the link-level messages joined in link order ('' when none)."""
         home = self.home_pages.select(
             "source_id", F.col("page_id").isNull().alias("home_missing"), "home_url"
         )
-        missing = self.link_outcomes.filter(F.col("page_id").isNull()).groupBy("scan_record_id").agg(
-            F.array_sort(F.collect_list(F.struct("link_pos", F.col("link_url").alias("url")))).alias("_miss")
-        )
-        link_msgs = F.array_join(
-            F.transform(
-                F.col("_miss"), lambda m: F.concat(F.lit(" >> page not found: "), m["url"])
-            ),
-            "",
+        failed = failed_links.groupBy("scan_record_id").agg(
+            F.array_sort(F.collect_list(F.struct("link_pos", "message"))).alias("_failed")
         )
+        link_msgs = F.array_join(F.col("_failed.message"), "")
         return (
             self.due_small.select("scan_record_id", "source_id", "home_url")
             .join(home.drop("home_url"), "source_id", "left")
-            .join(missing, "scan_record_id", "left")
+            .join(failed, "scan_record_id", "left")
             .select(
                 "scan_record_id",
                 F.when(
@@ -256,8 +293,16 @@ class ScanRun:
 
     @cached_property
     def status(self) -> DataFrame:
-        """``(scan_record_id, stories_found, errors, status)``."""
-        j = self.stats.join(self.errors, "scan_record_id")
+        """``(scan_record_id, stories_found, errors, status)``; no article is parsed for it."""
+        return self._status(self.errors)
+
+    def _status(self, errors: DataFrame) -> DataFrame:
+        j = (
+            self.due_small.select("scan_record_id", "source_id")
+            .join(self.found_per_source, "source_id", "left")
+            .join(errors, "scan_record_id")
+            .withColumn("stories_found", F.coalesce("stories_found", F.lit(0)).cast("long"))
+        )
         status = (
             F.when((F.col("stories_found") > 0) & (F.col("errors") == ""), "success")
             .when(F.col("stories_found") > 0, "unknown")
@@ -266,7 +311,7 @@ class ScanRun:
         return j.select("scan_record_id", "stories_found", "errors", status.alias("status"))
 
     def scan_log_rows(self, scan_time_ms: float = 0.0) -> DataFrame:
-        return self.stats.join(self.errors, "scan_record_id").select(
+        return self.stats.join(self.logged_errors, "scan_record_id").select(
             "scan_record_id",
             "stories_found",
             "new_stories",
@@ -290,7 +335,16 @@ class ScanRun:
 
     @cached_property
     def queue_next(self) -> DataFrame:
-        return Q.queue_advance(self.queue_after_reset, self.status.select("scan_record_id", "status"), self.s.as_of)
+        """The queue after the run, judged by what could be fetched; no article is parsed for it."""
+        return self._queue_after(self.status)
+
+    @cached_property
+    def queue_logged(self) -> DataFrame:
+        """The queue after the run, in agreement with its log, articles that can't be parsed included."""
+        return self._queue_after(self._status(self.logged_errors))
+
+    def _queue_after(self, status: DataFrame) -> DataFrame:
+        return Q.queue_advance(self.queue_after_reset, status.select("scan_record_id", "status"), self.s.as_of)
 
     # -- saving -----------------------------------------------------------------------------
 
@@ -390,7 +444,7 @@ def run_scan(
     scanned = run.due.limit(1).count() > 0
     if scanned:
         write_table(run.stories_next, out_dir, "stories", run_id)
-    write_table(run.queue_next, out_dir, "scan_queue", run_id)
+    write_table(run.queue_logged, out_dir, "scan_queue", run_id)
     elapsed = time.time() - started
     append_run_rows(run.scan_log_rows(elapsed * 1000.0), out_dir, "scan_log", run_id)
     append_run_rows(run.run_log_row(time.time() - started), out_dir, "run_log", run_id)
@@ -428,6 +482,11 @@ def fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def article_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests for the new article links that have no crawled page yet."""
+    return _run(spark, tables_dir).article_requests.drop("headers")
+
+
 def page_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source's home page HTML, or a not-found error."""
     t = load(spark, tables_dir, "news_sources", "crawl_pages")
@@ -547,7 +606,7 @@ def scan_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     computing the run's statistics."""
     run = _run(spark, tables_dir)
     start = time.time()
-    stats, _ = materialize(run.stats.join(run.errors, "scan_record_id"))
+    stats, _ = materialize(run.stats.join(run.logged_errors, "scan_record_id"))
     elapsed_ms = (time.time() - start) * 1000.0
     return stats.select(
         "scan_record_id", "stories_found", "new_stories", "dead_links",
