@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,10 @@ WAITING = 2_000
 #: Text parts whose ids a worker remembers.
 REMEMBERED = 500_000
 
+#: A space within other white space, and the spaces that aren't: there texts are cut into parts.
+WIDE_SPACE = re.compile(r" (?<=\s )\s")
+INNER_SPACE = regex.compile(r"(?<!\s) | (?!\s)")
+
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 
 
@@ -40,22 +45,27 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.first: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        parts = []
-        for text in texts:
-            found = regex.split(r"(?<!\s) | (?!\s)", text) if regex.search(r"\s \s", text) else text.split(" ")
-            parts.append([found[0], *[" " + p for p in found[1:]]])
-        new = list({p for found in parts for p in found if p not in self.known})
+        parts = [INNER_SPACE.split(t) if WIDE_SPACE.search(t) else t.split(" ") for t in texts]
+        first = [found.pop(0) for found in parts]
+        self._learn(self.first, set(first), "")
+        self._learn(self.after_space, set().union(*parts), " ")
+        rest = self.after_space.__getitem__
+        return [self.first[start] + b"".join(map(rest, found)) for start, found in zip(first, parts, strict=True)]
+
+    def _learn(self, known: dict[str, bytes], parts: set[str], before: str) -> None:
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(parts.difference(known))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for part, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(ids.ids, "<u4").tobytes()
-        return [b"".join([self.known[p] for p in found]) for found in parts]
+            found = self.tokenizer.encode_batch_fast([before + p for p in some], add_special_tokens=False)
+            for part, ids in zip(some, found, strict=True):
+                known[part] = np.array(ids.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
