@@ -148,3 +148,25 @@ def test_empty_run_writes_queue_and_run_log_only(spark, mid_dir, scratch):
     rl = spark.read.parquet(os.path.join(scratch, "run_log.parquet")).collect()
     assert len(rl) == 1 and rl[0].records_scanned == 0 and rl[0].records == ""
     assert spark.read.parquet(os.path.join(scratch, "scan_log.parquet")).count() == 0
+
+
+@pytest.mark.parametrize("tables_dir", _dirs(), ids=["sf0.01", "odd"])
+def test_article_requests_are_the_links_without_a_page(spark, tables_dir):
+    stats, _ = BF.scan(tables_dir, AS_OF)
+    want = {(entry, url) for entry, row in stats.items() for url in row[3].split(" >> page not found: ")[1:]}
+    rows = scan.article_requests(spark, tables_dir).collect()
+    assert sorted((r.scan_record_id, r.url) for r in rows) == sorted(want)
+    headers = {r.scan_record_id: (r.host, r.referer) for r in scan.fetch_requests(spark, tables_dir).collect()}
+    assert all((r.host, r.referer) == headers[r.scan_record_id] for r in rows)
+
+
+def test_unreadable_articles_are_logged_and_not_stored(spark, mid_dir):
+    run = ScanRun(load(spark, mid_dir, *SCAN_TABLES), ScanSettings())
+    n = run.article_outcomes.count()
+    # The failure is made up for the test: every article counts as unreadable.
+    run.article_outcomes = run.article_outcomes.withColumn("parse_error", F.lit("parse error: made up"))
+    assert n > 0 and run.parsed_links.count() == 0
+    logged = {r.scan_record_id: r.errors for r in run.scan_log_rows().collect()}
+    assert sum(e.count(" >> parse error: made up: http") for e in logged.values()) == n
+    status = {r.scan_record_id: r.last_scan_result for r in run.queue_logged.collect()}
+    assert all(status[entry] != "success" for entry, errors in logged.items() if errors)
