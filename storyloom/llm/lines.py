@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,32 +30,53 @@ class Lines:
         powers, back = np.full(len(data) + 1, _ODD, np.uint64), np.full(len(data) + 1, pow(int(_ODD), -1, 2**64), np.uint64)
         powers[0] = back[0] = 1
         self._back = np.cumprod(back)
+        blank = (data == 32) | (data >= 9) & (data <= 13)
+        self._filled = np.concatenate([np.zeros(1, np.int64), np.cumsum(~blank)])
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(byte_values()[data] * np.cumprod(powers)[:-1])])
 
     def hash(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return mixed((self._sums[starts + sizes] - self._sums[starts]) * self._back[starts] + sizes.astype(np.uint64) * _ODD)
 
+    def with_words(self) -> np.ndarray:
+        """The places of the lines that hold more than white space."""
+        return np.flatnonzero(self._filled[self.ends] > self._filled[self.starts])
 
-def segment_names(lines: Lines, rows: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of substrings, with their lines: lines within ``edits`` edits have one in common.
 
-    The shorter of two such lines, cut into ``edits`` + 1 segments, has a segment that the longer
-    one holds unchanged, displaced by no more than the edits before and after it allow. Each line
-    is therefore read as the longer partner of every possible length, its own included.
+@dataclass(frozen=True)
+class Tolerance:
+    """By how many edits lines may differ: one for every ``bytes_per_edit`` bytes of the shorter, at most ``edits``."""
+
+    edits: int
+    bytes_per_edit: int
+
+    def of(self, size: int) -> int:
+        return min(size // self.bytes_per_edit, self.edits)
+
+
+def segment_names(lines: Lines, rows: np.ndarray, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray]:
+    """Names of substrings, with their lines: different lines within their tolerance have one in common.
+
+    The shorter of two lines within ``edits`` edits, cut into ``edits`` + 1 segments, has a segment
+    that the longer one holds unchanged, displaced by no more than the edits before and after it
+    allow. Each line is therefore read as the longer partner of every possible length, its own included.
     """
-    starts, sizes = lines.starts[rows], (lines.ends - lines.starts)[rows]
-    names, found = [], []
-    for less in range(edits + 1):
-        length = sizes - less
-        short, longer = length // (edits + 1), length % (edits + 1)
-        for i in range(edits + 1):
-            extra = np.maximum(i - (edits + 1 - longer), 0)
-            begin, size = i * short + extra, short + (i >= edits + 1 - longer)
-            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                fits = (begin + shift >= 0) & (begin + shift + size <= sizes)
-                part = lines.hash((starts + begin + shift)[fits], size[fits])
-                names.append(mixed(part + (length[fits] * 8 + i).astype(np.uint64) * _ODD))
-                found.append(rows[fits])
+    names, found = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    all_sizes = (lines.ends - lines.starts)[rows]
+    for edits in range(1, tolerance.edits + 1):
+        for less in range(edits + 1):
+            allowed = np.minimum((all_sizes - less) // tolerance.bytes_per_edit, tolerance.edits)
+            chosen = rows[allowed == edits]
+            starts, sizes = lines.starts[chosen], (lines.ends - lines.starts)[chosen]
+            length = sizes - less
+            short, longer = length // (edits + 1), length % (edits + 1)
+            for i in range(edits + 1):
+                extra = np.maximum(i - (edits + 1 - longer), 0)
+                begin, size = i * short + extra, short + (i >= edits + 1 - longer)
+                for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                    fits = (begin + shift >= 0) & (begin + shift + size <= sizes)
+                    part = lines.hash((starts + begin + shift)[fits], size[fits])
+                    names.append(mixed(part + (length[fits] * 8 + i).astype(np.uint64) * _ODD))
+                    found.append(chosen[fits])
     return np.concatenate(names), np.concatenate(found)
 
 
@@ -103,14 +125,16 @@ def within_edits(a: bytes, b: bytes, most: int) -> bool:
     return bool(reach[most] >> len(b) - len(a) + most & 1)
 
 
-def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, least_bytes: int = 40, block_bytes: int = BLOCK_BYTES, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Remove every line that an earlier one equals but for at most ``edits`` single-byte edits.
+def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, bytes_per_edit: int = 20, block_bytes: int = BLOCK_BYTES, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Remove every line that an earlier one equals but for a few single-byte edits.
 
-    Earlier means in a document with a smaller id or above in the same one; all lines are judged
-    on the input. Lines under ``least_bytes`` bytes stay. Returns a row per input row: ``doc_id``,
+    Lines may differ by one edit for every ``bytes_per_edit`` bytes of the shorter one, at most by
+    ``edits``; of shorter lines only exact copies go. Lines of white space stay. Earlier means in a
+    document with a smaller id or above in the same one; all lines are judged on the input. Returns a row per input row: ``doc_id``,
     ``n_lines``, ``n_removed``, ``text`` (the lines that are left) and the columns of ``carry`` in
     the struct ``row``. A NULL text has one empty line; a document without an id counts as later than all others.
     """
+    tolerance = Tolerance(edits, bytes_per_edit)
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = pack_blocks(docs, id_col, text_col, words=False, block_bytes=block_bytes, carry=carry)
@@ -118,49 +142,48 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, _ in read_blocks(batch):
-                yield _told(block, edits, least_bytes, buckets)
+                yield _told(block, tolerance, buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, row in read_blocks(batch):
                 met = [np.frombuffer(x, np.uint32) for x in batch.column(5)[row].as_py() or []]
-                yield _sent(block, np.concatenate([np.zeros(0, np.uint32), *met]), edits, least_bytes, buckets)
+                yield _sent(block, np.concatenate([np.zeros(0, np.uint32), *met]), tolerance, buckets)
 
     told = blocks.mapInArrow(tell, "bucket int, block long, names binary").groupBy("bucket").applyInArrow(_common, "block long, names binary")
     common = told.groupBy("block").agg(F.collect_list("names").alias("common"))
     kinds = "bucket int, block long, names binary, ids binary, starts binary, sizes binary, digests binary, body binary, spans binary"
     sent = blocks.join(common, "block", "left").mapInArrow(send, kinds)
-    found = sent.groupBy("bucket").applyInArrow(lambda table: _compared(table, edits), "block long, spans binary")
+    found = sent.groupBy("bucket").applyInArrow(lambda table: _compared(table, tolerance), "block long, spans binary")
     spans = found.groupBy("block").agg(F.collect_list("spans").alias("spans"))
     finish = lambda block, spans: _cut(block, covered_bytes(len(block.body), spans))
     return apply_to_blocks(blocks, spans, finish, "doc_id long, n_lines long, n_removed long, text string", docs, carry)
 
 
-def _first_lines(block: Block, least_bytes: int) -> tuple[Lines, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's lines, the first of each distinct long one with its hash, and the later copies."""
+def _first_lines(block: Block) -> tuple[Lines, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's lines, the first of each distinct one with its hash, and the later copies."""
     lines = Lines(block)
-    sizes = lines.ends - lines.starts
-    long = np.flatnonzero(sizes >= least_bytes)
-    whole = lines.hash(lines.starts[long], sizes[long])
+    filled = lines.with_words()
+    whole = lines.hash(lines.starts[filled], (lines.ends - lines.starts)[filled])
     values, first = np.unique(whole, return_index=True)
-    later = np.ones(len(long), bool)
+    later = np.ones(len(filled), bool)
     later[first] = False
-    return lines, long[first], values, long[later]
+    return lines, filled[first], values, filled[later]
 
 
-def _names(lines: Lines, first: np.ndarray, whole: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _names(lines: Lines, first: np.ndarray, whole: np.ndarray, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of the lines' segments, the lines' places in ``first``, and names of whole lines."""
-    names, rows = segment_names(lines, first, edits)
+    names, rows = segment_names(lines, first, tolerance)
     place = np.empty(len(lines.starts), np.int64)
     place[first] = np.arange(len(first))
     return names, place[rows], mixed(whole ^ _ODD)
 
 
-def _told(block: Block, edits: int, least_bytes: int, buckets: int) -> pa.RecordBatch:
+def _told(block: Block, tolerance: Tolerance, buckets: int) -> pa.RecordBatch:
     """Each name with a mark: of the line for segments, so that only different lines meet by
     them, and of the block for whole lines."""
-    lines, first, whole, _ = _first_lines(block, least_bytes)
-    names, place, exact = _names(lines, first, whole, edits)
+    lines, first, whole, _ = _first_lines(block)
+    names, place, exact = _names(lines, first, whole, tolerance)
     marks = np.concatenate([whole[place], np.full(len(exact), mixed(np.array([block.number], np.uint64))[0])])
     names = np.concatenate([names, exact])
     packed = names << np.uint64(32) | marks & np.uint64(0xFFFFFFFF)
@@ -185,11 +208,11 @@ def _common(table: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array([r[0] for r in rows], pa.int64()), "names": pa.array([r[1] for r in rows], pa.binary())})
 
 
-def _sent(block: Block, met: np.ndarray, edits: int, least_bytes: int, buckets: int) -> pa.RecordBatch:
+def _sent(block: Block, met: np.ndarray, tolerance: Tolerance, buckets: int) -> pa.RecordBatch:
     """A block's messages: digests of lines that others have too, and the text of lines that
     share a segment with different ones."""
-    lines, first, whole, later = _first_lines(block, least_bytes)
-    names, place, exact = _names(lines, first, whole, edits)
+    lines, first, whole, later = _first_lines(block)
+    names, place, exact = _names(lines, first, whole, tolerance)
     order = np.lexsort((place, names))
     again = (names[order][1:] == names[order][:-1]) & (place[order][1:] != place[order][:-1])
     chosen = np.isin(names.astype(np.uint32), met)
@@ -219,7 +242,7 @@ def _sent(block: Block, met: np.ndarray, edits: int, least_bytes: int, buckets:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), kinds, strict=True)], names=list(rows))
 
 
-def _compared(table: pa.Table, edits: int) -> pa.Table:
+def _compared(table: pa.Table, tolerance: Tolerance) -> pa.Table:
     """A bucket's answers: the lines that an earlier one equals or nearly equals."""
     answers: dict[int, list[np.ndarray]] = {}
     copies: dict[bytes, list[tuple]] = {}
@@ -243,8 +266,9 @@ def _compared(table: pa.Table, edits: int) -> pa.Table:
     for known in near.values():
         by_size: dict[int, list[bytes]] = {}
         for text, at in sorted(known.items(), key=lambda x: x[1]):
-            others = (o for n in range(len(text) - edits, len(text) + edits + 1) for o in by_size.get(n, ()))
-            if any(within_edits(text, o, edits) for o in others):
+            most = tolerance.of(len(text))
+            others = (o for n in range(len(text) - most, len(text) + tolerance.edits + 1) for o in by_size.get(n, ()))
+            if any(within_edits(text, o, tolerance.of(min(len(text), len(o)))) for o in others):
                 later.append(at)
             by_size.setdefault(len(text), []).append(text)
     if later:

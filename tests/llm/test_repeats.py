@@ -114,22 +114,28 @@ def test_banded_distance():
 
 def test_similar_lines_match_all_pairs(spark):
     draw = random.Random(2)
-    pool = [bytes(draw.choice(b"abcdefgh ") for _ in range(draw.randrange(38, 60))) for _ in range(25)]
-    made = {i: b"\n".join(changed(draw, draw.choice(pool), draw.randrange(5)) for _ in range(draw.randrange(5))).decode() for i in range(80)}
-    docs = spark.createDataFrame([*made.items(), (90, None), (None, "")], "doc_id long, text string").repartition(4)
+    pool = [bytes(draw.choice(b"abcdefgh ") for _ in range(size)) for size in [*range(1, 60, 2), *range(18, 24), *range(37, 44)]]
+    made = {i: b"\n".join(changed(draw, draw.choice(pool), draw.randrange(5)) for _ in range(draw.randrange(8))).decode() for i in range(120)}
+    docs = spark.createDataFrame([*made.items(), (190, None), (None, "")], "doc_id long, text string").repartition(4)
     found = {r.doc_id: r for r in remove_similar_lines(docs, block_bytes=1_500).collect()}
     earlier: dict[int, list[bytes]] = defaultdict(list)
     for doc, text in made.items():
         left = []
         for line in text.split("\n"):
             data = line.encode()
-            near = len(data) >= 40 and any(edit_distance(data, o) <= 2 for n in range(len(data) - 2, len(data) + 3) for o in earlier[n])
-            if len(data) >= 40:
-                earlier[len(data)].append(data)
+            others = [o for n in range(len(data) - 2, len(data) + 3) for o in earlier[n]]
+            near = data.strip() and any(edit_distance(data, o) <= min(len(data) // 20, len(o) // 20, 2) for o in others)
+            earlier[len(data)].append(data)
             if not near:
                 left.append(line)
         assert found[doc].text == "\n".join(left)
-    assert found[90].text == found[None].text == ""
+    assert found[190].text == found[None].text == ""
+
+
+def test_short_lines_lose_exact_copies_only(spark):
+    rows = [(1, "Next page\n\n-\nNext page"), (2, "Next pages\n\n \nNext page\nend"), (3, "\n \nend")]
+    found = remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in found} == {1: (1, "Next page\n\n-"), 2: (1, "Next pages\n\n \nend"), 3: (1, "\n ")}
 
 
 def test_empty_tables(spark):
