@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +20,41 @@ _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WAR
 
 _GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
-#: Public licence texts and the notices by which works name their licence, with SPDX names.
-KNOWN = (
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n" + _MIT),
-    ("ISC", f"{_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_WARRANTY}"),
-    ("0BSD", f"{_GRANT}.\n{_WARRANTY}"),
+#: Licence texts without their titles; longer ones are files in ``licence_texts``.
+SHORT_TEXTS = {
+    "MIT": _MIT,
+    "ISC": f"{_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_WARRANTY}",
+    "0BSD": f"{_GRANT}.\n{_WARRANTY}",
+}
+
+_GNU = "GNU {} PUBLIC LICENSE\nVersion {}"
+
+#: Titles under which a licence text is found; each text is known without a title too.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Apache-2.0": ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache License\nVersion 2.0, January 2004"),
+    "GPL-1.0-only": (_GNU.format("GENERAL", "1, February 1989"),),
+    "GPL-2.0-only": (_GNU.format("GENERAL", "2, June 1991"),),
+    "GPL-3.0-only": (_GNU.format("GENERAL", "3, 29 June 2007"),),
+    "LGPL-2.0-only": (_GNU.format("LIBRARY GENERAL", "2, June 1991"),),
+    "LGPL-2.1-only": (_GNU.format("LESSER GENERAL", "2.1, February 1999"),),
+    "LGPL-3.0-only": (_GNU.format("LESSER GENERAL", "3, 29 June 2007"),),
+    "MPL-1.1": ("Mozilla Public License\nVersion 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"),
+    "CC0-1.0": ("Creative Commons Legal Code\nCC0 1.0 Universal", "CC0 1.0 Universal"),
+    "BSL-1.0": ("Boost Software License - Version 1.0 - August 17th, 2003",),
+    "Unlicense": ("The Unlicense",),
+}
+
+#: Addresses of the Free Software Foundation in copies of its licences, the latest first.
+FSF_ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139")
+
+#: Notices by which works name their licence, with SPDX names.
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -58,8 +91,27 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     return parts.select("doc_id", "line", digest.alias("digest")).join(licences, "digest").select("doc_id", "line", "license", "digest")
 
 
+def licence_texts() -> dict[str, str]:
+    """The full texts of common licences without their titles, by SPDX name."""
+    files = resources.files(__package__).joinpath("licence_texts").iterdir()
+    return SHORT_TEXTS | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+
+
+def editions(text: str) -> Iterator[str]:
+    """A licence text as copies have it: with other addresses, without numbers, without what follows the terms."""
+    address = re.compile(r"\s+".join(map(re.escape, FSF_ADDRESSES[0].split())))
+    for place in FSF_ADDRESSES if address.search(text) else FSF_ADDRESSES[:1]:
+        moved = address.sub(place, text)
+        terms, end, _ = moved.partition("END OF TERMS AND CONDITIONS")
+        yield from (moved, terms + end, terms) if end else (moved,)
+    if text.startswith("Redistribution"):
+        yield re.sub(r"(?m)^\s*\d\.", "", text)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(KNOWN), "license string, text string")
+    """Licence texts, with and without their titles, and notices."""
+    texts = [(name, f"{title}\n\n{copy}") for name, text in licence_texts().items() for copy in editions(text) for title in ("", *TITLES[name])]
+    return spark.createDataFrame([*texts, *NOTICES], "license string, text string")
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,12 +69,21 @@ def test_automaton_over_many_words():
 
 
 def test_licences_match_in_any_spelling(spark):
-    text = "Copyright (c) 2020 Somebody\n\n" + dict(licences.KNOWN[:1])["MIT"].upper().replace("SUBLICENSE", "sub-licence")
+    text = "Copyright (c) 2020 Somebody\n\n" + licences.SHORT_TEXTS["MIT"].upper().replace("SUBLICENSE", "sub-licence")
     docs = spark.createDataFrame([(1, text), (2, "x\nReleased under the MIT Licence"), (3, None), (4, " "), (5, "mit")], "doc_id long, text string")
     found = licences.find_licences(docs, licences.known_licences(spark)).collect()
     assert {(r.doc_id, r.line, r.license) for r in found} == {(1, 0, "MIT"), (2, 2, "MIT")}
 
 
+def test_full_licence_texts_match_with_and_without_title(spark):
+    texts = licences.licence_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    names = sorted(texts)
+    rows = [(2 * i + j, title + texts[n]) for i, n in enumerate(names) for j, title in enumerate(("", licences.TITLES[n][0].upper() + "\n\n"))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [(i, 0, names[i // 2]) for i in range(len(rows))]
+
+
 def test_quality_counts(spark):
     rows = [(1, "a b c\na b c\n \n \nx#|", "en"), (2, None, "en"), (3, "", None), (4, " ".join(f"word{i}" for i in range(80)), "en"), (5, "b a " * 40, "fr")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
