@@ -66,19 +66,38 @@ NOTICES = (
 )
 
 
+#: Lines that state a work's own copyright: those that begin a paragraph with the word, and others
+#: where a sign, a year or a placeholder follows it. A licence's wrapped text can begin a line with
+#: "copyright notice" or "(c) You must".
+_MARK = r"(?:\(c\)|©|\d{4}|[\[<{])"
+STATEMENTS = (
+    r"(?i)(?:\A|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}\n]*copyright\b[^\n]*"
+    rf"|(?m:^)[^\p{{L}}\p{{N}}\n(©]*(?:copyright[ \t:,]*{_MARK}|©|\(c\)[ \t]*(?:copyright\b|{_MARK}))[^\n]*"
+    r"|(?m:^)[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*(?m:$)"
+)
+
+#: The clause in which BSD texts name the owner.
+OWNER = r"(?i)(neither\W+the\W+name\W+of\W+)[^;]{1,200}?(\W+nor\W+the\W+names\W+of\W+)"
+
+
 def canonical(text: Column) -> Column:
-    """A text in lower case without copyright lines and punctuation, in one spelling."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n(©]*(copyright|\(c\)|©)[^\n]*$", "")
-    words = F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
+    """A text in lower case without punctuation, in one spelling."""
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
     return words
 
 
+def without_owner(text: Column) -> Column:
+    """A text without the copyright statements and the owner's name that differ between works."""
+    return F.regexp_replace(F.regexp_replace(text, STATEMENTS, "\n"), OWNER, "$1the copyright holder$2")
+
+
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which documents are, or have as a line, a known licence text.
 
-    ``known`` has the columns ``license`` and ``text``. Returns ``doc_id``, ``line`` (0: the whole
+    ``known`` has the columns ``license`` and ``text``, the latter without the copyright statement of
+    a single work; a document matches with or without its own. Returns ``doc_id``, ``line`` (0: the whole
     text, else the line's number), ``license`` and ``digest``, a row for every match. Texts are
     equal if their canonical forms are; NULL texts and those without a word match nothing.
     """
@@ -86,9 +105,11 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     licences = known.where(F.length(canonical(F.col("text"))) > 0).select("license", digest.alias("digest")).distinct()
     text = F.col(text_col).cast("string")
     lines = F.split(text, "\n")
-    whole = F.when(F.size(lines) > 1, F.array(text)).otherwise(F.array(F.lit("")))
-    parts = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.concat(whole, lines)).alias("line", "text"))
-    return parts.select("doc_id", "line", digest.alias("digest")).join(licences, "digest").select("doc_id", "line", "license", "digest")
+    bare = F.transform(F.array(without_owner(text)), lambda x: F.when(x != text, x).otherwise(""))
+    whole = F.when(F.size(lines) > 1, F.concat(F.array(text), bare)).otherwise(F.array(F.lit(""), F.lit("")))
+    parts = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.concat(whole, lines)).alias("part", "text"))
+    line = F.greatest(F.col("part") - 1, F.lit(0)).alias("line")
+    return parts.select("doc_id", line, digest.alias("digest")).join(licences, "digest").select("doc_id", "line", "license", "digest")
 
 
 def licence_texts() -> dict[str, str]:

@@ -1,7 +1,9 @@
 """Packing, encoding, URL rules, licences, quality counts and vector search."""
 
 import os
+import re
 import struct
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -84,6 +86,22 @@ def test_full_licence_texts_match_with_and_without_title(spark):
     assert sorted((r.doc_id, r.line, r.license) for r in found) == [(i, 0, names[i // 2]) for i in range(len(rows))]
 
 
+def test_licences_match_at_any_width(spark):
+    """Each text wrapped anew, those that works put their own statement before with a made-up one."""
+    own = ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")
+    statements = ("Copyright (c) 2020, Some Body\nAll rights reserved.\n\n", "Copyright Some Body, Inc.\n\n", "© Some Body\n")
+    rows, expected = [], []
+    for name, text in licences.licence_texts().items():
+        paragraphs = [" ".join(p.split()) for p in re.split(r"\n\s*\n", text)]
+        for width in (30, 47, 60, 72, 80, 100):
+            wrapped = "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs)
+            for statement in statements if name in own else ("",):
+                expected.append((len(rows), 0, name))
+                rows.append((len(rows), statement + wrapped.replace("name of the copyright holder nor", "name of Some Body, Inc. nor")))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found if r.line == 0) == expected
+
+
 def test_quality_counts(spark):
     rows = [(1, "a b c\na b c\n \n \nx#|", "en"), (2, None, "en"), (3, "", None), (4, " ".join(f"word{i}" for i in range(80)), "en"), (5, "b a " * 40, "fr")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
