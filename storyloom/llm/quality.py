@@ -13,9 +13,11 @@ from storyloom.session import materialize
 WHITE_SPACE, SYMBOLS, DIGITS = r"[\x20\x09-\x0D]+", r"[#*$%&|<>]+", r"[0-9]+"
 _NOT_LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Common words compared for each language, and languages with a reference of their own; the
-#: rest are compared with all documents together.
-COMMON_WORDS = 8
+#: Words of each language that are compared one by one, and common words in all, of which the
+#: others are compared together: a text of another language lacks them. Then languages with a
+#: reference of their own; the rest are compared with all documents together.
+TOP_WORDS = 8
+COMMON_WORDS = 512
 MOST_LANGUAGES = 100
 
 #: Words that the search for common words keeps count of; it can miss a word only if it makes up
@@ -25,7 +27,9 @@ TRACKED_WORDS = 10_000
 #: A document is rejected beyond these Jensen-Shannon distances (0: alike, 1: nothing in common).
 #: Histograms of fewer than this many words say too little and reject nothing.
 MOST_CHAR_DISTANCE = 0.3
-MOST_WORD_DISTANCE = 0.45
+MOST_WORD_DISTANCE = 0.3
+#: The limit for texts compared with all languages together, which are further from the mixture.
+MOST_MIXED_WORD_DISTANCE = 0.45
 LEAST_WORDS = 50
 
 
@@ -88,16 +92,18 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def word_histogram(words: Column, common: Column) -> Column:
-    """How often each common word occurs, and last all other words together."""
-    counts = F.transform(common, lambda c: (F.size(words) - F.size(F.array_remove(words, c))).cast("double"))
-    return F.transform(F.array(counts), lambda c: F.concat(c, F.array(F.aggregate(c, F.size(words).cast("double"), lambda a, b: a - b))))[0]
+def word_histogram(words: Column, top: Column, n_common: Column) -> Column:
+    """How often each top word occurs, then the other common words together, last all the rest."""
+    counts = F.transform(top, lambda c: (F.size(words) - F.size(F.array_remove(words, c))).cast("double"))
+    rest = lambda c: F.aggregate(c, F.size(words).cast("double"), lambda a, b: a - b)
+    return F.transform(F.array(counts), lambda c: F.concat(c, F.array(n_common.cast("double"), rest(c) - n_common)))[0]
 
 
-def language_references(counted: DataFrame, lang_col: str) -> dict[str | None, tuple[list[str], list[float], list[float]]]:
-    """Per language, its common words, the shares of these and of all others, and of character classes.
+def language_references(counted: DataFrame, lang_col: str) -> dict[str | None, tuple[list[str], list[float], list[float], list[str]]]:
+    """Per language, its top words, the shares of :func:`word_histogram` and of character classes, and the other common words.
 
-    All documents count. The key None stands for all languages together. At most
+    All documents count. The key None stands for all languages together,
+    which have top words only. At most
     ``MOST_LANGUAGES`` small rows come to the driver.
     """
     lang = F.col(lang_col).cast("string").alias("lang")
@@ -112,13 +118,14 @@ def language_references(counted: DataFrame, lang_col: str) -> dict[str | None, t
     for found in top.values():
         everywhere.update(found)
 
-    def reference(found: dict[str, int], n: int, classes: list[float]) -> tuple[list[str], list[float], list[float]]:
-        common = sorted(found, key=lambda w: (-found[w], w))[:COMMON_WORDS]
-        part = [found[w] / n for w in common]
-        return common, [*part, max(0.0, 1 - sum(part))], [c / max(sum(classes), 1) for c in classes]
+    def reference(found: dict[str, int], n: int, classes: list[float], most: int) -> tuple[list[str], list[float], list[float], list[str]]:
+        common = sorted(found, key=lambda w: (-found[w], w))[:most]
+        top, others = common[:TOP_WORDS], common[TOP_WORDS:]
+        part = [*[found[w] / n for w in top], sum(found[w] for w in others) / n]
+        return top, [*part, max(0.0, 1 - sum(part))], [c / max(sum(classes), 1) for c in classes], others
 
-    out = {r.lang: reference(top[r.lang], r.n, r.classes) for r in largest}
-    return out | {None: reference(everywhere, total[0] or 1, [c or 0.0 for c in total[1]])}
+    out = {r.lang: reference(top[r.lang], r.n, r.classes, COMMON_WORDS) for r in largest}
+    return out | {None: reference(everywhere, total[0] or 1, [c or 0.0 for c in total[1]], TOP_WORDS)}
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -131,20 +138,20 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     counted = text_counts(docs, text_col)
     references = language_references(counted, lang_col)
-    pick = lambda i, kind: F.coalesce(
-        *[F.when(F.col(lang_col).cast("string") == lang, _literal(found[i], kind)) for lang, found in references.items() if lang is not None],
-        _literal(references[None][i], kind),
-    )
+    is_lang = {lang: F.col(lang_col).cast("string") == lang for lang in references if lang is not None}
+    pick = lambda i, kind: F.coalesce(*[F.when(same, _literal(references[lang][i], kind)) for lang, same in is_lang.items()], _literal(references[None][i], kind))
+    n_common = F.coalesce(*[F.when(same, F.size(F.filter("words", lambda w: w.isin(references[lang][3])))) for lang, same in is_lang.items()], F.lit(0))
+    most_distance = F.coalesce(*[F.when(same, MOST_WORD_DISTANCE) for same in is_lang.values()], F.lit(MOST_MIXED_WORD_DISTANCE))
     judged = with_repeated_words(counted).withColumn("n_dup_lines", duplicate_lines(F.col(text_col).cast("string")))
-    judged = judged.withColumn("_common", word_histogram(F.col("words"), pick(0, "string"))).withColumns(
+    judged = judged.withColumn("_n_common", n_common).withColumn("_common", word_histogram(F.col("words"), pick(0, "string"), F.col("_n_common"))).withColumns(
         {
             "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
             "char_distance": js_distance(shares(F.col("char_classes")), pick(2, "double")),
             "word_distance": js_distance(shares(F.col("_common")), pick(1, "double")),
         }
     )
-    far = (F.col("n_words") >= LEAST_WORDS) & ((F.col("char_distance") > MOST_CHAR_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("words", "char_classes", "_common")
+    far = (F.col("n_words") >= LEAST_WORDS) & ((F.col("char_distance") > MOST_CHAR_DISTANCE) | (F.col("word_distance") > most_distance))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("words", "char_classes", "_common", "_n_common")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -113,6 +113,17 @@ def test_quality_counts(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} <= {4}
 
 
+def test_texts_without_their_languages_common_words_go(spark):
+    """Made-up languages of 2,000 words each, the first ones the most frequent."""
+    draw = np.random.default_rng(4)
+    chance = 1 / np.arange(3, 2_003)
+    text = lambda language: " ".join(f"{language}{i}" for i in draw.choice(2_000, 200, p=chance / chance.sum()))
+    rows = [(i, text("ab"[i % 2]), "ab"[i % 2]) for i in range(200)]
+    rows += [(200, text("a"), "b"), (201, text("b"), "a"), (202, text("x"), "a"), (203, text("a"), None), (204, text("b"), None)]
+    kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert kept == {*range(200), 203, 204}
+
+
 def test_nearest_vectors_hold_nine_tenths_of_the_true_ones(spark):
     draw = np.random.default_rng(0)
     data = draw.normal(size=(20, 24))[draw.integers(20, size=1_000)] + 0.5 * draw.normal(size=(1_000, 24))
