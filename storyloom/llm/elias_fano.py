@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import mmap
 import tempfile
+from collections.abc import Callable
 
 import numpy as np
 
 _HALVES = (32, 16, 8, 4, 2, 1)
 
+#: Numbers that are read or looked for at a time; what that needs then stays in the cache.
+AT_ONCE = 1 << 15
+
 
 def mapped(array: np.ndarray) -> np.ndarray:
     """The same values in a nameless file that is mapped into memory, so that pages which aren't
@@ -26,6 +30,13 @@ def mapped(array: np.ndarray) -> np.ndarray:
         return np.frombuffer(mmap.mmap(out.fileno(), 0, access=mmap.ACCESS_READ), array.dtype).reshape(array.shape)
 
 
+def _in_parts(function: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+    found = np.empty(len(values), np.int64)
+    for at in range(0, len(values), AT_ONCE):
+        found[at : at + AT_ONCE] = function(values[at : at + AT_ONCE])
+    return found
+
+
 class EliasFano:
     def __init__(self, values: np.ndarray):
         """``values`` ascend, from 0 on; they may repeat."""
@@ -85,7 +96,7 @@ class EliasFano:
         return wide.view("<u8").ravel().astype(np.int64)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return (self._select(at, True) - at << self.low_bits) | self._low(at)
+        return _in_parts(lambda some: (self._select(some, True) - some << self.low_bits) | self._low(some), at)
 
     def all(self) -> np.ndarray:
         at = np.arange(self.size)
@@ -95,6 +106,9 @@ class EliasFano:
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The place of the first number that is not below each of ``values``. They may exceed
         the last number by less than a high part."""
+        return _in_parts(self._successor, values)
+
+    def _successor(self, values: np.ndarray) -> np.ndarray:
         high = values >> self.low_bits
         low = values & (1 << self.low_bits) - 1
         first = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - high + 1, 0)
