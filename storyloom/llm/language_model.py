@@ -23,8 +23,12 @@ from storyloom.llm.repeats import known_ids, mixed, word_bounds, word_values
 #: Bytes of text in a block. Larger blocks ask less often for the same sequence.
 BLOCK_BYTES = 8 << 20
 
-#: Sequences are told apart by so many bits of their hash.
-KEY_BITS = 56
+#: Sequences are told apart by so many bits of their hash. Among a trillion of them, one lookup in
+#: some thousands then finds the count of another.
+KEY_BITS = 52
+
+#: Words that are hashed at a time, which takes some 40 bytes for each of theirs.
+HASHED_WORDS = 1 << 15
 
 #: How many words' worth the shorter context counts in the estimate of two- and three-word sequences.
 PAIR_WEIGHT, TRIPLE_WEIGHT = 3000, 5
@@ -57,8 +61,12 @@ def tokens_of(block: Block) -> Tokens:
     values = np.full(len(starts) + len(last), _END)
     is_word = np.ones(len(values), bool)
     is_word[last] = False
-    if len(starts):
-        values[is_word] = word_values(np.frombuffer(body, np.uint8), starts, ends)
+    text = np.frombuffer(body, np.uint8)
+    hashed = np.empty(len(starts), np.uint64)
+    for some in (slice(at, at + HASHED_WORDS) for at in range(0, len(starts), HASHED_WORDS)):
+        begin = starts[some][0]
+        hashed[some] = word_values(text[begin : ends[some][-1]], starts[some] - begin, ends[some] - begin)
+    values[is_word] = hashed
     pairs = mixed(np.roll(values, 1) * _NEXT + values)
     triples = mixed(np.roll(pairs, 1) * _NEXT + values)
     # The lowest bit says whether a key is of a single token.
