@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     LongType,
     MapType,
     StringType,
@@ -33,6 +34,7 @@ SELECTOR_TYPE = StructType(
         StructField("tag", StringType()),
         StructField("attrs", MapType(StringType(), StringType())),
         StructField("value_kind", StringType()),
+        StructField("typed", BooleanType()),
     ]
 )
 
@@ -51,7 +53,8 @@ def selector_attrs(tag_defs: DataFrame) -> DataFrame:
 
     ``tag`` is NULL (any tag) when ``type`` is NULL or empty. ``attrs`` holds ``class``,
     ``id`` and the two extra pairs, each only when set; a later test of the same name replaces
-    an earlier one. ``value_kind`` is ``text``, ``string`` or an attribute name.
+    an earlier one. ``value_kind`` is ``text``, ``string`` or an attribute name. ``typed`` tells
+    an empty type from a missing one, which makes a container the whole scope.
     """
     cand = F.array(
         F.struct(F.lit("class").alias("k"), F.col("class").alias("v")),
@@ -73,6 +76,7 @@ def selector_attrs(tag_defs: DataFrame) -> DataFrame:
         F.when(_filled(F.col("type")), F.col("type")).alias("tag"),
         F.map_from_entries(last_wins).alias("attrs"),
         F.col("data_attribute_name").alias("value_kind"),
+        F.col("type").isNotNull().alias("typed"),
     )
 
 
@@ -94,7 +98,7 @@ def rules_by_source(source_tags: DataFrame, tag_defs: DataFrame) -> DataFrame:
     # size threshold (from file statistics) and falls back to a shuffle join beyond it.
     long = source_rules_long(source_tags).join(selector_attrs(tag_defs), "parsing_tag_id", "left")
     sel = F.struct(
-        F.col("tag"), F.col("attrs"), F.col("value_kind")
+        F.col("tag"), F.col("attrs"), F.col("value_kind"), F.col("typed")
     ).cast(SELECTOR_TYPE)
     return long.groupBy("source_id").agg(
         F.map_from_entries(F.collect_list(F.struct("role", sel))).alias("rules")
@@ -138,12 +142,13 @@ _ARTICLE_PARTS = (
 
 def parse_article(html: str | None, rules: dict) -> list[str | None]:
     """Title, author and body of an article page, in that order, inside the page scope.
-    A container whose tag is missing means the whole scope."""
+    A container whose selector has no type at all means the whole scope; an empty type matches
+    any tag."""
     doc, _ = ht.scope(ht.parse(html), _selector(rules, "article_page_container"))
     out = []
     for box_role, value_role in _ARTICLE_PARTS:
-        box_sel = _selector(rules, box_role)
-        box = doc if box_sel.tag is None else ht.find(doc, box_sel)
+        typed = (rules.get(box_role) or {}).get("typed")
+        box = ht.find(doc, _selector(rules, box_role)) if typed else doc
         out.append(ht.take_value(box, _selector(rules, value_role)))
     return out
 
@@ -264,7 +269,8 @@ def pages_to_parse(crawl_pages: DataFrame) -> DataFrame:
     spark = crawl_pages.sparkSession
     pages = collapse_copies(crawl_pages.select("page_id", "url", "html"))
     cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    # The scan alone tells how many splits there are; the collapsed rows would have to be computed.
+    if crawl_pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores, "page_id")
     return pages
 

@@ -56,29 +56,25 @@ def max_story_id(stories: DataFrame, stories_archive: DataFrame) -> int:
     return top or 0
 
 
-def assign_story_ids(
-    new_rows: DataFrame, entries: DataFrame, stories: DataFrame, stories_archive: DataFrame
-) -> DataFrame:
-    """Give new story rows ids above every existing id, without a global sort.
+def assign_story_ids(new_rows: DataFrame, stories: DataFrame, stories_archive: DataFrame) -> DataFrame:
+    """Number new story rows without gaps from one above every existing id, by ``queue_order``, then
+    ``link_pos``.
 
-    ``new_rows`` carries ``scan_record_id`` and ``link_pos``; ``entries`` holds the run's
-    queue entries with ``queue_order`` and ``n_links`` (the link count of each entry). Each
-    entry gets a block of ids starting at a running sum over the (at most ``k``) entries, and a
-    row's id is its block start plus its ``link_pos``: deterministic, so a recomputed task
-    assigns the same ids.
+    No global sort: each queue entry (at most ``k`` of them) gets a block of ids as long as its
+    rows are many, starting at a running sum over the entries, and numbers its own rows, which are
+    links of one page. The numbers follow from the rows alone, so a recomputed task gives the same.
     """
     w = Window.orderBy("queue_order").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = entries.select(
-        "scan_record_id",
-        F.coalesce(F.sum("n_links").over(w), F.lit(0)).cast("long").alias("block_start"),
+    blocks = new_rows.groupBy("queue_order").count().select(
+        "queue_order", F.coalesce(F.sum("count").over(w), F.lit(0)).alias("block_start")
     )
     base = max_story_id(stories, stories_archive)
+    place = F.row_number().over(Window.partitionBy("queue_order").orderBy("link_pos"))
     return (
-        new_rows.join(F.broadcast(blocks), "scan_record_id", "left")
-        .withColumn(
-            "story_id", F.lit(base) + F.col("block_start") + F.col("link_pos").cast("long") + 1
-        )
-        .drop("block_start")
+        new_rows.withColumn("_place", place)
+        .join(F.broadcast(blocks), "queue_order")
+        .withColumn("story_id", F.lit(base) + F.col("block_start") + F.col("_place"))
+        .drop("block_start", "_place")
     )
 
 

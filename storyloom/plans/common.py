@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyloom.sources.tables import read_table
+from storyloom.sources.tables import read_tables
 
 SCAN_TABLES = (
     "news_sources",
@@ -19,4 +19,4 @@ SCAN_TABLES = (
 
 def load(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read the named tables from ``tables_dir`` under their declared schemas."""
-    return {n: read_table(spark, tables_dir, n) for n in names}
+    return read_tables(spark, tables_dir, *names)

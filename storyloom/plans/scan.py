@@ -352,10 +352,7 @@ class ScanRun:
         return RankSettings(as_of=self.s.as_of, seed=self.s.seed)
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
-        blocks = rows.groupBy("scan_record_id", "queue_order").agg(
-            (F.max("link_pos") + 1).cast("long").alias("n_links")
-        )
-        return S.assign_story_ids(rows, blocks, self.t["stories"], self.t["stories_archive"])
+        return S.assign_story_ids(rows, self.t["stories"], self.t["stories_archive"])
 
     @cached_property
     def appended(self) -> DataFrame:
@@ -424,8 +421,8 @@ def run_scan(
     * ``stories``: next full state after saving and the closing rerank; not written when the
       run scanned no entry (the table is then unchanged and not reranked);
     * ``scan_queue``: next full state (quota reset, scanned entries advanced);
-    * ``scan_log`` and ``run_log``: the run's appended rows, in partition ``run_id``; the run
-      log row is written even for an empty run.
+    * ``scan_log`` and ``run_log``: the run's rows, appended to all earlier ones; the run log row
+      is written even for an empty run.
 
     The states become current together when the run completes. A rerun after a stop, under the
     same ``run_id``, keeps what the first attempt completed and its ``as_of``, and writes the
@@ -606,7 +603,7 @@ def scan_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     computing the run's statistics."""
     run = _run(spark, tables_dir)
     start = time.time()
-    stats, _ = materialize(run.stats.join(run.logged_errors, "scan_record_id"))
+    stats, _ = materialize(run.stats.join(run.errors, "scan_record_id"))
     elapsed_ms = (time.time() - start) * 1000.0
     return stats.select(
         "scan_record_id", "stories_found", "new_stories", "dead_links",

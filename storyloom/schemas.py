@@ -129,4 +129,7 @@ TABLES: dict[str, StructType] = {
     "archive_log": ARCHIVE_LOG,
 }
 
+# Tables that runs only append to.
+LOGS = ("scan_log", "run_log", "archive_log")
+
 STORY_COLUMNS = [f.name for f in STORIES.fields]

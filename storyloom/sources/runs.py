@@ -4,6 +4,9 @@ A run never changes a table in place. It writes each table's next state to a fol
 and records it in the small table ``<root>/commits``. Once the run is recorded as complete,
 readers of the folder see its states, all at once. An attempt that stops half-way leaves files
 that no record names; the next attempt writes new ones beside them.
+
+A table is a list of folders that are read as one: its latest state, and the parts that runs have
+appended since. Logs only ever get parts, so that their history is neither copied nor changed.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ COMMIT_SCHEMA = "run_id string, name string, value string, at long"
 #: Names of the records that are not about a table.
 AS_OF, COMPLETE = "#as_of", "#complete"
 
+#: Begins the names of records about rows that were appended to a table.
+PART = "+"
+
 
 def commits(spark: SparkSession, root: str) -> list[Row]:
     """The folder's records, oldest first: a few per run."""
@@ -33,9 +39,14 @@ def commits(spark: SparkSession, root: str) -> list[Row]:
 
 
 def record(spark: SparkSession, root: str, run_id: str, name: str, value: str) -> None:
-    # One row is one file, which appears whole or not at all.
-    row = spark.createDataFrame([(run_id, name, value, time.time_ns())], COMMIT_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(posixpath.join(root, "commits"))
+    record_all(spark, root, [(run_id, name, value)])
+
+
+def record_all(spark: SparkSession, root: str, records: list[tuple[str, str, str]]) -> None:
+    # They go to one file, which appears whole or not at all.
+    now = time.time_ns()
+    rows = spark.createDataFrame([(*r, now + i) for i, r in enumerate(records)], COMMIT_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(posixpath.join(root, "commits"))
 
 
 def recorded(spark: SparkSession, root: str, run_id: str, name: str) -> str | None:
@@ -58,10 +69,10 @@ def write_state(df: DataFrame, root: str, run_id: str, name: str) -> str:
     spark = df.sparkSession
     done = recorded(spark, root, run_id, name)
     if done is None:
-        done = posixpath.join("runs", run_id, f"{name}-{uuid.uuid4().hex[:12]}.parquet")
+        done = posixpath.join("runs", run_id, f"{name.removeprefix(PART)}-{uuid.uuid4().hex[:12]}.parquet")
         df.write.mode("errorifexists").parquet(posixpath.join(root, done))
         record(spark, root, run_id, name, done)
-    return posixpath.join(root, done)
+    return _resolve(root, done)
 
 
 def complete_run(spark: SparkSession, root: str, run_id: str) -> None:
@@ -69,11 +80,41 @@ def complete_run(spark: SparkSession, root: str, run_id: str) -> None:
     record(spark, root, run_id, COMPLETE, "")
 
 
+def append_part(df: DataFrame, root: str, run_id: str, name: str) -> None:
+    """Write ``df`` as rows that the run adds to ``name``, unless an earlier attempt at it has."""
+    write_state(df, root, run_id, PART + name)
+
+
+def adopt_tables(spark: SparkSession, root: str, tables: dict[str, list[str]]) -> None:
+    """Start a folder of tables from states that lie elsewhere, given by the full paths of their
+    parts. Nothing is copied, and runs over the folder leave those files as they are."""
+    run_id = f"adopted-{uuid.uuid4().hex[:12]}"
+    records = []
+    for name, paths in tables.items():
+        for i, path in enumerate(paths):
+            part = f"{run_id}-{i}"
+            records += [(part, PART + name if i else name, path)]
+    parts = dict.fromkeys(run for run, _, _ in records)
+    record_all(spark, root, records + [(part, COMPLETE, "") for part in parts])
+
+
+def current_paths(rows: list[Row], root: str, name: str, first: str | None = None) -> list[str]:
+    """What a reader of ``name`` reads: the state that the last complete run left and all parts
+    appended to it, by the folder's records ``rows``. ``first`` is its state before any run."""
+    values = {(r["run_id"], r["name"]): _resolve(root, r["value"]) for r in rows}
+    paths = [first] if first else []
+    for run in (r["run_id"] for r in rows if r["name"] == COMPLETE):
+        if (run, name) in values:
+            paths = [values[run, name]]
+        if (run, PART + name) in values:
+            paths.append(values[run, PART + name])
+    return paths
+
+
 def current_state(spark: SparkSession, root: str, name: str) -> str | None:
     """Where the last complete run that wrote ``name`` put it, or None if there is none."""
-    rows = commits(spark, root)
-    states = {(r["run_id"], r["name"]): r["value"] for r in rows}
-    for run in reversed([r["run_id"] for r in rows if r["name"] == COMPLETE]):
-        if (run, name) in states:
-            return posixpath.join(root, states[run, name])
-    return None
+    return next(iter(current_paths(commits(spark, root), root, name)), None)
+
+
+def _resolve(root: str, value: str) -> str:
+    return value if "://" in value else posixpath.join(root, value)

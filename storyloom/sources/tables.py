@@ -14,19 +14,51 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from storyloom.schemas import TABLES
-from storyloom.sources.runs import complete_run, current_state, write_state
+from storyloom.schemas import LOGS, TABLES
+from storyloom.sources.runs import adopt_tables, append_part, commits, complete_run, current_paths, write_state
 
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def table_files(spark: SparkSession, root: str, *names: str) -> dict[str, list[str]]:
+    """The files or folders that hold the current states of the named tables: what the last complete
+    runs left, or else ``<root>/<name>.parquet``, and all rows appended since. A log that no run
+    has written yet has none."""
+    records = commits(spark, root)
+    out = {}
+    for name in names:
+        first = table_path(root, name)
+        out[name] = current_paths(records, root, name, first)
+        if name in LOGS and out[name][0] == first and not path_exists(spark, first):
+            del out[name][0]
+    return out
+
+
+def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """Read the current states of the named tables under ``root`` with their declared schemas."""
+    return {
+        name: spark.read.schema(TABLES[name]).parquet(*paths) if paths else spark.createDataFrame([], TABLES[name])
+        for name, paths in table_files(spark, root, *names).items()
+    }
+
+
+def branch_tables(spark: SparkSession, root: str, new_root: str, *names: str) -> None:
+    """Start the folder ``new_root`` from the current states of tables under ``root``, so that runs
+    can be tried out: they read these tables, but write to the new folder alone."""
+    full = root if "://" in root else os.path.abspath(root)
+    adopt_tables(spark, new_root, table_files(spark, full, *names))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current state of table ``name`` under ``root`` with its declared schema: what the
-    last complete run wrote, or else ``<root>/<name>.parquet``."""
-    path = current_state(spark, root, name) or table_path(root, name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """The current state of one table; see :func:`read_tables`."""
+    return read_tables(spark, root, name)[name]
+
+
+def log_files(root: str, name: str) -> str:
+    """A pattern that names all files of a log, those of later runs included, for a stream."""
+    return os.path.join(root, f"{{{name}.parquet,runs/*/{name}-*.parquet}}")
 
 
 def read_jdbc(
@@ -87,18 +119,8 @@ def write_table(df: DataFrame, root: str, name: str, run_id: str | None = None)
     return path
 
 
-def append_run_rows(df: DataFrame, root: str, name: str, run_id: str) -> str:
-    """Append a run's rows to a log table, once per run.
-
-    Rows land in the ``run_id=<run_id>`` folder of the table, which readers see as a
-    partition column. They are few and go to one file, which appears whole or not at all, so
-    a job restarted after a stop finds its rows or adds them.
-    """
-    schema = TABLES[name]
-    path = table_path(root, name)
-    folder = f"{path}/run_id={run_id}"
-    spark = df.sparkSession
-    if not path_exists(spark, folder) or spark.read.schema(schema).parquet(folder).isEmpty():
-        out = df.select([df[f.name].cast(f.dataType) for f in schema.fields])
-        out.repartition(1).write.mode("append").parquet(folder)
-    return path
+def append_run_rows(df: DataFrame, root: str, name: str, run_id: str) -> None:
+    """Append a run's rows to a log, once per run. Readers see them when the run completes,
+    together with all rows that were there before."""
+    out = df.select([df[f.name].cast(f.dataType) for f in TABLES[name].fields])
+    append_part(out.repartition(1), root, run_id, name)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyloom.schemas import SCAN_LOG
-from storyloom.sources.tables import table_path
+from storyloom.sources.tables import log_files
 from storyloom.streaming.common import read_batches, stream_glob, work_dir, write_batch
 
 KEY = ["scan_record_id", "day"]
@@ -70,6 +70,6 @@ def stream_scan_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the health stream over the whole scan log, then read the current result table."""
     base = work_dir(spark, "scan-health")
     out_path = os.path.join(base, "updates")
-    q = start_scan_health(spark, table_path(tables_dir, "scan_log"), out_path, os.path.join(base, "ckpt"))
+    q = start_scan_health(spark, log_files(tables_dir, "scan_log"), out_path, os.path.join(base, "ckpt"))
     q.awaitTermination()
     return current_health(spark, out_path)

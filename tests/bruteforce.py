@@ -31,7 +31,7 @@ def filled(v):
 
 def selector(d):
     if d is None:
-        return {"tag": None, "attrs": [], "value_kind": None}
+        return {"tag": None, "attrs": [], "value_kind": None, "typed": False}
     attrs = {}
     for k, v in (("class", d["class"]), ("id", d["element_id"]),
                  (d["extra_attribute_1_name"], d["extra_attribute_1_value"]),
@@ -39,7 +39,7 @@ def selector(d):
         if filled(k) and filled(v):
             attrs.pop(k, None)
             attrs[k] = v
-    return {"tag": d["type"] if filled(d["type"]) else None, "attrs": list(attrs.items()), "value_kind": d["data_attribute_name"]}
+    return {"tag": d["type"] if filled(d["type"]) else None, "attrs": list(attrs.items()), "value_kind": d["data_attribute_name"], "typed": d["type"] is not None}
 
 
 def rules_by_source(tables_dir):

@@ -59,5 +59,5 @@ def test_rerun_after_a_stop_between_copy_and_purge(spark, mid_dir, scratch):
         a = sorted(tuple(r) for r in read_table(spark, full, t).collect())
         b = sorted(tuple(r) for r in read_table(spark, resumed, t).collect())
         assert a == b, t
-    log = spark.read.parquet(os.path.join(resumed, "archive_log.parquet")).collect()
+    log = read_table(spark, resumed, "archive_log").collect()
     assert {r.table_name: r.records_archived for r in log} == {"stories": 0, "user_stories": 0}

@@ -11,7 +11,7 @@ def test_scan_and_archive_from_the_command_line(spark, small_dir, scratch):
     info = main(["scan", "--tables", small_dir, "--out", out, "--as-of", "2026-01-01 12:00:00"])
     assert info["stories_written"] is True
     assert read_table(spark, out, "stories").count() >= read_table(spark, small_dir, "stories").count()
-    assert spark.read.parquet(os.path.join(out, "run_log.parquet")).count() == 1
+    assert read_table(spark, out, "run_log").count() == 1
     arch = os.path.join(scratch, "archive")
     log = main(["archive", "--tables", small_dir, "--out", arch, "--as-of", "2026-01-01 12:00:00"])
     assert [r["table_name"] for r in log["log"]] == ["stories", "user_stories"]

@@ -6,7 +6,7 @@ from storyloom.operators.extract import parse_article, parse_home, parse_scope
 
 
 def sel(tag=None, attrs=None, kind=None):
-    return {"tag": tag, "attrs": list((attrs or {}).items()), "value_kind": kind}
+    return {"tag": tag or None, "attrs": list((attrs or {}).items()), "value_kind": kind, "typed": tag is not None}
 
 
 def article_rules(title, body, author=("span", {"class": "byline"}, "text"), page=None):
@@ -110,6 +110,15 @@ def test_container_with_missing_tag_means_whole_scope():
     assert parse_article(html, rules) == ["T", None, "B"]
 
 
+def test_container_with_empty_type_is_the_first_element_that_passes_the_tests():
+    rules = article_rules(("h1", None, "text"), ("p", None, "text"))
+    rules["article_title_container"] = sel("", {"class": "box"})
+    html = "<h1>first</h1><div class='box'><h1>boxed</h1></div><p>B</p>"
+    assert parse_article(html, rules) == ["boxed", None, "B"]
+    rules["article_title_container"] = sel("")
+    assert parse_article(html, rules) == [None, None, "B"]
+
+
 def test_deeply_nested_unclosed_tags_do_not_recurse():
     html = "<div>" * 50_000 + "x"
     assert ht.text_of(ht.parse(html)) == "x"

@@ -32,7 +32,7 @@ RULES = {
     "article_page_container": {"tag": None, "attrs": [], "value_kind": None},
     "article_title": {"tag": "h1", "attrs": [], "value_kind": "string"},
     "article_author": {"tag": "span", "attrs": [("class", "y")], "value_kind": "text"},
-    "article_body_container": {"tag": "article", "attrs": [], "value_kind": None},
+    "article_body_container": {"tag": "article", "attrs": [], "value_kind": None, "typed": True},
     "article_body": {"tag": "p", "attrs": [], "value_kind": "text"},
 }
 

@@ -110,15 +110,15 @@ def test_run_scan_writes_every_output(spark, mid_dir, scratch):
     info = scan.run_scan(tables, scratch)
     st = read_table(spark, scratch, "stories")
     q = read_table(spark, scratch, "scan_queue")
-    log = spark.read.parquet(os.path.join(scratch, "scan_log.parquet"))
-    rl = spark.read.parquet(os.path.join(scratch, "run_log.parquet"))
+    log = read_table(spark, scratch, "scan_log")
+    rl = read_table(spark, scratch, "run_log")
     n_due = scan.due_sources(spark, mid_dir).count()
     assert q.count() == tables["scan_queue"].count()
     assert log.count() == n_due and rl.count() == 1
     assert st.count() == tables["stories"].count() + scan.scan_due_sources(spark, mid_dir).count()
     # A rerun with the same run id rewrites its log rows instead of adding to them.
     assert scan.run_scan(tables, scratch, run_id=info["run_id"])["already_complete"]
-    assert spark.read.parquet(os.path.join(scratch, "scan_log.parquet")).count() == n_due
+    assert read_table(spark, scratch, "scan_log").count() == n_due
 
 
 def test_empty_run_still_logs(spark, mid_dir):
@@ -145,9 +145,9 @@ def test_empty_run_writes_queue_and_run_log_only(spark, mid_dir, scratch):
     assert info["stories_written"] is False
     assert current_state(spark, scratch, "stories") is None
     assert read_table(spark, scratch, "scan_queue").count() == tables["scan_queue"].count()
-    rl = spark.read.parquet(os.path.join(scratch, "run_log.parquet")).collect()
+    rl = read_table(spark, scratch, "run_log").collect()
     assert len(rl) == 1 and rl[0].records_scanned == 0 and rl[0].records == ""
-    assert spark.read.parquet(os.path.join(scratch, "scan_log.parquet")).count() == 0
+    assert read_table(spark, scratch, "scan_log").count() == 0
 
 
 @pytest.mark.parametrize("tables_dir", _dirs(), ids=["sf0.01", "odd"])
