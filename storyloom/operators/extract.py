@@ -140,19 +140,24 @@ _ARTICLE_PARTS = (
 )
 
 
-def parse_article(html: str | None, rules: dict) -> list[str | None]:
-    """Title, author and body of an article page, in that order, inside the page scope.
+def read_article(page: ht.Element, rules: dict, changes: ht.Changes | None = None) -> list[str | None]:
+    """Title, author and body of a parsed article page, in that order, inside the page scope.
     A container whose selector has no type at all means the whole scope; an empty type matches
-    any tag."""
-    doc, _ = ht.scope(ht.parse(html), _selector(rules, "article_page_container"))
+    any tag. Elements that are read leave the page; ``changes`` tells how to put them back."""
+    doc, _ = ht.scope(page, _selector(rules, "article_page_container"), changes)
     out = []
     for box_role, value_role in _ARTICLE_PARTS:
         typed = (rules.get(box_role) or {}).get("typed")
         box = ht.find(doc, _selector(rules, box_role)) if typed else doc
-        out.append(ht.take_value(box, _selector(rules, value_role)))
+        out.append(ht.take_value(box, _selector(rules, value_role), changes))
     return out
 
 
+def parse_article(html: str | None, rules: dict) -> list[str | None]:
+    """Title, author and body of an article page; see :func:`read_article`."""
+    return read_article(ht.parse(html), rules)
+
+
 def parse_scope(html: str | None, rules: dict) -> tuple[int, str]:
     """Number of kept subtrees under the article page scope, and their joined text."""
     doc, n = ht.scope(ht.parse(html), _selector(rules, "article_page_container"))

@@ -180,7 +180,21 @@ def outermost(container: Element, sel: Selector) -> list[Element]:
     return out
 
 
-def scope(doc: Element, sel: Selector) -> tuple[Element, int]:
+#: What was changed in a tree, in order: an element, the parent it had and its place there (None
+#: if it stayed there).
+Changes = list[tuple[Element, Element, int | None]]
+
+
+def restore(changes: Changes) -> None:
+    """Put a tree back into the state it had before ``changes``."""
+    while changes:
+        el, parent, place = changes.pop()
+        if place is not None:
+            parent.children.insert(place, el)
+        el.parent = parent
+
+
+def scope(doc: Element, sel: Selector, changes: Changes | None = None) -> tuple[Element, int]:
     """Narrow a page to the subtrees matching ``sel``: a new document root holding every
     outermost match. A selector with no tag and no tests keeps the whole page."""
     if sel.matches_everything:
@@ -189,6 +203,8 @@ def scope(doc: Element, sel: Selector) -> tuple[Element, int]:
     root = Element(None, {}, None)
     root.children = list(kept)
     for el in kept:
+        if changes is not None:
+            changes.append((el, el.parent, None))
         el.parent = root
     return root, len(kept)
 
@@ -219,13 +235,15 @@ def string_of(el: Element) -> str | None:
         node = child
 
 
-def remove(el: Element) -> None:
+def remove(el: Element, changes: Changes | None = None) -> None:
     parent = el.parent
     if parent is not None:
         kids = parent.children
         for i, k in enumerate(kids):
             if k is el:
                 del kids[i]
+                if changes is not None:
+                    changes.append((el, parent, i))
                 break
         el.parent = None
 
@@ -240,10 +258,10 @@ def read_value(el: Element, value_kind: str | None) -> str | None:
     return el.attrs.get(value_kind)
 
 
-def take_value(container: Element | None, sel: Selector) -> str | None:
+def take_value(container: Element | None, sel: Selector, changes: Changes | None = None) -> str | None:
     """Find the first match inside ``container``, remove it from the page, then read it."""
     el = find(container, sel)
     if el is None:
         return None
-    remove(el)
+    remove(el, changes)
     return read_value(el, sel.value_kind)

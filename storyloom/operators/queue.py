@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storyloom.functions.dates import ts_literal
 from storyloom.functions.links import site_host
 from storyloom.operators.extract import source_rules_long
+from storyloom.operators.numbering import number_rows
 from storyloom.schemas import ROLES, SCOPE_FALLBACK_ROLES, TAG_DEFS
 
 QUEUE_COLUMNS = [
@@ -190,3 +191,30 @@ def queue_advance(queue_after_reset: DataFrame, scanned: DataFrame, as_of: str)
         )
         .select(QUEUE_COLUMNS)
     )
+
+
+def scan_priority(eligible: DataFrame, scan_log: DataFrame, as_of: str) -> DataFrame:
+    """Number the entries that may be scanned by the new stories each should have by now.
+
+    ``new_per_hour`` is what an entry's scans found after its first one, over the hours between its
+    first and last scan; equal log rows count once, later ones than ``as_of`` not at all. It is NULL
+    without two scans at different times. ``expected_new`` carries it on from the last scan to
+    ``as_of``. ``scan_order`` puts NULL first, then the highest, ties by ``scan_record_id``.
+    """
+    hours = lambda start, end: F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000)
+    by_time = (
+        scan_log.where(F.col("last_logged") <= ts_literal(as_of)).distinct()
+        .groupBy("scan_record_id", "last_logged").agg(F.sum("new_stories").alias("new"))
+    )
+    history = by_time.groupBy("scan_record_id").agg(
+        (F.sum("new") - F.min_by("new", "last_logged")).alias("new"), F.min("last_logged").alias("first"), F.max("last_logged").alias("last")
+    )
+    rated = eligible.join(history, "scan_record_id", "left").select(
+        "scan_record_id",
+        "source_id",
+        F.when(F.col("last") > F.col("first"), F.col("new") / hours(F.col("first"), F.col("last"))).alias("new_per_hour"),
+        "last",
+    )
+    expected = rated.withColumn("expected_new", F.col("new_per_hour") * hours(F.col("last"), ts_literal(as_of))).drop("last")
+    numbered = number_rows(expected, [F.desc_nulls_first("expected_new"), F.asc("scan_record_id")], "scan_order")
+    return numbered.withColumn("scan_order", F.col("scan_order").cast("int"))

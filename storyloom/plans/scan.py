@@ -471,6 +471,11 @@ def due_sources(spark: SparkSession, tables_dir: str, k: int = 1000, source_id:
     return _run(spark, tables_dir, scan_record_limit=k, source_id=source_id).due
 
 
+def scan_priority(spark: SparkSession, tables_dir: str, as_of: str = ScanSettings.as_of) -> DataFrame:
+    """The entries that may be scanned, in the order of how many new stories each should have."""
+    return Q.scan_priority(_run(spark, tables_dir, as_of=as_of).eligible, load(spark, tables_dir, "scan_log")["scan_log"], as_of)
+
+
 def fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-page requests of the due entries with Host and Referer headers."""
     run = _run(spark, tables_dir)

@@ -15,6 +15,7 @@ import posixpath
 import time
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -45,8 +46,9 @@ def record(spark: SparkSession, root: str, run_id: str, name: str, value: str) -
 def record_all(spark: SparkSession, root: str, records: list[tuple[str, str, str]]) -> None:
     # They go to one file, which appears whole or not at all.
     now = time.time_ns()
-    rows = spark.createDataFrame([(*r, now + i) for i, r in enumerate(records)], COMMIT_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(posixpath.join(root, "commits"))
+    run_ids, names, values = zip(*records, strict=True)
+    rows = pa.table({"run_id": run_ids, "name": names, "value": values, "at": range(now, now + len(records))})
+    spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(posixpath.join(root, "commits"))
 
 
 def recorded(spark: SparkSession, root: str, run_id: str, name: str) -> str | None:
