@@ -36,6 +36,12 @@ def fetch_key(url: Column) -> Column:
     return strip_one_slash(F.substring_index(url, "#", 1))
 
 
+def key_bucket(key: Column, digits: int) -> Column:
+    """The folder of a clustered crawl in which the page of a fetch key lies: one of ``16**digits``,
+    over which keys spread evenly. It starts with a letter, so that it is never read as a number."""
+    return F.concat(F.lit("k"), F.substring(F.md5(key), 1, digits))
+
+
 def site_host(base_url: Column) -> Column:
     """Strip a leading ``http://`` or else ``https://`` and one trailing ``/``; keep any path."""
     return strip_one_slash(F.regexp_replace(base_url, r"^(http://|https://)", ""))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storyloom.functions.dates import day_cutoff
-from storyloom.functions.links import absolute_link, fetch_key, link_key, strip_one_slash
+from storyloom.functions.links import absolute_link, fetch_key, key_bucket, link_key, strip_one_slash
 from storyloom.operators.extract import run_parser
 from storyloom.session import broadcast_if
 
@@ -24,6 +24,21 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_LOOKUP_PASSES = 4
 
 
+def folders_of(crawl_pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The part of the crawl that can hold pages of the fetch keys in the column ``_fk``.
+
+    A crawl clustered by key (see ``sources.crawl.cluster_crawl``) is cut down to their folders, so
+    that the others are never opened; any other crawl is returned as it is.
+    """
+    if "key_bucket" not in crawl_pages.columns:
+        return crawl_pages
+    some = crawl_pages.select("key_bucket").first()
+    if some is None:
+        return crawl_pages
+    wanted = keys.where("_fk is not null").select(key_bucket(F.col("_fk"), len(some[0]) - 1)).distinct().collect()
+    return crawl_pages.where(F.col("key_bucket").isin([row[0] for row in wanted]))
+
+
 def lookup_pages(
     requests: DataFrame,
     crawl_pages: DataFrame,
@@ -44,6 +59,7 @@ def lookup_pages(
     """
     req = requests.withColumn("_fk", fetch_key(F.col(url_col)))
     keys = req.select("_fk").filter(F.col("_fk").isNotNull()).distinct()
+    crawl_pages = folders_of(crawl_pages, keys)
     if keys_bound is not None and keys_bound <= MAX_BROADCAST_KEYS:
         n_buckets = 1
     else:
@@ -80,10 +96,11 @@ def lookup_pages(
 
 
 def page_texts(found: DataFrame, crawl_pages: DataFrame, rows_bound: int) -> DataFrame:
-    """Attach ``html`` to rows whose ``page_id`` is known already, such as those of a
+    """Attach ``html`` to rows whose ``page_id`` was found by their ``url``, such as those of a
     :func:`lookup_pages` without text. ``rows_bound`` is the most rows ``found`` can have: up to
     ``MAX_BROADCAST_KEYS`` their ids are broadcast, so that only chosen text is shuffled."""
     ids = found.select("page_id").filter(F.col("page_id").isNotNull()).distinct()
+    crawl_pages = folders_of(crawl_pages, found.select(fetch_key(F.col("url")).alias("_fk")))
     chosen = crawl_pages.select("page_id", "html").join(
         broadcast_if(ids, rows_bound, MAX_BROADCAST_KEYS), "page_id", "left_semi"
     )

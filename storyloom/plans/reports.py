@@ -9,7 +9,7 @@ hot key's raw rows; list-valued outputs only collect the few rows of groups that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storyloom.functions.dates import ts_literal
@@ -211,6 +211,30 @@ def link_error_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msgs.groupBy("scan_record_id", host.alias("host")).agg(F.count("*").alias("n_errors"))
 
 
+def trending_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Per day, the words in more live stories' titles than a day of the week before had on average:
+    the ``n`` with the largest ``rise``, seven times the day's stories less those of that week.
+
+    Words are shuffled as counts a day. A window holds one word's days, however common it is.
+    """
+    t = load(spark, tables_dir, "stories", "stories_archive")
+    columns = ["story_id", "title", "active", "date_created"]
+    archived = t["stories_archive"].join(t["stories"].select("story_id"), "story_id", "left_anti")
+    stories = t["stories"].select(columns).union(archived.select(columns)).where("active")
+    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower))
+    counts = stories.select(F.to_date("date_created").alias("day"), F.explode(words).alias("word")).groupBy("day", "word").agg(
+        F.count("*").alias("on_day")
+    )
+    week = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    rising = (
+        counts.withColumn("week_before", F.coalesce(F.sum("on_day").over(week), F.lit(0)))
+        .withColumn("rise", 7 * F.col("on_day") - F.col("week_before"))
+        .where("rise > 0")
+    )
+    best = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "word"))
+    return rising.withColumn("list_rank", best).where(F.col("list_rank") <= n).select("day", "list_rank", "word", "on_day", "week_before", "rise")
+
+
 # -- the same results stated in DuckDB SQL, for the tests -----------------------------------
 
 SITE_HOST_SQL = """SELECT source_id, base_url,

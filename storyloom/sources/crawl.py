@@ -4,13 +4,15 @@ deliveries and set unusable rows aside with a reason."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyloom.functions.links import fetch_key
+from storyloom.functions.links import fetch_key, key_bucket
 from storyloom.operators.extract import collapse_copies
-from storyloom.schemas import CRAWL_PAGES
+from storyloom.schemas import CRAWL_PAGES, TABLES
+from storyloom.sources.runs import complete_run, write_state
 from storyloom.sources.tables import read_table, table_path, write_once
 
 CLEAN_COLUMNS = [f.name for f in CRAWL_PAGES.fields] + ["fetch_key"]
@@ -63,6 +65,22 @@ def ingest_crawl(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str,
     return {"clean": clean_path, "quarantine": q_path}
 
 
+def cluster_crawl(spark: SparkSession, tables_dir: str, out_dir: str, digits: int = 2) -> str:
+    """Write the crawl's next state with pages in ``16**digits`` folders by their fetch key.
+
+    Lookups then read only the folders of the keys that they ask for (see
+    ``operators.links.folders_of``). Folders of one or two GB are right: three digits for a crawl of
+    a few TB, four for one of 100 TB. All rows are kept. This shuffles page text, once.
+    """
+    run_id = f"cluster-{uuid.uuid4().hex[:12]}"
+    key = fetch_key(F.col("url"))
+    pages = read_table(spark, tables_dir, "crawl_pages").withColumn("key_bucket", key_bucket(key, digits))
+    ordered = pages.repartition("key_bucket").sortWithinPartitions("key_bucket", key)
+    path = write_state(ordered, out_dir, run_id, "crawl_pages", "key_bucket")
+    complete_run(spark, out_dir, run_id)
+    return path
+
+
 def crawl_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean crawl pages of ``<tables_dir>/crawl_pages.parquet``."""
     clean, _ = validate_crawl(read_crawl(spark, table_path(tables_dir, "crawl_pages")))
@@ -77,7 +95,7 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "stories") -> D
             "story_id", "source_id", "url", "title", "author", "snippet", "active", "date_created",
             "date_updated", "up_votes", "down_votes", "rating", "rand_mod", "position",
         )
-    return df
+    return df.select(TABLES[name].names)
 
 
 # -- the same results stated in DuckDB SQL, for the tests -----------------------------------

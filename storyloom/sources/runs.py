@@ -16,7 +16,6 @@ import time
 import uuid
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 COMMIT_SCHEMA = "run_id string, name string, value string, at long"
@@ -28,15 +27,18 @@ AS_OF, COMPLETE = "#as_of", "#complete"
 PART = "+"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any filesystem that Spark can read. No job runs for it."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(file)
+
+
 def commits(spark: SparkSession, root: str) -> list[Row]:
     """The folder's records, oldest first: a few per run."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(posixpath.join(root, "commits")).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    path = posixpath.join(root, "commits")
+    if not path_exists(spark, path):
         return []
-    return sorted(rows, key=lambda r: r["at"])
+    return sorted(spark.read.schema(COMMIT_SCHEMA).parquet(path).collect(), key=lambda r: r["at"])
 
 
 def record(spark: SparkSession, root: str, run_id: str, name: str, value: str) -> None:
@@ -66,13 +68,14 @@ def begin_run(spark: SparkSession, root: str, run_id: str, as_of: str) -> str |
     return first or as_of
 
 
-def write_state(df: DataFrame, root: str, run_id: str, name: str) -> str:
-    """Write ``df`` as the run's state of ``name``, unless an earlier attempt at the run has."""
+def write_state(df: DataFrame, root: str, run_id: str, name: str, folders_by: str | None = None) -> str:
+    """Write ``df`` as the run's state of ``name``, unless an earlier attempt at the run has. With
+    ``folders_by``, each value of that column gets a folder of its own."""
     spark = df.sparkSession
     done = recorded(spark, root, run_id, name)
     if done is None:
         done = posixpath.join("runs", run_id, f"{name.removeprefix(PART)}-{uuid.uuid4().hex[:12]}.parquet")
-        df.write.mode("errorifexists").parquet(posixpath.join(root, done))
+        df.write.mode("errorifexists").parquet(posixpath.join(root, done), partitionBy=folders_by)
         record(spark, root, run_id, name, done)
     return _resolve(root, done)
 

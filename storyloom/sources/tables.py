@@ -11,11 +11,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storyloom.schemas import LOGS, TABLES
-from storyloom.sources.runs import adopt_tables, append_part, commits, complete_run, current_paths, write_state
+from storyloom.sources.runs import adopt_tables, append_part, commits, complete_run, current_paths, path_exists, write_state
 
 
 def table_path(root: str, name: str) -> str:
@@ -81,15 +80,6 @@ def read_jdbc(
     return df.select([df[cols[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop filesystem (listing only, no job)."""
-    try:
-        spark.read.format("text").load(path).limit(0)
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a completed write is already there.
 

@@ -5,10 +5,12 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 
 from storyloom.operators import htmltree as ht
 from storyloom.operators.extract import parse_article, read_article
 from storyloom.plans import upkeep
+from storyloom.plans.reports import trending_words
 from storyloom.plans.scan import scan_priority, source_filter
 from storyloom.schemas import STORY_COLUMNS
 from storyloom.sources.tables import branch_tables
@@ -66,6 +68,47 @@ def test_refreshed_stories(spark, tables_dir):
     assert any(r.refreshed for r in found.values())
 
 
+def test_backfilled_stories(spark, tables_dir, scratch):
+    key = lambda url: BF.fold(BF.fetch_key(url))
+    sources = BF.read(tables_dir, "news_sources")
+    active = {s["source_id"] for s in sources if (s["active"] or "").upper() == "Y"}
+    homes = {key(s[name]) for s in sources for name in ("home_url", "base_url")}
+    old = BF.read(tables_dir, "stories") + BF.read(tables_dir, "stories_archive")
+    stored = {(s["source_id"], key(s["url"])) for s in old}
+    fetched = {p["page_id"]: p["fetched_at"] for p in BF.read(tables_dir, "crawl_pages")}
+    new = defaultdict(list)
+    for page, source, url, title, author, snippet, live in BF.parsed_stories(tables_dir):
+        place = source, key(url)
+        if live and source in active and place[1] not in homes and place not in stored:
+            new[place].append((page, title, author, snippet))
+    first = max(s["story_id"] for s in old) + 1
+    want = [
+        (first + i, *place, *max(pages)[1:], min(fetched[p[0]] for p in pages))
+        for i, (place, pages) in enumerate(sorted(new.items(), key=lambda item: (item[0][0], item[0][1].encode())))
+    ]
+    columns = ["story_id", "source_id", "url", "title", "author", "snippet", "date_created"]
+    branch_tables(spark, tables_dir, scratch, "news_sources", "source_tags", "tag_defs", "crawl_pages", "stories", "stories_archive")
+    added = upkeep.run_backfill(spark, scratch, scratch)
+    assert [tuple(r) for r in added.select(columns).orderBy("story_id").collect()] == want and want
+    assert upkeep.run_backfill(spark, scratch, scratch).count() == 0
+
+
+def test_trending_words(spark, tables_dir):
+    stories = {s["story_id"]: s for name in ("stories_archive", "stories") for s in BF.read(tables_dir, name)}
+    counts = Counter()
+    for story in stories.values():
+        if story["active"]:
+            found = {w.lower() for w in regex.findall(r"[\p{L}\p{Nd}]+", story["title"] or "")}
+            counts.update((story["date_created"].date(), word) for word in found)
+    days = defaultdict(list)
+    for (day, word), n in counts.items():
+        before = sum(counts[day - dt.timedelta(days=back), word] for back in range(1, 8))
+        if 7 * n > before:
+            days[day].append((before - 7 * n, word.encode(), word, n, before))
+    want = {(day, i, word, n, before, -rise) for day, rows in days.items() for i, (rise, _, word, n, before) in enumerate(sorted(rows)[:20], 1)}
+    assert {tuple(r) for r in trending_words(spark, tables_dir).collect()} == want
+
+
 def test_rules_that_read_a_failing_site_best(spark, tables_dir):
     rules = BF.rules_by_source(tables_dir)
     hosts = {s["source_id"]: BF.source_host(s["base_url"]) for s in BF.read(tables_dir, "news_sources") if s["source_id"] in rules}
