@@ -28,10 +28,11 @@ MOST_IDS = 1 << 20
 #: The rank of a pair that doesn't join.
 NEVER = 1 << 62
 
-#: Text that is sent for merging at a time, and the distinct words a task remembers. A task that
-#: meets more starts its memory anew, which costs time but changes no result.
+#: Text that is sent for merging at a time, and roughly the memory in which a task keeps the distinct
+#: words that it met, each with its overhead. When that is full, it starts anew, which costs time but
+#: changes no result.
 CHUNK_BYTES = 1 << 20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES, WORD_OVERHEAD = 80 << 20, 300
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,11 +72,14 @@ def merge_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
 def merged(word: Column, shift: Column, table: Column) -> Column:
     """Fold the ranked merges over a word given as the ids of its bytes.
 
-    Every step joins the leftmost pair of lowest rank; a joined token's id is its rank.
+    Every step joins the leftmost pair of lowest rank; a joined token's id is its rank. Once no
+    pair joins, the remaining steps do nothing.
     """
     rest = F.lit(1 << 30)
+    state = lambda ids, more: F.struct(ids.alias("ids"), more.alias("more"))
 
-    def step(ids: Column, _: Column) -> Column:
+    def step(before: Column, _: Column) -> Column:
+        ids = before["ids"]
         rank = lambda left, i: F.get(table, F.get(shift, left) + F.get(ids, i + 1)).bitwiseXOR(F.shiftleft(left.cast("long"), 20))
 
         def join(found: Column) -> Column:
@@ -83,9 +87,10 @@ def merged(word: Column, shift: Column, table: Column) -> Column:
             return F.concat(F.slice(ids, F.lit(1), at - 1), F.array(found["best"].cast("int")), F.slice(ids, at + 2, rest))
 
         ranked = F.transform(F.array(F.transform(ids, rank)), lambda r: F.struct(r.alias("ranks"), F.array_min(r).alias("best")))
-        return F.transform(ranked, lambda found: F.when(found["best"] < MOST_IDS, join(found)).otherwise(ids))[0]
+        joined = F.transform(ranked, lambda found: F.when(found["best"] < MOST_IDS, state(join(found), F.lit(True))).otherwise(state(ids, F.lit(False))))[0]
+        return F.when(before["more"], joined).otherwise(before)
 
-    return F.aggregate(word, word, step)
+    return F.aggregate(word, state(word, F.lit(True)), step, lambda last: last["ids"])
 
 
 def _chunks(text: str) -> list[str]:
@@ -109,7 +114,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         numbers: dict[str, int] = {}
         known: dict[str, bytes] = {}
         ids, texts, fresh = [], [], []
-        size, anew = 0, True
+        size, kept, anew = 0, 0, True
 
         def row() -> pa.RecordBatch:
             data = [w.encode() for w in fresh]
@@ -133,14 +138,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                                 numbers[word] = len(numbers)
                                 fresh.append(word)
                         known[chunk] = np.array([numbers[w] for w in found], np.int32).tobytes()
+                        kept += WORD_OVERHEAD + 2 * len(chunk)
                 ids.append(NO_ID if doc is None else doc)
                 texts.append(b"".join([known[c] for c in chunks]))
                 size += len(text)
                 if size >= CHUNK_BYTES:
                     yield row()
                     ids, texts, fresh, size, anew = [], [], [], 0, False
-                    if len(numbers) > REMEMBERED_WORDS:
-                        numbers, known, anew = {}, {}, True
+                    if kept > REMEMBERED_BYTES:
+                        numbers, known, kept, anew = {}, {}, 0, True
         if ids:
             yield row()
 
