@@ -5,6 +5,10 @@
     python -m storyloom archive --tables IN --out OUT [--as-of TS] [--run-id ID] [--days N]
     python -m storyloom rerank  --tables IN --out OUT [--as-of TS] [--seed S]
     python -m storyloom ingest  --raw RAW_CRAWL_FILES --out OUT
+    python -m storyloom cluster  --tables IN --out OUT [--digits N]
+    python -m storyloom merge    --tables IN --out OUT
+    python -m storyloom reparse  --tables IN --out OUT [--as-of TS]
+    python -m storyloom backfill --tables IN --out OUT [--as-of TS] [--seed S]
 
 On a cluster: ``spark-submit --py-files storyloom.zip storyloom/__main__.py scan ...``.
 
@@ -28,13 +32,13 @@ def _now() -> str:
 def main(argv: list[str] | None = None) -> dict:
     p = argparse.ArgumentParser(prog="storyloom")
     sub = p.add_subparsers(dest="job", required=True)
-    for name in ("scan", "archive", "rerank"):
+    for name in ("scan", "archive", "rerank", "cluster", "merge", "reparse", "backfill"):
         j = sub.add_parser(name)
         j.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
         j.add_argument("--out", required=True, help="folder for the outputs of this run")
         j.add_argument("--as-of", default=None, help="run time, 'YYYY-MM-DD HH:MM:SS' (default: now)")
         j.add_argument("--seed", type=int, default=42)
-        if name != "rerank":
+        if name in ("scan", "archive"):
             j.add_argument("--run-id", default=None, help="name of this run; give the same one to resume it after a stop")
     scan = sub.choices["scan"]
     scan.add_argument("--source-id", type=int, default=None)
@@ -43,6 +47,7 @@ def main(argv: list[str] | None = None) -> dict:
     scan.add_argument("--link-limit", type=int, default=None)
     scan.add_argument("--limit", type=int, default=1000, help="most queue entries per run")
     sub.choices["archive"].add_argument("--days", type=int, default=30)
+    sub.choices["cluster"].add_argument("--digits", type=int, default=2, help="the crawl gets 16 to this power folders")
     ingest = sub.add_parser("ingest")
     ingest.add_argument("--raw", required=True)
     ingest.add_argument("--out", required=True)
@@ -54,6 +59,18 @@ def main(argv: list[str] | None = None) -> dict:
 
         return ingest_crawl(spark, args.raw, args.out)
     as_of = args.as_of or _now()
+    if args.job == "cluster":
+        from storyloom.sources.crawl import cluster_crawl
+
+        return {"crawl_pages": cluster_crawl(spark, args.tables, args.out, args.digits)}
+    if args.job in ("merge", "reparse", "backfill"):
+        from storyloom.plans import upkeep
+
+        if args.job == "merge":
+            return {"merged": upkeep.run_merge_duplicates(spark, args.tables, args.out).count()}
+        if args.job == "reparse":
+            return {"refreshed": upkeep.run_reparse(spark, args.tables, args.out, as_of).where("refreshed").count()}
+        return {"added": upkeep.run_backfill(spark, args.tables, args.out, as_of, args.seed).count()}
     if args.job == "scan":
         from storyloom.plans.common import SCAN_TABLES, load
         from storyloom.plans.scan import run_scan

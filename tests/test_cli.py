@@ -3,7 +3,8 @@
 import os
 
 from storyloom.__main__ import main
-from storyloom.sources.tables import read_table
+from storyloom.plans.common import SCAN_TABLES
+from storyloom.sources.tables import branch_tables, read_table
 
 
 def test_scan_and_archive_from_the_command_line(spark, small_dir, scratch):
@@ -15,3 +16,12 @@ def test_scan_and_archive_from_the_command_line(spark, small_dir, scratch):
     arch = os.path.join(scratch, "archive")
     log = main(["archive", "--tables", small_dir, "--out", arch, "--as-of", "2026-01-01 12:00:00"])
     assert [r["table_name"] for r in log["log"]] == ["stories", "user_stories"]
+
+
+def test_upkeep_from_the_command_line(spark, small_dir, scratch):
+    branch_tables(spark, small_dir, scratch, *SCAN_TABLES, "user_stories")
+    run = lambda job: main([job, "--tables", scratch, "--out", scratch, "--as-of", "2026-01-01 12:00:00"])
+    assert "key_bucket=" in "".join(os.listdir(run("cluster")["crawl_pages"]))
+    assert run("backfill")["added"] > 0 == run("backfill")["added"]
+    assert run("reparse")["refreshed"] > 0
+    assert run("merge")["merged"] > 0 == run("merge")["merged"]
