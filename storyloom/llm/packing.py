@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from storyloom.llm.bpe import SPLIT
 from storyloom.session import ship_package
 
 #: Context sizes to which documents are routed; all are powers of two.
@@ -24,68 +27,71 @@ TIERS = (128, 256, 512, 1024)
 #: Pieces that wait for a place before windows are filled from them.
 WAITING = 2_000
 
-#: Text parts whose ids a worker remembers.
-REMEMBERED = 1_000_000
-
-#: A space within other white space, and the spaces that aren't: there texts are cut into parts.
-WIDE_SPACE = re.compile(r" (?<=\s )\s")
-INNER_SPACE = regex.compile(r"(?<!\s) | (?!\s)")
+#: Step groups that are filled side by side.
+OPEN_GROUPS = 8
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 
 
-class Encoder:
-    """Encodes texts with a tokenizer, each distinct part once.
+def byte_ranks(definition: str) -> dict[bytes, int] | None:
+    """The ranks of a byte-level tokenizer's tokens, if they alone decide how it merges."""
+    parts = json.loads(definition)
+    splits = parts["pre_tokenizer"] or {}
+    model = parts["model"]
+    if parts["normalizer"] or (splits.get("type"), splits.get("add_prefix_space"), splits.get("use_regex", True)) != ("ByteLevel", False, True):
+        return None
+    if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")):
+        return None
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    order = [model["vocab"]["".join(pair)] for pair in pairs]
+    # Byte-level vocabularies spell bytes that don't print as the characters from 256 on.
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(printed)))}
+    tokens = [*spelled, *map("".join, pairs)]
+    if order != sorted(set(order)) or any(t["content"] in tokens[:256] or not t["special"] for t in parts["added_tokens"]):
+        return None
+    return {bytes(map(spelled.__getitem__, t)): model["vocab"][t] for t in tokens}
+
+
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> Callable[[str], list[int]]:
+    """Encodes a text as the tokenizer of this JSON does; strings of special tokens are text.
 
-    Byte-level tokenizers split at a space before other text, so what stands between two such
-    places is encoded alike in every text.
+    Where the ranks decide, the faster of two libraries does the same merges.
     """
+    if ranks := byte_ranks(definition):
+        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.first: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed little-endian 32-bit numbers."""
-        parts = [INNER_SPACE.split(t) if WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        first = [found.pop(0) for found in parts]
-        self._learn(self.first, set(first), "")
-        self._learn(self.after_space, set().union(*parts), " ")
-        rest = self.after_space.__getitem__
-        return [self.first[start] + b"".join(map(rest, found)) for start, found in zip(first, parts, strict=True)]
-
-    def _learn(self, known: dict[str, bytes], parts: set[str], before: str) -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(parts.difference(known))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast([before + p for p in some], add_special_tokens=False)
-            for part, ids in zip(some, found, strict=True):
-                known[part] = np.array(ids.ids, "<u4").tobytes()
 
+@dataclass
+class StepGroup:
+    """Windows that are trained on together: the tokens it still takes, its windows by size."""
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """A worker's encoder, kept with what it remembers from task to task."""
-    return Encoder(definition)
+    number: int
+    room: int
+    windows: Counter[int]
 
 
 class Packer:
-    """Fills windows of the largest context from pieces of documents.
+    """Packs pieces of documents into windows of several context sizes.
 
-    A document's full windows stand alone. Its rest waits in the tier of its length. A window
-    takes the longest waiting piece and fills the gap from shorter tiers, longest fit first; the
-    last gap takes the first part of a piece that is then cut. What is left at the end goes into
-    sequences whose lengths are powers of two.
+    A document's full windows of the largest size stand alone. Its rest waits in the tier of its
+    length. Every tier is packed into windows of its own size: each takes the tier's longest
+    piece and fills the gap from shorter tiers, longest fit first; the last gap takes the first
+    part of a piece that is then cut. What is left at the end goes into sequences whose lengths
+    are powers of two.
+
+    Windows are dealt to step groups that are open side by side, each to the one with the fewest
+    windows of its size, so that groups mix the tiers alike.
     """
 
     def __init__(self, first: int, tiers: tuple[int, ...], group_tokens: int):
-        self.next, self.tiers, self.group_tokens, self.filled = first, tiers, group_tokens, 0
-        self.first = first
+        self.next, self.tiers, self.group_tokens = first, tiers, group_tokens
+        self.next_group, self.groups = first, []
         self.waiting: dict[int, list[tuple[int, int, tuple]]] = {t: [] for t in tiers}
         self.count = 0
         self.rows: list[tuple] = []
@@ -112,9 +118,9 @@ class Packer:
         return None
 
     def fill(self, least: int) -> None:
-        """Write full windows while more than ``least`` pieces wait and enough tokens do."""
+        """Write full windows while more than ``least`` pieces wait, of the tier with most pieces first."""
         while sum(map(len, self.waiting.values())) > least:
-            if not self._fill_one(self.tiers[-1]):
+            if not self._fill_one(max(self.tiers, key=lambda t: len(self.waiting[t]))):
                 return
 
     def _fill_one(self, size: int) -> bool:
@@ -140,14 +146,24 @@ class Packer:
                 pass
             size //= 2
 
+    def _group(self, context: int) -> int:
+        """The step group of a window: of those with room, the one with the fewest of its size."""
+        if not any(g.room >= context for g in self.groups):
+            self.groups = [StepGroup(self.next_group + i, self.group_tokens, Counter()) for i in range(OPEN_GROUPS)]
+            self.next_group += OPEN_GROUPS
+        group = min((g for g in self.groups if g.room >= context), key=lambda g: (g.windows[context], -g.room))
+        group.room -= context
+        group.windows[context] += 1
+        return group.number
+
     def _write(self, pieces: list[tuple]) -> None:
         offset, context = 0, sum(len(p[2]) // 4 for p in pieces)
+        group = self._group(context)
         for doc, start, ids, tokens in pieces:
             length = len(ids) // 4
-            self.rows.append((doc, start, length, ids, tokens, self.next, offset, context, self.first + self.filled // self.group_tokens))
+            self.rows.append((doc, start, length, ids, tokens, self.next, offset, context, group))
             offset += length
         self.next += 1
-        self.filled += context
 
 
 def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0, tiers: tuple[int, ...] = TIERS, group_sequences: int = 64) -> DataFrame:
@@ -155,16 +171,17 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
 
     ``definition`` is the tokenizer's JSON. Each document ends with ``end_id``; a NULL text is
     empty. Every id lies in one piece: ``ids`` (packed 32-bit numbers), its ``start`` in the
-    document and its ``offset`` in the sequence. ``context`` is the sequence's length: the
-    largest tier or, for the rest of a task, a smaller power of two. Sequences of one
-    ``step_group`` hold as many tokens as ``group_sequences`` full ones, to be trained on together.
+    document and its ``offset`` in the sequence. ``context`` is the sequence's length: a
+    tier or, for the rest of a task, a smaller power of two. Sequences of one ``step_group`` are
+    to be trained on together: at most as many tokens as ``group_sequences`` of the largest tier
+    hold, with the tiers mixed alike; only a task's last groups lack more than one such sequence.
+    An empty table gives no rows; repeated rows are packed each.
     """
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 36, tiers, group_sequences * tiers[-1])
-        encode = encoder(definition).encode
+        encode = encoder(definition)
 
         def rows() -> pa.RecordBatch:
             found, packer.rows = packer.rows, []
@@ -175,9 +192,8 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encode(texts), strict=True):
-                    packer.add(doc, ids + end)
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    packer.add(doc, np.array([*encode(text or ""), end_id], "<u4").tobytes())
                 packer.fill(WAITING)
                 yield rows()
         packer.finish()

@@ -1,10 +1,11 @@
 """Packing, encoding, URL rules, licences, quality counts and vector search."""
 
+import json
 import os
 import re
 import struct
 import textwrap
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -48,6 +49,44 @@ def test_packing_keeps_every_token_without_padding(docs):
         assert parts[0].context & parts[0].context - 1 == 0
 
 
+def test_ranks_are_used_only_where_they_decide():
+    definition = json.loads(packing.read_tokenizer())
+    assert packing.byte_ranks(json.dumps(definition)) == bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert packing.byte_ranks(json.dumps(definition | {"normalizer": {"type": "Lowercase"}})) is None
+    definition["model"]["merges"].reverse()
+    assert packing.byte_ranks(json.dumps(definition)) is None
+
+
+def test_tiers_are_packed_and_mixed_evenly_over_step_groups():
+    """Made-up documents of all lengths, some longer than the largest context."""
+    lengths = np.random.default_rng(1).integers(1, 1_500, 6_000).tolist()
+    packer = packing.Packer(0, packing.TIERS, 64 * 1024)
+    for doc, length in enumerate(lengths):
+        packer.add(doc, np.full(length, doc, "<u4").tobytes())
+        packer.fill(500)
+    packer.finish()
+    found, groups = Counter(), defaultdict(Counter)
+    for doc, _, length, ids, _, sequence, offset, context, group in packer.rows:
+        assert ids == np.full(length, doc, "<u4").tobytes()
+        found[doc] += length
+        if not offset:
+            groups[group][context] += 1
+    assert found == dict(enumerate(lengths))
+    tokens = {g: sum(c * n for c, n in windows.items()) for g, windows in groups.items()}
+    assert max(tokens.values()) <= 64 * 1024
+    whole = sorted(groups)[: -packing.OPEN_GROUPS]
+    assert len(whole) >= 2 * packing.OPEN_GROUPS and min(tokens[g] for g in whole) > 63 * 1024
+    assert {t for g in whole for t in groups[g]} >= {256, 512, 1024}
+    for first in range(0, len(whole), packing.OPEN_GROUPS):
+        for tier in packing.TIERS:
+            counts = [groups[g][tier] for g in whole[first : first + packing.OPEN_GROUPS]]
+            assert max(counts) - min(counts) <= 2
+
+
+def test_packing_an_empty_table(spark):
+    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), packing.read_tokenizer()).count() == 0
+
+
 def test_url_rules(spark):
     cases = [
         ("https://WWW.example.com/en/1?q", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
