@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -30,6 +31,8 @@ WAITING = 2_000
 #: Step groups that are filled side by side.
 OPEN_GROUPS = 8
 
+LONG_SPACE = re.compile(r"\s{1000}")
+
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 
 
@@ -57,14 +60,18 @@ def byte_ranks(definition: str) -> dict[bytes, int] | None:
 def encoder(definition: str) -> Callable[[str], list[int]]:
     """Encodes a text as the tokenizer of this JSON does; strings of special tokens are text.
 
-    Where the ranks decide, the faster of two libraries does the same merges.
+    Where the ranks decide, the faster of two libraries does the same merges. It can't split
+    very long runs of white space; texts that hold one are left to the other.
     """
-    if ranks := byte_ranks(definition):
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    ranks = byte_ranks(definition)
+    if ranks is None:
+        return whole
+    merge = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: whole(text) if LONG_SPACE.search(text) else merge(text)
 
 
 @dataclass

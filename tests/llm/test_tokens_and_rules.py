@@ -57,6 +57,14 @@ def test_ranks_are_used_only_where_they_decide():
     assert packing.byte_ranks(json.dumps(definition)) is None
 
 
+def test_very_long_runs_are_encoded_as_by_the_library():
+    """Made-up texts of one kind of character each."""
+    definition = packing.read_tokenizer()
+    encode, library = packing.encoder(definition), Tokenizer.from_str(definition)
+    for text in (" " * 500_000 + "x", "x" + " \n" * 499, "\t" * 999 + "x", "語é" * 100_000, "^" * 500_000, "7" * 500_000, "abcdefg" * 50_000):
+        assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_tiers_are_packed_and_mixed_evenly_over_step_groups():
     """Made-up documents of all lengths, some longer than the largest context."""
     lengths = np.random.default_rng(1).integers(1, 1_500, 6_000).tolist()
