@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storyloom.llm.columns import column
 from storyloom.session import materialize, ship_package
 
 #: Bytes of text in a block. Larger blocks mean fewer, longer messages between blocks; on
@@ -106,7 +107,7 @@ def pack_blocks(
         if ids:
             yield block()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *[F.col(c) for c in carry])
+    rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text"), *[column(c) for c in carry])
     return materialize(rows.mapInArrow(pack, BLOCK_SCHEMA))[0]
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyloom.llm.columns import column
 from storyloom.session import materialize
 
 #: Classes of ASCII characters other than letters; letters and all other characters are one more.
@@ -32,6 +33,9 @@ MOST_WORD_DISTANCE = 0.3
 MOST_MIXED_WORD_DISTANCE = 0.45
 LEAST_WORDS = 50
 
+#: What is found out about each document.
+JUDGED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance", "word_distance", "kept")
+
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``words`` and counts of words and characters to ``docs``; a NULL text has none."""
@@ -128,21 +132,16 @@ def language_references(counted: DataFrame, lang_col: str) -> dict[str | None, t
     return out | {None: reference(everywhere, total[0] or 1, [c or 0.0 for c in total[1]], TOP_WORDS)}
 
 
-def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Add the counts of each text, its distances from its language and ``kept`` to ``docs``.
-
-    A document fails the base rules (``base_failed``) with under 50 words or if over half of its
-    words repeat. Of the others, those are rejected whose histogram of character classes or of
-    common words is too far from that of their language. A document of no language or of a
-    rare one is compared with all documents. Of equal columns, those added here replace the old.
-    """
-    counted = text_counts(docs, text_col)
-    references = language_references(counted, lang_col)
-    is_lang = {lang: F.col(lang_col).cast("string") == lang for lang in references if lang is not None}
+def _judged(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """The columns of ``docs`` under the names of :func:`_kept_name`, and the struct ``found``."""
+    named = [column(c).alias(_kept_name(i)) for i, c in enumerate(docs.columns)]
+    counted = text_counts(docs.select(*named, column(text_col).cast("string").alias("text"), column(lang_col).cast("string").alias("lang")))
+    references = language_references(counted, "lang")
+    is_lang = {lang: F.col("lang") == lang for lang in references if lang is not None}
     pick = lambda i, kind: F.coalesce(*[F.when(same, _literal(references[lang][i], kind)) for lang, same in is_lang.items()], _literal(references[None][i], kind))
     n_common = F.coalesce(*[F.when(same, F.size(F.filter("words", lambda w: w.isin(references[lang][3])))) for lang, same in is_lang.items()], F.lit(0))
     most_distance = F.coalesce(*[F.when(same, MOST_WORD_DISTANCE) for same in is_lang.values()], F.lit(MOST_MIXED_WORD_DISTANCE))
-    judged = with_repeated_words(counted).withColumn("n_dup_lines", duplicate_lines(F.col(text_col).cast("string")))
+    judged = with_repeated_words(counted).withColumn("n_dup_lines", duplicate_lines(F.col("text")))
     judged = judged.withColumn("_n_common", n_common).withColumn("_common", word_histogram(F.col("words"), pick(0, "string"), F.col("_n_common"))).withColumns(
         {
             "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
@@ -151,15 +150,34 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         }
     )
     far = (F.col("n_words") >= LEAST_WORDS) & ((F.col("char_distance") > MOST_CHAR_DISTANCE) | (F.col("word_distance") > most_distance))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("words", "char_classes", "_common", "_n_common")
+    judged = judged.withColumn("kept", ~F.col("base_failed") & ~far)
+    # A filter on plain columns would move below them and work them out again for each use; it
+    # can't pass a generator whose output it reads.
+    found = F.explode(F.array(F.struct(*JUDGED))).alias("found")
+    return judged.select(*[_kept_name(i) for i in range(len(named))], found)
+
+
+def _kept_name(i: int) -> str:
+    return f"_column_{i}"
+
+
+def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Add the counts of each text, its distances from its language and ``kept`` to ``docs``.
+
+    A document fails the base rules (``base_failed``) with under 50 words or if over half of its
+    words repeat. Of the others, those are rejected whose histogram of character classes or of
+    common words is too far from that of their language. A document of no language or of a
+    rare one is compared with all documents. Of equal columns, those added here replace the old.
+    An empty table gives no rows.
+    """
+    own = [F.col(_kept_name(i)).alias(c) for i, c in enumerate(docs.columns) if c not in JUDGED]
+    return _judged(docs, text_col, lang_col).select(*own, "found.*")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with their own columns."""
-    # A filter would move below the columns that it reads and work them out again for each use.
-    kept = F.explode(F.filter(F.array("kept"), lambda x: x))
-    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
-    return judge_quality(docs.select("*", row), text_col, lang_col).select("row", kept).select("row.*")
+    own = [F.col(_kept_name(i)).alias(c) for i, c in enumerate(docs.columns)]
+    return _judged(docs, text_col, lang_col).where("found.kept").select(own)
 
 
 def _literal(values: list, kind: str) -> Column:

@@ -160,6 +160,18 @@ def test_quality_counts(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} <= {4}
 
 
+def test_quality_can_be_filtered_and_keeps_odd_columns(spark):
+    """Made-up texts, in a table whose other columns are named like those made on the way."""
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, text if i % 2 else "short", "en", i, f"s{i}", [i], True) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row int, `a.b` string, words array<int>, kept boolean")
+    judged = quality.judge_quality(docs)
+    assert {"row", "a.b", "words"} < set(judged.columns) and len(set(judged.columns)) == len(judged.columns)
+    assert {r.doc_id for r in judged.where("kept").collect()} == {r.doc_id for r in judged.collect() if r.kept} == set(range(1, 20, 2))
+    assert sorted(map(tuple, quality.keep_good(docs).collect())) == [r for r in rows if r[0] % 2]
+    assert quality.judge_quality(docs.limit(0)).count() == quality.keep_good(docs.limit(0)).count() == 0
+
+
 def test_texts_without_their_languages_common_words_go(spark):
     """Made-up languages of 2,000 words each, the first ones the most frequent."""
     draw = np.random.default_rng(4)
