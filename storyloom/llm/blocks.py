@@ -43,9 +43,9 @@ class Block(NamedTuple):
     body: bytes
     rows: bytes
 
-    def carried(self) -> pa.Array:
-        """The documents' other columns, as structs."""
-        return pa.ipc.open_stream(expand(self.rows)).read_all().to_struct_array().combine_chunks()
+    def carried(self, names: tuple[str, ...]) -> pa.Array:
+        """The documents' other columns, as structs with these names."""
+        return pa.ipc.open_stream(expand(self.rows)).read_all().rename_columns(list(names)).to_struct_array().combine_chunks()
 
 
 def squeeze(data: bytes) -> bytes:
@@ -107,7 +107,7 @@ def pack_blocks(
         if ids:
             yield block()
 
-    rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text"), *[column(c) for c in carry])
+    rows = docs.select(column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text"), *[column(c).alias(f"other_{i}") for i, c in enumerate(carry)])
     return materialize(rows.mapInArrow(pack, BLOCK_SCHEMA))[0]
 
 
@@ -139,6 +139,6 @@ def apply_to_blocks(blocks: DataFrame, spans: DataFrame, cut: Callable[[Block, l
         for batch in batches:
             for block, i in read_blocks(batch):
                 found = cut(block, batch.column(batch.num_columns - 1)[i].as_py())
-                yield pa.RecordBatch.from_arrays([*found.columns, block.carried()], [*found.schema.names, "row"]) if carry else found
+                yield pa.RecordBatch.from_arrays([*found.columns, block.carried(carry)], [*found.schema.names, "row"]) if carry else found
 
     return blocks.join(spans, "block", "left").mapInArrow(run, out)

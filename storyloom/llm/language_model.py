@@ -136,7 +136,7 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
 
 
 def learned_from(block: Block) -> np.ndarray:
-    held_out = block.carried().field(0)
+    held_out = block.carried(("held_out",)).field(0)
     return ~np.array(held_out.fill_null(False).to_pylist(), bool)
 
 
