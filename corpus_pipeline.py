@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyloom.llm import quality
+from storyloom.llm.columns import column
 from storyloom.llm.jaccard import similar_documents
 from storyloom.llm.lines import remove_similar_lines
 from storyloom.llm.packing import pack, read_tokenizer
@@ -32,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of every group of five-word near duplicates."""
     found = similar_documents(docs, words=5, percent=80)
-    return docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select([column(c) for c in docs.columns])
 
 
 def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
