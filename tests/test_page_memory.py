@@ -11,14 +11,14 @@ from storyloom.schemas import ROLES
 SELECTOR = pa.struct([("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())), ("value_kind", pa.string()), ("typed", pa.bool_())])
 
 
-def pages(n: int) -> pa.RecordBatch:
-    """One batch of ``n`` pages of 4 KB, all with the same rules."""
-    tags = {"article_title": "h1", "article_body": "p"}
+def pages(n: int, words: int = 800) -> pa.RecordBatch:
+    """One batch of ``n`` pages with 5 bytes a word, all with the same rules."""
+    tags = {"article_title": "h1", "article_author": "i", "article_body": "p"}
     rules = [(role, {"tag": tags.get(role), "attrs": [], "value_kind": "text", "typed": False}) for role in ROLES]
     return pa.RecordBatch.from_pydict(
         {
             "page_id": pa.array(range(n), pa.int64()),
-            "html": [f"<h1>Title {i}</h1><p>{'word ' * 800}</p>" for i in range(n)],
+            "html": [f"<h1>Title {i}</h1><p>{'word ' * words}</p>" for i in range(n)],
             "rules": pa.array([rules] * n, pa.map_(pa.string(), SELECTOR)),
         }
     )
@@ -46,3 +46,10 @@ def test_memory_does_not_grow_with_the_batch(mode, column, want):
     assert most_bytes(_batch_parser(mode, ["page_id"]), pages(2000), seen) < 4 << 20
     assert ids == list(range(2000))
     assert values == [want.format(i) for i in range(2000)]
+
+
+def test_memory_does_not_grow_with_the_number_of_large_pages():
+    titles = []
+    most = most_bytes(_batch_parser("article", []), pages(60, 40_000), lambda found: titles.extend(found["title"].to_pylist()))
+    assert most < 6 << 20
+    assert titles == [f"Title {i}" for i in range(60)]
