@@ -53,3 +53,11 @@ def test_memory_does_not_grow_with_the_number_of_large_pages():
     most = most_bytes(_batch_parser("article", []), pages(60, 40_000), lambda found: titles.extend(found["title"].to_pylist()))
     assert most < 6 << 20
     assert titles == [f"Title {i}" for i in range(60)]
+
+
+def test_memory_does_not_grow_with_pages_that_have_no_text():
+    batch = pages(2000)
+    batch = batch.set_column(1, "html", pa.nulls(2000, pa.string()))
+    titles = []
+    assert most_bytes(_batch_parser("article", []), batch, lambda found: titles.extend(found["title"].to_pylist())) < 4 << 20
+    assert titles == [None] * 2000
