@@ -16,6 +16,7 @@ from storyloom.functions.text import ascii_fold, is_live
 from storyloom.operators import htmltree as ht
 from storyloom.operators.extract import (
     MAX_BROADCAST_SOURCES,
+    in_pieces,
     page_source_pairs,
     pages_to_parse,
     read_article,
@@ -71,7 +72,7 @@ def _readable(shipped: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     candidate takes out of it is put back for the next."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = []
             for html in batch["html"].to_pylist():
                 live = []

@@ -1,11 +1,13 @@
 """Workers that read pages hold few of them as Python objects at a time. All pages are made up for the tests."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
 from storyloom.operators.extract import _batch_parser
+from storyloom.operators.reparse import _readable
 from storyloom.schemas import ROLES
 
 SELECTOR = pa.struct([("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())), ("value_kind", pa.string()), ("typed", pa.bool_())])
@@ -61,3 +63,12 @@ def test_memory_does_not_grow_with_pages_that_have_no_text():
     titles = []
     assert most_bytes(_batch_parser("article", []), batch, lambda found: titles.extend(found["title"].to_pylist())) < 4 << 20
     assert titles == [None] * 2000
+
+
+def test_memory_does_not_grow_with_the_batch_when_many_rules_are_tried():
+    batch = pages(2000)
+    rules = SimpleNamespace(value=[(7, dict(batch["rules"][0].as_py())), (8, {})])
+    batch = batch.select(["page_id", "html"]).rename_columns(["source_id", "html"])
+    live = []
+    assert most_bytes(_readable(rules), batch, lambda found: live.extend(found["live"].to_pylist())) < 4 << 20
+    assert live == [[7]] * 2000
