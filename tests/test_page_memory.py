@@ -37,7 +37,7 @@ def most_bytes(run, batch: pa.RecordBatch, seen) -> int:
         tracemalloc.stop()
 
 
-@pytest.mark.parametrize("mode, column, want", [("article", "title", "Title {}"), ("scope", "n_matches", "2")])
+@pytest.mark.parametrize("mode, column, want", [("article", "title", "Title {}"), ("scope", "n_matches", "2"), ("field", "value", "Title {}")])
 def test_memory_does_not_grow_with_the_batch(mode, column, want):
     ids, values = [], []
 
