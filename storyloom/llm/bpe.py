@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import base64
-import json
+import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from storyloom.llm.blocks import NO_ID
-from storyloom.llm.repeats import known_ids
 from storyloom.session import ship_package
 
 #: How texts are split before merging: contractions, letters, digits, other signs, white space.
@@ -25,13 +24,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Ids must be below this.
 MOST_IDS = 1 << 20
 
-#: The rank of a pair that doesn't join.
+#: The entry of a pair that doesn't join.
 NEVER = 1 << 62
 
-#: Text that is sent for merging at a time, and the distinct words a task remembers. A task that
-#: meets more starts its memory anew, which costs time but changes no result.
+#: Text, or ids, that a task works on at a time, and the memory for encoded parts of texts that it
+#: keeps. A task that meets more starts its memory anew, which costs time but changes no result.
 CHUNK_BYTES = 1 << 20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 32 << 20
+
+#: Words of more bytes are merged one by one.
+LONG_WORD = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,13 +42,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def merge_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
-    """The rank of every pair of tokens that joins to a token, as two arrays.
+class Merges(NamedTuple):
+    """The rank of every pair of tokens that joins to a token.
 
     The pair (left, right) is looked up at ``table[shift[left] + right]``. Its upper bits name
     the left token that the entry belongs to, its lower ones are the rank of the joined token.
-    Each left token's row is shifted to where it fits between the others.
     """
+
+    shift: np.ndarray
+    table: np.ndarray
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids of the joined tokens, which are their ranks; ``MOST_IDS`` where a pair doesn't join."""
+        return np.minimum(self.table[self.shift[left] + right] ^ (left * MOST_IDS), MOST_IDS)
+
+
+def merge_table(ranks: dict[bytes, int]) -> Merges:
+    """Each left token's row of the table is shifted to where it fits between the others."""
     rows: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
@@ -65,27 +77,60 @@ def merge_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
                 break
         shift[left] = at
         table[at + right] = left * MOST_IDS + rank
-    return shift.tolist(), table.tolist()
+    return Merges(shift, table)
 
 
-def merged(word: Column, shift: Column, table: Column) -> Column:
-    """Fold the ranked merges over a word given as the ids of its bytes.
+def merged(ids: np.ndarray, words: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the tokens of many words at once; ``words`` ascends and tells which word an id is of.
 
-    Every step joins the leftmost pair of lowest rank; a joined token's id is its rank.
+    Every step joins the leftmost pair of lowest rank in each word, until none joins. Returns the
+    ids that are left and their words.
     """
-    rest = F.lit(1 << 30)
-
-    def step(ids: Column, _: Column) -> Column:
-        rank = lambda left, i: F.get(table, F.get(shift, left) + F.get(ids, i + 1)).bitwiseXOR(F.shiftleft(left.cast("long"), 20))
-
-        def join(found: Column) -> Column:
-            at = F.array_position(found["ranks"], found["best"]).cast("int")
-            return F.concat(F.slice(ids, F.lit(1), at - 1), F.array(found["best"].cast("int")), F.slice(ids, at + 2, rest))
-
-        ranked = F.transform(F.array(F.transform(ids, rank)), lambda r: F.struct(r.alias("ranks"), F.array_min(r).alias("best")))
-        return F.transform(ranked, lambda found: F.when(found["best"] < MOST_IDS, join(found)).otherwise(ids))[0]
-
-    return F.aggregate(word, word, step)
+    done = [(ids[:0], words[:0])]
+    while len(ids):
+        inside = words[1:] == words[:-1]
+        rank = np.full(len(ids), MOST_IDS)
+        rank[:-1][inside] = merges.ranks(ids[:-1][inside], ids[1:][inside])
+        first = np.flatnonzero(np.concatenate([[True], ~inside]))
+        best, at = np.divmod(np.minimum.reduceat((rank << 32) + np.arange(len(ids)), first), 1 << 32)
+        joins = best < MOST_IDS
+        keep = np.repeat(joins, np.diff(first, append=len(ids)))
+        done.append((ids[~keep], words[~keep]))
+        ids[at[joins]] = best[joins]
+        keep[at[joins] + 1] = False
+        ids, words = ids[keep], words[keep]
+    ids, words = map(np.concatenate, zip(*done, strict=True))
+    order = np.argsort(words, kind="stable")
+    return ids[order], words[order]
+
+
+def merged_long(ids: np.ndarray, merges: Merges) -> np.ndarray:
+    """The same for one word, in a time that hardly grows faster than its length."""
+    rank = merges.ranks(ids[:-1], ids[1:])
+    waiting = [(r, i, i + 1) for i, r in enumerate(rank.tolist()) if r < MOST_IDS]
+    heapq.heapify(waiting)
+    n, token = len(ids), ids.tolist()
+    before, after, best = list(range(-1, n - 1)), list(range(1, n + 1)), rank.tolist()
+    shift, table = merges
+
+    def look(left: int) -> None:
+        right = after[left]
+        best[left] = MOST_IDS if right == n else min(int(table[shift[token[left]] + token[right]]) ^ (token[left] * MOST_IDS), MOST_IDS)
+        if best[left] < MOST_IDS:
+            heapq.heappush(waiting, (best[left], left, right))
+
+    while waiting:
+        found, left, right = heapq.heappop(waiting)
+        # Pairs that have changed since are out of date.
+        if token[left] is None or after[left] != right or best[left] != found:
+            continue
+        token[left], token[right], after[left] = found, None, after[right]
+        if after[left] < n:
+            before[after[left]] = left
+        look(left)
+        if before[left] >= 0:
+            look(before[left])
+    return np.array([t for t in token if t is not None], np.int64)
 
 
 def _chunks(text: str) -> list[str]:
@@ -94,77 +139,72 @@ def _chunks(text: str) -> list[str]:
     return [parts[0], *[" " + p for p in parts[1:]]]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode whole texts; returns ``doc_id`` and ``ids``, packed little-endian 32-bit numbers.
-
-    A task collects the distinct words of its texts; Spark's higher-order functions merge their
-    bytes by a literal table of ranks; then the texts' words are replaced by their ids. No text
-    leaves its task. A NULL text is empty and has no ids; strings of special tokens are text.
-    """
-    ship_package(docs.sparkSession)
-    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded(chunks: list[str], split: regex.Pattern, ranks: dict[bytes, int], merges: Merges) -> list[bytes]:
+    """The packed ids of each of ``chunks``."""
+    found = [split.findall(chunk) for chunk in chunks]
+    words = [word.encode() for part in found for word in part]
+    if not words:
+        return [b""] * len(chunks)
+    chunk = np.repeat(np.arange(len(chunks)), [len(part) for part in found])
+    sizes = np.array([len(word) for word in words])
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+    ids, word = byte_ids[np.frombuffer(b"".join(words), np.uint8)], np.repeat(np.arange(len(words)), sizes)
+    # A word that is a token stays whole, whatever its merges would give.
+    token = np.array([ranks.get(w, -1) for w in words])
+    begin = np.cumsum(sizes) - sizes
+    ids[begin[token >= 0]] = token[token >= 0]
+    apart = (token < 0) & (sizes > LONG_WORD)
+    short = (token < 0)[word] & ~apart[word]
+    short[begin[token >= 0]] = True
+    done = [merged(ids[short], word[short], merges)]
+    for w in np.flatnonzero(apart).tolist():
+        long = merged_long(ids[begin[w] : begin[w] + sizes[w]], merges)
+        done.append((long, np.full(len(long), w)))
+    ids, word = map(np.concatenate, zip(*done, strict=True))
+    data = ids[np.argsort(word, kind="stable")].astype("<u4").tobytes()
+    ends = (4 * np.cumsum(np.bincount(chunk[word], minlength=len(chunks)))).tolist()
+    return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
+def _encoder(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    merges = merge_table(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT)
-        numbers: dict[str, int] = {}
         known: dict[str, bytes] = {}
-        ids, texts, fresh = [], [], []
-        size, anew = 0, True
-
-        def row() -> pa.RecordBatch:
-            data = [w.encode() for w in fresh]
-            ends = np.cumsum([0, *map(len, data)]).astype(np.int32)
-            spelled = pa.ListArray.from_arrays(ends, byte_ids[np.frombuffer(b"".join(data), np.uint8)])
-            whole = pa.ListArray.from_arrays(pa.array([0, len(data)], pa.int32()), spelled)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([anew]), pa.array([np.array(ids, np.int64).tobytes()]), pa.array([texts], pa.list_(pa.binary())), whole],
-                ["anew", "doc_ids", "texts", "words"],
-            )
-
+        remembered = 0
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            begin = size = 0
+            texts: list[list[str]] = []
+            for end, value in enumerate(batch.column(1), 1):
                 text = value.as_py() or ""
-                chunks = _chunks(text)
-                for chunk in chunks:
-                    if chunk not in known:
-                        found = split.findall(chunk)
-                        for word in found:
-                            if word not in numbers:
-                                numbers[word] = len(numbers)
-                                fresh.append(word)
-                        known[chunk] = np.array([numbers[w] for w in found], np.int32).tobytes()
-                ids.append(NO_ID if doc is None else doc)
-                texts.append(b"".join([known[c] for c in chunks]))
+                texts.append(_chunks(text))
                 size += len(text)
-                if size >= CHUNK_BYTES:
-                    yield row()
-                    ids, texts, fresh, size, anew = [], [], [], 0, False
-                    if len(numbers) > REMEMBERED_WORDS:
-                        numbers, known, anew = {}, {}, True
-        if ids:
-            yield row()
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: list[bytes] = []
-        for batch in batches:
-            for i in range(batch.num_rows):
-                if batch.column(0)[i].as_py():
-                    table = []
-                merged_ = batch.column(3)[i].values
-                data = merged_.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-                ends = (4 * np.cumsum(merged_.value_lengths().to_numpy(zero_copy_only=False))).tolist()
-                table += [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-                texts = [b"".join([table[w] for w in np.frombuffer(t.as_py(), np.int32).tolist()]) for t in batch.column(2)[i].values]
-                doc_ids = np.frombuffer(batch.column(1)[i].as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([known_ids(doc_ids), pa.array(texts, pa.binary())], ["doc_id", "ids"])
-
-    literal = lambda numbers, kind: F.from_json(F.lit(json.dumps(numbers, separators=(",", ":"))), f"array<{kind}>")
-    shift, table = merge_table(ranks)
-    shift_, table_ = literal(shift, "int"), literal(table, "bigint")
+                if size < CHUNK_BYTES and end < batch.num_rows:
+                    continue
+                if remembered > REMEMBERED_BYTES:
+                    known, remembered = {}, 0
+                fresh = list({chunk for chunks in texts for chunk in chunks if chunk not in known})
+                known.update(zip(fresh, _encoded(fresh, split, ranks, merges), strict=True))
+                # A short entry takes some 200 bytes besides its text and ids.
+                remembered += sum(200 + len(chunk) + len(known[chunk]) for chunk in fresh)
+                ids = pa.array([b"".join([known[chunk] for chunk in chunks]) for chunks in texts], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), ids], ["doc_id", "ids"])
+                begin, size, texts = end, 0, []
+
+    return run
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode whole texts; returns ``doc_id`` and ``ids``, packed little-endian 32-bit numbers.
+
+    A task reads about a megabyte of text at a time, merges the words in it that it doesn't
+    remember, all at once, and puts the texts' ids together. No text leaves its task. A NULL text
+    is empty and has no ids; strings of special tokens are text.
+    """
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    found = rows.mapInArrow(words, "anew boolean, doc_ids binary, texts array<binary>, words array<array<int>>")
-    ids = F.transform("words", lambda w: merged(w, shift_, table_))
-    return found.select("anew", "doc_ids", "texts", ids.alias("words")).mapInArrow(spell, "doc_id long, ids binary")
+    return rows.mapInArrow(_encoder(ranks), "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -178,8 +218,16 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x is None else b"".join([pieces[i] for i in np.frombuffer(x, "<u4").tolist()]) for x in batch.column(column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            begin = size = 0
+            texts: list[bytes | None] = []
+            for end, value in enumerate(batch.column(column), 1):
+                ids = value.as_py()
+                texts.append(None if ids is None else b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]))
+                size += len(ids or b"")
+                if size >= CHUNK_BYTES or end == batch.num_rows:
+                    part = batch.slice(begin, end - begin)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+                    begin, size, texts = end, 0, []
 
     return encoded.mapInArrow(join, out)
 

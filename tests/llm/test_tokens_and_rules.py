@@ -2,12 +2,15 @@
 
 import json
 import os
+import random
 import re
 import struct
 import textwrap
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -31,6 +34,34 @@ def test_encoding_equals_the_library_and_decodes_back(docs):
         assert row.decoded == text.encode()
 
 
+def test_long_words_and_tokens_without_merges_are_encoded_as_by_the_library(spark):
+    # Made-up texts and ranks: "xyz" is a token, though no two of its letters join.
+    draw = random.Random(5)
+    texts = ["xyz xyzz zxyz", *["".join(draw.choices("abxyz", k=k)) for k in (60, 70, 3_000)], "ab" * 2_000]
+    tokens = [*[bytes([b]) for b in range(256)], b"abab", b"xyz", b"ab", b"ba", b"bb", b"xa", b"abx", b"aba", b"zx", b"xab", b" x"]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rows = bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
+def test_memory_of_encoding_does_not_grow_with_the_number_of_words(monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 1 << 14)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 1 << 18)
+    run = bpe._encoder({bytes([b]): b for b in range(256)})
+    # Made-up texts, in which no word comes twice.
+    texts = [" ".join(str(i * 200 + j) for j in range(200)) for i in range(1_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(1_000), pa.int64()), "text": texts})
+    ids = []
+    tracemalloc.start()
+    for found in run(iter([batch])):
+        ids += found["doc_id"].to_pylist()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == list(range(1_000))
+    assert most < 4 << 20
+
+
 def test_packing_keeps_every_token_without_padding(docs):
     definition = packing.read_tokenizer()
     library = Tokenizer.from_str(definition)
