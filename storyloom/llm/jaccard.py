@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, pack_blocks, read_blocks
+from storyloom.llm.blocks import BLOCK_BYTES, NO_ID, Block, expand, pack_blocks, read_blocks, squeeze
 from storyloom.llm.components import components
 from storyloom.llm.repeats import bucket_of, dealt, mixed, word_values, shared_names, word_bounds
 from storyloom.session import materialize
@@ -172,7 +172,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 met = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(x, np.uint32) for x in batch.column(5)[row].as_py() or []]])
                 yield _described(block, Sets(block, words), met, percent)
 
-    kinds = "doc_id long, n_shingles long, first long, digest binary, names binary, shingles binary"
+    kinds = "doc_id long, n_shingles long, first long, digest binary, names binary, words binary"
     found = materialize(blocks.join(shared, "block", "left").mapInArrow(describe, kinds))[0]
     leaders = found.where("digest is not null").groupBy("digest").agg(F.min("first").alias("leader"))
     near = _clusters(found.where("names is not null").select("doc_id", "names"), buckets)
@@ -181,20 +181,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     units = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
     placed = placed.select(F.col("node").alias("doc_id"), "root", F.explode(units).alias("unit")).select("doc_id", "root", "unit.*")
-    sets = found.where("shingles is not null").select("doc_id", "shingles").join(placed, "doc_id")
+    sets = found.where("words is not null").select("doc_id", "words").join(placed, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         groups: dict[tuple, list[tuple[int, bytes]]] = {}
-        for root, i, j, doc, shingles in zip(*[table[c].to_pylist() for c in ("root", "i", "j", "doc_id", "shingles")], strict=True):
-            groups.setdefault((root, i, j), []).append((doc, shingles))
+        for root, i, j, doc, text in zip(*[table[c].to_pylist() for c in ("root", "i", "j", "doc_id", "words")], strict=True):
+            groups.setdefault((root, i, j), []).append((doc, text))
         a, b = [], []
-        for members in groups.values():
-            members.sort(key=lambda m: m[0])
-            if len(members) > 1:
-                reached = linked_sets([np.frombuffer(s, np.uint64) for _, s in members], percent)
-                for i in np.flatnonzero(reached != np.arange(len(reached))).tolist():
-                    a.append(members[i][0])
-                    b.append(members[reached[i]][0])
+        for ids, sets in _sets_of([sorted(g) for g in groups.values() if len(g) > 1], words, block_bytes):
+            reached = linked_sets(sets, percent)
+            for i in np.flatnonzero(reached != np.arange(len(reached))).tolist():
+                a.append(ids[i])
+                b.append(ids[reached[i]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     bucket = F.pmod(F.xxhash64("root", "i", "j"), F.lit(buckets)).alias("bucket")
@@ -210,7 +208,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _described(block: Block, sets: Sets, met: np.ndarray, percent: int) -> pa.RecordBatch:
     """Every document's size and digest; of those that may have links, one of each distinct set
-    with its shingles and the names by which it may find others."""
+    with its words and the names by which it may find others. Compressed words take about a third
+    of the space of their shingles' hashes, and they move several times."""
     names, docs, side, strong, needed = named_parts(sets, percent)
     order = np.argsort(names, kind="stable")
     again = names[order][1:] == names[order][:-1]
@@ -221,7 +220,7 @@ def _described(block: Block, sets: Sets, met: np.ndarray, percent: int) -> pa.Re
     np.add.at(count, (side[chosen], docs[chosen]), 1)
     chosen &= strong & (count >= needed)[side, docs]
     may_link = {d: names[chosen][i] for d, i in dealt(docs[chosen])}
-    digests, sent, shingles, firsts, leader = [], [], [], [], {}
+    digests, sent, texts, firsts, leader = [], [], [], [], {}
     for doc, number in enumerate(block.ids.tolist()):
         values = sets.of(doc)
         digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) and number != NO_ID else None
@@ -229,10 +228,30 @@ def _described(block: Block, sets: Sets, met: np.ndarray, percent: int) -> pa.Re
         firsts.append(leader.setdefault(digest, number) if digest else None)
         digests.append(digest)
         sent.append(may_link[doc].tobytes() if first else None)
-        shingles.append(values.tobytes() if first else None)
+        texts.append(squeeze(block.body[block.ends[doc] - block.sizes[doc] : block.ends[doc]]) if first else None)
     ids = pa.array(block.ids, pa.int64(), mask=block.ids == NO_ID)
-    binary = [pa.array(x, pa.binary()) for x in (digests, sent, shingles)]
-    return pa.RecordBatch.from_arrays([ids, pa.array(sets.sizes.astype(np.int64)), pa.array(firsts, pa.int64()), *binary], ["doc_id", "n_shingles", "first", "digest", "names", "shingles"])
+    binary = [pa.array(x, pa.binary()) for x in (digests, sent, texts)]
+    return pa.RecordBatch.from_arrays([ids, pa.array(sets.sizes.astype(np.int64)), pa.array(firsts, pa.int64()), *binary], ["doc_id", "n_shingles", "first", "digest", "names", "words"])
+
+
+def _sets_of(groups: list[list[tuple[int, bytes]]], words: int, block_bytes: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """The ids and shingles of each group of documents, given with their compressed words.
+
+    Groups are read together until they have ``block_bytes`` of text, as most are small.
+    """
+    begin = size = 0
+    texts: list[bytes] = []
+    for end, group in enumerate(groups, 1):
+        texts += [expand(text) for _, text in group]
+        size += sum(map(len, texts[-len(group) :]))
+        if size < block_bytes and end < len(groups):
+            continue
+        sizes = np.array([len(text) for text in texts])
+        sets, at = Sets(Block(0, np.arange(len(texts)), sizes, np.cumsum(sizes), b"".join(texts), b""), words), 0
+        for one in groups[begin:end]:
+            yield [doc for doc, _ in one], [sets.of(at + i) for i in range(len(one))]
+            at += len(one)
+        begin, size, texts = end, 0, []
 
 
 def _clusters(named: DataFrame, buckets: int) -> DataFrame:

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from storyloom.llm.jaccard import named_parts, similar_documents
+from storyloom.llm.blocks import Block
+from storyloom.llm.jaccard import Sets, _described, _sets_of, named_parts, similar_documents
 from storyloom.llm.lines import remove_similar_lines, within_edits
 from storyloom.llm.passages import remove_copied_passages
 from storyloom.llm.substrings import remove_copied_substrings
@@ -166,3 +167,19 @@ def test_similar_sets_share_enough_parts(percent):
             met = np.isin(names[d], names[1 - d])
             counts = np.bincount(parts.side[parts.docs == d][met], minlength=2)
             assert (counts >= parts.needed[:, d]).any()
+
+
+def test_documents_are_compared_by_less_data_than_their_text():
+    # Made-up near copies; one word of each differs.
+    draw = random.Random(3)
+    words = ["".join(draw.choices("etaoinshr", k=6)) for _ in range(300)]
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]).encode() for i in range(0, 300, 30)]
+    sizes = np.array([len(t) for t in texts])
+    block = Block(0, np.arange(10), sizes, np.cumsum(sizes), b"".join(texts), b"")
+    sets = Sets(block, 3)
+    found = _described(block, sets, np.zeros(0, np.uint32), 90)
+    sent = found["words"].to_pylist()
+    assert sum(map(len, sent)) < sizes.sum()
+    (ids, again), = _sets_of([list(enumerate(sent))], 3, 1)
+    assert ids == list(range(10))
+    assert all((again[i] == sets.of(i)).all() for i in ids)
